@@ -31,6 +31,46 @@ def names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
+# Reports stated over the ledger: their SQL reads a view ``ledger`` (as established)
+# or ``ledger_corrected``, which :func:`full` defines in front of the statement.
+OVER_LEDGER = {
+    "flow_control_totals": "ledger",
+    "flow_preview": "ledger",
+    "net_position_by_party": "ledger_corrected",
+    "branch_daily_summary": "ledger_corrected",
+    "branch_day_over_day": "ledger_corrected",
+    "rail_direction_rollup": "ledger_corrected",
+    "rail_pivot": "ledger_corrected",
+    "top_parties_by_inflow": "ledger_corrected",
+    "customer_flow_rollup": "ledger_corrected",
+    "running_net_by_account": "ledger_corrected",
+    "inflow_spike_alerts": "ledger_corrected",
+    "cross_rail_active_parties": "ledger_corrected",
+    "party_activity_span": "ledger_corrected",
+}
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--")).strip()
+
+
+def full(name: str) -> str:
+    """A self-contained statement of report ``name`` over the source tables."""
+    if name == "daily_ledger":
+        return ledger_sql(False)
+    if name == "daily_ledger_corrected":
+        return ledger_sql(True)
+    body = load(name)
+    view = OVER_LEDGER.get(name)
+    if view is None:
+        return body
+    head = f"WITH {view} AS (\n{ledger_sql(view == 'ledger_corrected')}\n)"
+    stmt = _strip_comments(body)
+    if stmt[:4].upper() == "WITH":
+        return f"{head},{stmt[4:]}"
+    return f"{head}\n{stmt}"
+
+
 def ledger_sql(corrected: bool = False) -> str:
     """The ledger as the UNION ALL of the twelve flow statements."""
     flows = CORRECTED_FLOWS if corrected else AS_WRITTEN_FLOWS

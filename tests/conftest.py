@@ -69,7 +69,7 @@ def _norm(v):
     if isinstance(v, Decimal):
         return int(v) if v == v.to_integral_value() else float(v)
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
