@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 def day_to_date(c: Column | str) -> Column:
     """``yyMMdd`` label to a DATE (year 20yy); NULL for anything that is not six digits."""
     col = F.col(c) if isinstance(c, str) else c
-    six_digits = col.rlike("^[0-9]{6}$")
+    six_digits = col.rlike("^[0-9]{6}\\z")
     return F.when(six_digits, F.try_to_date(F.concat(F.lit("20"), col), "yyyyMMdd"))
 
 

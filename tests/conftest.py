@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 from collections import Counter
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
@@ -12,6 +14,10 @@ from pyspark.sql import SparkSession
 
 from fundflow.sources.schemas import DATED_TABLES, UNDATED_TABLES
 
+# Spark hands timestamps to Python in the process time zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_dir(sf: str) -> str:
     """Folder of one scale factor under TEST_DATA_DIR (no default: the variable must be set)."""
@@ -66,6 +72,8 @@ def duck(root: str):
 
 
 def _norm(v):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         return int(v) if v == v.to_integral_value() else float(v)
     if isinstance(v, float):
