@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,11 +95,26 @@ def flow_preview(ledger_rows: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ batch writer
 
+LEDGER_SCHEMA = ("flow string, source string, direction string, party string, bank string, branch string, "
+                 "amount decimal(30,0), business_date string")
+CONTROL_SCHEMA = "flow string, total_amount decimal(38,0), result_rows bigint, amount_rows bigint, business_date string"
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """A written ledger, with ``business_date`` read as the string it is (partition values such as
+    ``010203`` keep their leading zeros)."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+
+def read_control(spark: SparkSession, path: str) -> DataFrame:
+    """The control totals written beside a ledger."""
+    return spark.read.schema(CONTROL_SCHEMA).parquet(path)
+
 
 def _recorded_days(spark: SparkSession, control_path: str) -> set[str]:
     try:
-        rows = spark.read.parquet(control_path).select("business_date").distinct().collect()
-    except Exception:  # no control table yet: nothing recorded
+        rows = read_control(spark, control_path).select("business_date").distinct().collect()
+    except AnalysisException:  # no control table yet: nothing recorded
         return set()
     return {r["business_date"] for r in rows}
 
@@ -141,7 +157,7 @@ def write_ledger(
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("business_date")
          .parquet(ledger_path))
-        written = spark.read.parquet(ledger_path).where(F.col("business_date").isin(chunk))
+        written = read_ledger(spark, ledger_path).where(F.col("business_date").isin(chunk))
         totals = flow_control_totals(written)
         if rerun:
             # replace the chunk's control rows too
@@ -149,4 +165,4 @@ def write_ledger(
              .partitionBy("business_date").parquet(control_path))
         else:
             totals.write.mode("append").partitionBy("business_date").parquet(control_path)
-    return spark.read.parquet(control_path).where(F.col("business_date").isin(wanted))
+    return read_control(spark, control_path).where(F.col("business_date").isin(wanted))
