@@ -56,7 +56,12 @@ def _declared_read(
         same = src.dataType == f.dataType or (f.name == "business_date" and f.dataType == StringType())
         read_fields.append(f if same else src)
         casts.append(F.col(src.name).cast(f.dataType).alias(f.name) if not same else F.col(f.name))
-    df = spark.read.schema(StructType(read_fields)).parquet(path)
+    if all(f == found.get(f.name.lower()) for f in read_fields):
+        # the files already carry every declared column with its declared type
+        # (a partition column inferred as a number would differ): no second read
+        df = probe
+    else:
+        df = spark.read.schema(StructType(read_fields)).parquet(path)
     return df.select(*casts)
 
 
