@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 CLEARED_TOKEN = "تا"  # "تا", the start of "confirmed" (تایید)
 CODED_TOKEN = "رمز"  # "رمز", "code", marks a coded (guaranteed) cheque
 RETURNED_TOKEN = "برگشت"  # "برگشت", "returned"
+CONFIRMED_TOKEN = "تایید"  # "تایید", "confirmed": a cheque cleared for good
 # Payee names that name an institution: "bank" with Persian kaf, "bank" with
 # Arabic kaf, "treasury" and "exchanges", in this order.
 INSTITUTION_TOKENS = (
@@ -45,6 +46,7 @@ class Rules:
     cleared_token: str = CLEARED_TOKEN
     coded_token: str = CODED_TOKEN
     returned_token: str = RETURNED_TOKEN
+    confirmed_token: str = CONFIRMED_TOKEN
     institution_tokens: tuple[str, ...] = INSTITUTION_TOKENS
 
     @classmethod
