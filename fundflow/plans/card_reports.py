@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fundflow.functions import pad_code, prefix, strip
 from fundflow.operators.aggregate import WIDE_AMOUNT
-from fundflow.operators.lookups import card_registry, with_card
+from fundflow.operators.lookups import card_registry
+from fundflow.operators.skew import salted_left_join
 from fundflow.rules import Rules
 from fundflow.sources.tables import read_table
 
@@ -185,10 +186,15 @@ def card_kind_mix(txns: DataFrame, registry: DataFrame, rules: Rules = Rules())
         F.sum("n").alias("txns"), F.sum("amt").cast(WIDE_AMOUNT).alias("amount"))
 
 
-def card_txn_enriched(txns: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every transaction with its card's registry rows (one row per match, NULLs when none)."""
+def card_txn_enriched(txns: DataFrame, registry: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+    """Every transaction with its card's registry rows (one row per match, NULLs when none).
+
+    This is a row-level join on the card number, so a card with at least
+    ``hot_rows`` transactions is salted across tasks (see ``salted_left_join``).
+    """
     rows = txns.select("TxnSeq", "business_date", strip("CardNo").alias("pan"))
-    joined = with_card(rows, registry, "pan")
+    reg = registry.withColumnRenamed("branch", "card_branch")
+    joined = salted_left_join(rows, reg, "pan", "cardno", "TxnSeq", min_rows=hot_rows)
     return joined.select("TxnSeq", "business_date", "pan", "card_table", "acno", "custno", "card_branch")
 
 

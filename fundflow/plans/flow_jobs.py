@@ -9,14 +9,17 @@ report over every day read.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fundflow.operators.lookups import card_registry
 from fundflow.plans import flows as fl
 from fundflow.plans import ledger as lg
 from fundflow.rules import Rules
-from fundflow.sources.tables import load_sources, read_table
+from fundflow.sources.tables import latest_complete_day, load_sources, read_table
 
 Days = str | Iterable[str] | None
 
@@ -175,3 +178,46 @@ def flow_control_totals_report(spark: SparkSession, root: str, days: Days = None
 def flow_preview_report(spark: SparkSession, root: str, days: Days = None, rules: Rules | None = None) -> DataFrame:
     """One sample row per flow of the established ledger, in a fixed order."""
     return lg.flow_preview(daily_ledger_report(spark, root, days, rules))
+
+
+# ------------------------------------------------------------------ the daily run of one flow
+
+FLOW_JOBS = {
+    "ach_in": ach_in_report, "ach_out": ach_out_report, "ach_out_corrected": ach_out_corrected_report,
+    "cheque_in_plain": cheque_in_plain_report, "cheque_in_coded": cheque_in_coded_report,
+    "cheque_out_plain": cheque_out_plain_report, "cheque_out_plain_corrected": cheque_out_plain_corrected_report,
+    "cheque_out_coded": cheque_out_coded_report, "rtgs_in": rtgs_in_report, "rtgs_out": rtgs_out_report,
+    "rtgs_in_corrected": rtgs_in_corrected_report, "rtgs_out_corrected": rtgs_out_corrected_report,
+    "pos_in": pos_in_report, "pos_in_corrected": pos_in_corrected_report, "pos_out": pos_out_report,
+    "pos_out_corrected": pos_out_corrected_report, "switch_in": switch_in_report,
+    "switch_in_corrected": switch_in_corrected_report, "switch_out": switch_out_report,
+    "switch_out_corrected": switch_out_corrected_report,
+}
+
+
+@dataclass(frozen=True)
+class FlowRun:
+    """One flow for one report day: its rows and the grand total of their amount."""
+
+    day: str
+    rows: DataFrame
+    total: Decimal | None
+
+
+def run_flow(spark: SparkSession, root: str, name: str, day: str | None = None, out: str | None = None,
+             rules: Rules | None = None) -> FlowRun:
+    """Report flow ``name`` for one day (default: the latest day every dated table has).
+
+    Only that day's rows of the dated sources are read, with declared types.
+    With ``out`` the rows are written as Parquet partitioned by business_date
+    (replacing that day only) and the control total is observed during the
+    write, in the same pass; without it the total is one aggregate.
+    """
+    day = day or latest_complete_day(spark, root)
+    rows = FLOW_JOBS[name](spark, root, [day], rules)
+    if out is None:
+        return FlowRun(day, rows, rows.agg(F.sum("amount")).first()[0])
+    seen = Observation(f"{name}_{day}_total")
+    (rows.observe(seen, F.sum("amount").alias("total")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("business_date").parquet(out))
+    return FlowRun(day, rows, seen.get["total"])

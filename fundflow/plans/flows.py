@@ -470,7 +470,10 @@ def card_flows(txns: DataFrame, registry: DataFrame, specs: Sequence[CardFlow],
         choices = F.array(*[
             F.when(s.keep(rules), F.struct(F.lit(i).alias("spec"), *keys(s))) for i, s in enumerate(specs)
         ])
-        rows = base.select(
+        any_flow = specs[0].keep(rules)
+        for s in specs[1:]:
+            any_flow = any_flow | s.keep(rules)
+        rows = base.where(any_flow).select(
             "business_date", "Amount", F.explode(F.filter(choices, lambda m: m.isNotNull())).alias("m")
         ).select("business_date", "m.*", "Amount")
 

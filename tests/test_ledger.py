@@ -64,3 +64,32 @@ def test_per_day_totals_equal_flow_totals(spark, sf001):
     a = {r.business_date: r.s for r in ach.collect()}
     b = {r.business_date: r.total_amount for r in totals.collect()}
     assert a == {k: Decimal(v) for k, v in b.items()}
+
+
+def test_run_flow_reads_one_day_and_returns_its_total(spark, sf001, scratch_dir):
+    from fundflow.plans.flow_jobs import run_flow
+
+    full = flow_jobs.rtgs_in_report(spark, sf001).where(F.col("business_date") == "260310")
+    want = full.agg(F.sum("amount")).first()[0]
+    run = run_flow(spark, sf001, "rtgs_in", "260310")
+    assert run.day == "260310" and run.total == want
+    out = os.path.join(scratch_dir, "rtgs_in")
+    written = run_flow(spark, sf001, "rtgs_in", "260310", out=out)
+    assert written.total == want
+    assert rows_of_spark(read_ledger(spark, out).select(*full.columns)) == rows_of_spark(full)
+
+
+def test_conformed_log_and_quarantine_writers(spark, sf001, scratch_dir):
+    from fundflow.plans.card_reports import split_quarantine, txn_quarantine, write_card_txn_conform
+    from fundflow.sources import read_table
+
+    txns = read_table(spark, sf001, "card_txns")
+    conform = os.path.join(scratch_dir, "conform")
+    write_card_txn_conform(spark, sf001, conform)
+    written = spark.read.schema("TxnSeq bigint, business_date string").parquet(conform)
+    assert written.count() == txns.count()
+    clean, bad = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quarantine")
+    split_quarantine(spark, sf001, clean, bad)
+    n_bad = spark.read.parquet(bad).count()
+    assert n_bad == txn_quarantine(txns).count()
+    assert spark.read.parquet(clean).count() + n_bad == txns.count()
