@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundflow.functions import pad_code, prefix, strip
 from fundflow.operators.aggregate import WIDE_AMOUNT
 from fundflow.operators.lookups import card_registry
+from fundflow.operators.output import write_days
 from fundflow.operators.skew import salted_left_join
 from fundflow.rules import Rules
 from fundflow.sources.tables import read_table
@@ -214,8 +215,7 @@ def card_txn_conform(txns: DataFrame) -> DataFrame:
 def write_card_txn_conform(spark: SparkSession, root: str, out: str) -> None:
     """Write the conformed switch log as Parquet partitioned by business_date (days written replace
     their partitions only)."""
-    (card_txn_conform(read_table(spark, root, "card_txns")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("business_date").parquet(out))
+    write_days(card_txn_conform(read_table(spark, root, "card_txns")), out)
 
 
 def unknown_card_txns(txns: DataFrame, registry: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -252,11 +252,8 @@ def split_quarantine(spark: SparkSession, root: str, clean_out: str, quarantine_
     """Write passing switch-log rows to ``clean_out`` and failing rows with their reason to
     ``quarantine_out`` (both Parquet partitioned by business_date)."""
     tagged = read_table(spark, root, "card_txns").withColumn("reason", _quarantine_reason())
-    writer = {"mode": "overwrite"}
-    (tagged.where(F.col("reason").isNull()).drop("reason").write.mode(writer["mode"])
-     .option("partitionOverwriteMode", "dynamic").partitionBy("business_date").parquet(clean_out))
-    (tagged.where(F.col("reason").isNotNull()).write.mode(writer["mode"])
-     .option("partitionOverwriteMode", "dynamic").partitionBy("business_date").parquet(quarantine_out))
+    write_days(tagged.where(F.col("reason").isNull()).drop("reason"), clean_out)
+    write_days(tagged.where(F.col("reason").isNotNull()), quarantine_out)
 
 
 # ------------------------------------------------------------------ entry points

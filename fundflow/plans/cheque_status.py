@@ -100,3 +100,11 @@ def merge_cheque_days(spark: SparkSession, root: str, state_dir: str,
         spark.createDataFrame([(day,)], "business_date string").write.mode("append").parquet(f"{state_dir}/log")
         state, last = spark.read.parquet(path), day
     return state if state is not None else cheque_status(cheques.limit(0))
+
+
+def cheque_status_merge_run(spark: SparkSession, root: str) -> DataFrame:
+    """The incremental state job over every day of the snapshots, into a fresh state folder under
+    the session's checkpoint directory; returns the state after the last merged day."""
+    from fundflow.session import run_folder
+
+    return merge_cheque_days(spark, root, run_folder(spark, "cheque_status_merge_run"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.operators.lookups import card_registry
+from fundflow.operators.output import write_days
 from fundflow.plans import flows as fl
 from fundflow.plans import ledger as lg
 from fundflow.rules import Rules
@@ -218,6 +219,5 @@ def run_flow(spark: SparkSession, root: str, name: str, day: str | None = None,
     if out is None:
         return FlowRun(day, rows, rows.agg(F.sum("amount")).first()[0])
     seen = Observation(f"{name}_{day}_total")
-    (rows.observe(seen, F.sum("amount").alias("total")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("business_date").parquet(out))
+    write_days(rows.observe(seen, F.sum("amount").alias("total")), out)
     return FlowRun(day, rows, seen.get["total"])

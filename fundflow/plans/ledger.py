@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from fundflow.operators.aggregate import WIDE_AMOUNT
 from fundflow.operators.lookups import card_registry
+from fundflow.operators.output import write_days
 from fundflow.plans import flows as fl
 from fundflow.rules import Rules
+from fundflow.sources.schemas import DATED_TABLES
 from fundflow.sources.tables import load_sources, read_table
 
 LEDGER_TABLES = (
@@ -127,7 +129,7 @@ def write_ledger(
     corrected: bool = False,
     rules: Rules | None = None,
     rerun: bool = False,
-    days_per_job: int = 1,
+    days_per_job: int = 31,
 ) -> DataFrame:
     """Write the ledger for ``days`` (default: every day of the sources) under ``out``.
 
@@ -136,33 +138,39 @@ def write_ledger(
       after the day's ledger partition is complete.
 
     Days already in the control table are skipped unless ``rerun`` is set, in
-    which case they are recomputed and their partitions overwritten.  Returns the
-    control totals of the requested days.
+    which case they are recomputed and their partitions overwritten.  Pending
+    days are written ``days_per_job`` at a time (one Spark job per chunk; a
+    stop loses at most the chunk in progress).  Returns the control totals of
+    the requested days.
     """
     rules = rules or Rules.from_conf(spark)
     ledger_path, control_path = f"{out.rstrip('/')}/ledger", f"{out.rstrip('/')}/control"
     if days is None:
-        wanted = sorted(
-            r["business_date"]
-            for r in read_table(spark, root, "card_txns").select("business_date").distinct().collect()
-        )
+        every_day = reduce(DataFrame.union, [
+            read_table(spark, root, name).select("business_date") for name in DATED_TABLES]).distinct()
+        wanted = sorted(r["business_date"] for r in every_day.collect())
     else:
         wanted = sorted([days] if isinstance(days, str) else set(days))
     done = set() if rerun else _recorded_days(spark, control_path)
     pending = [d for d in wanted if d not in done]
-    for i in range(0, len(pending), max(1, days_per_job)):
-        chunk = pending[i:i + max(1, days_per_job)]
-        rows = ledger(load_sources(spark, root, chunk, LEDGER_TABLES), rules, corrected)
-        (rows.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("business_date")
-         .parquet(ledger_path))
+    step = max(1, days_per_job)
+    for i in range(0, len(pending), step):
+        chunk = pending[i:i + step]
+        # a chunk holding every day of the sources needs no day filter at all
+        whole = days is None and len(chunk) == len(wanted)
+        rows = ledger(load_sources(spark, root, None if whole else chunk, LEDGER_TABLES), rules, corrected)
+        write_days(rows, ledger_path)
         written = read_ledger(spark, ledger_path).where(F.col("business_date").isin(chunk))
         totals = flow_control_totals(written)
-        if rerun:
-            # replace the chunk's control rows too
-            (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("business_date").parquet(control_path))
-        else:
-            totals.write.mode("append").partitionBy("business_date").parquet(control_path)
-    return read_control(spark, control_path).where(F.col("business_date").isin(wanted))
+        # a rerun replaces the chunk's control rows; a first run appends them
+        write_days(totals, control_path, append=not rerun)
+    return read_control(spark, control_path).where(F.col("business_date").isin(wanted)).select(
+        "business_date", "flow", "total_amount", "result_rows", "amount_rows")
+
+
+def daily_ledger_run(spark: SparkSession, root: str, rules: Rules | None = None) -> DataFrame:
+    """The daily batch run over every day of the sources, into a fresh folder under the session's
+    checkpoint directory: writes the established ledger day by day and returns its control table."""
+    from fundflow.session import run_folder
+
+    return write_ledger(spark, root, run_folder(spark, "daily_ledger_run"), rules=rules)

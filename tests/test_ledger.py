@@ -35,7 +35,7 @@ def test_corrected_flows_have_unique_keys(spark, sf001):
 def test_writer_partitions_reruns_and_resumes(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "ledger_out")
     days = ["260301", "260302", "260303"]
-    write_ledger(spark, sf001, out, days[:2])
+    write_ledger(spark, sf001, out, days[:2], days_per_job=1)
     ledger_path = f"{out}/ledger"
     assert sorted(d for d in os.listdir(ledger_path) if d.startswith("business_date=")) == \
         [f"business_date={d}" for d in days[:2]]
@@ -49,7 +49,7 @@ def test_writer_partitions_reruns_and_resumes(spark, sf001, scratch_dir):
     # no day is written twice and the control totals match the written rows
     control = rows_of_spark(totals)
     assert control == rows_of_spark(flow_control_totals(written).where(F.col("business_date").isin(days))
-                                    .select("flow", "total_amount", "result_rows", "amount_rows", "business_date"))
+                                    .select("business_date", "flow", "total_amount", "result_rows", "amount_rows"))
     # rerunning one day overwrites only that day
     write_ledger(spark, sf001, out, ["260302"], rerun=True)
     again = rows_of_spark(read_ledger(spark, ledger_path).where(F.col("business_date") != "260303"))
