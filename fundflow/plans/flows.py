@@ -32,7 +32,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.functions import account_cut, contains_any, pad_code, prefix, strip, strip_right
+from fundflow.functions import account_cut, contains_any, pad_code, prefix, strip, strip_left, strip_right
 from fundflow.operators.aggregate import flow_result, sum_by
 from fundflow.operators.lookups import with_account_fanout, with_bank_name, with_postings
 from fundflow.rules import Rules
@@ -45,7 +45,13 @@ def _null_str() -> Column:
 # --------------------------------------------------------------------------- ACH
 
 
-def _ach(df: DataFrame, account: Column, rules: Rules, flow: str, direction: str) -> DataFrame:
+def _same_day(event_day: Column, rules: Rules) -> Column:
+    """The event-day test of ``Rules.event_day_filter`` (always true when the option is off)."""
+    return (event_day == F.col("business_date")) if rules.event_day_filter else F.lit(True)
+
+
+def _ach(df: DataFrame, account: Column, rules: Rules, flow: str, direction: str, event_day: Column) -> DataFrame:
+    df = df.where(_same_day(event_day, rules))
     rows = df.select(
         "business_date", account.alias("party"), F.col("SenderBank").alias("bank"), F.col("Amount")
     ).where(F.col("party") != rules.house_account)
@@ -55,17 +61,17 @@ def _ach(df: DataFrame, account: Column, rules: Rules, flow: str, direction: str
 
 def ach_in(credits: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Incoming batched transfers per receiving account and sending bank (house account excluded)."""
-    return _ach(credits, account_cut(strip("RecAccNo")), rules, "ach_in", "I")
+    return _ach(credits, account_cut(strip("RecAccNo")), rules, "ach_in", "I", prefix(strip_left("TrackID"), 6))
 
 
 def ach_out(debits: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Outgoing batched transfers per sending account and bank, labelled ``I`` as the bank's report does."""
-    return _ach(debits, account_cut(strip("SenderAccNo")), rules, "ach_out", "I")
+    return _ach(debits, account_cut(strip("SenderAccNo")), rules, "ach_out", "I", strip("TraceId"))
 
 
 def ach_out_corrected(debits: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Outgoing batched transfers labelled as outflows (``O``)."""
-    return _ach(debits, account_cut(strip("SenderAccNo")), rules, "ach_out", "O")
+    return _ach(debits, account_cut(strip("SenderAccNo")), rules, "ach_out", "O", strip("TraceId"))
 
 
 # ------------------------------------------------------------------- merchant (POS in)
@@ -93,7 +99,7 @@ def pos_in_corrected(settlements: DataFrame, rules: Rules = Rules()) -> DataFram
 
 
 def _cleared(rules: Rules) -> Column:
-    return F.col("ChqFinalStat").contains(rules.cleared_token)
+    return F.col("ChqFinalStat").contains(rules.cleared_token) & _same_day(F.col("Hisdate"), rules)
 
 
 def _coded(rules: Rules, coded: bool) -> Column:

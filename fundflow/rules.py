@@ -48,6 +48,11 @@ class Rules:
     returned_token: str = RETURNED_TOKEN
     confirmed_token: str = CONFIRMED_TOKEN
     institution_tokens: tuple[str, ...] = INSTITUTION_TOKENS
+    # Keep only rows whose own event day equals the snapshot day: ACH credits by
+    # the first six characters of the left-trimmed TrackID, ACH debits by the
+    # trimmed TraceId, cheques by Hisdate.  Off by default, so late rows count on
+    # the day they are delivered.
+    event_day_filter: bool = False
 
     @classmethod
     def from_conf(cls, spark: SparkSession, base: Rules | None = None) -> Rules:
@@ -58,5 +63,10 @@ class Rules:
             value = spark.conf.get(f"spark.fundflow.{f.name}", None)
             if value is None:
                 continue
-            changes[f.name] = tuple(value.split(",")) if f.name == "institution_tokens" else value
+            if f.name == "institution_tokens":
+                changes[f.name] = tuple(value.split(","))
+            elif f.name == "event_day_filter":
+                changes[f.name] = value.strip().lower() == "true"
+            else:
+                changes[f.name] = value
         return replace(rules, **changes) if changes else rules

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import golden
 from fundflow.operators.lookups import card_registry
@@ -79,3 +80,21 @@ def test_joint_owner_rows_multiply_outgoing_cheques(spark, t):
     assert {x.party: (None if x.amount is None else int(x.amount)) for x in out} == {"A2": 40, "N3": None}
     plain = fl.cheque_out_plain(t["cheques"], t["cheque_postings"], accounts, golden.RULES).collect()
     assert sorted(int(x.amount) for x in plain if x.party == "A1") == [200, 400]
+
+
+def test_event_day_option(spark, sf001):
+    from dataclasses import replace
+
+    from fundflow.plans import flow_jobs
+    from fundflow.rules import Rules
+
+    on = replace(Rules(), event_day_filter=True)
+    late = flow_jobs.ach_in_report(spark, sf001, rules=on).agg(F.sum("amount")).first()[0]
+    all_rows = flow_jobs.ach_in_report(spark, sf001).agg(F.sum("amount")).first()[0]
+    assert late is not None and late < all_rows
+    credits = spark.read.parquet(f"{sf001}/ach_credits.parquet")
+    same_day = credits.where(F.substring(F.ltrim("TrackID"), 1, 6) == F.col("business_date"))
+    want = fl.ach_in(same_day).agg(F.sum("amount")).first()[0]
+    assert late == want
+    cheques = flow_jobs.cheque_in_plain_report(spark, sf001, rules=on)
+    assert cheques.count() <= flow_jobs.cheque_in_plain_report(spark, sf001).count()
