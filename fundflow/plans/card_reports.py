@@ -141,9 +141,11 @@ def reversal_matching(txns: DataFrame, lookback_hours: int = 24) -> DataFrame:
 
 
 def terminal_daily_activity(txns: DataFrame) -> DataFrame:
-    """Per (business_date, terminal): transactions, successes, distinct cards, successful amount."""
+    """Per (business_date, terminal): transactions, successes, distinct cards, successful amount.
+
+    Rows without a card number are left out, as in every per-card report."""
     ok = _ok()
-    return txns.groupBy("business_date", F.col("TerminalId").alias("terminal")).agg(
+    return txns.where(strip("CardNo").isNotNull()).groupBy("business_date", F.col("TerminalId").alias("terminal")).agg(
         F.count(F.lit(1)).alias("txns"),
         F.count_if(ok).alias("successes"),
         F.countDistinct(strip("CardNo")).alias("cards"),
