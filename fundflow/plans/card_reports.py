@@ -36,25 +36,52 @@ def successful_once(txns: DataFrame) -> DataFrame:
             .dropDuplicates(["TxnSeq"]))
 
 
+# ------------------------------------------------------------------ per-card time buckets
+
+# a card with at least this many rows gets buckets narrower than the default,
+# sized so that one bucket holds about this many rows
+BUCKET_ROWS = 2_000_000
+
+
+def with_time_buckets(rows: DataFrame, base_micros: int, min_micros: int,
+                      target_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Add ``width`` and ``bucket`` (= floor(us / width)) to rows of (pan, us, ...).
+
+    Every card uses ``base_micros`` buckets except cards with at least
+    ``target_rows`` rows, whose width shrinks (not below ``min_micros``) so a
+    bucket holds about ``target_rows`` of their rows.  Such cards number at most
+    rows / target_rows, so their widths are broadcast with a proven bound.
+    """
+    busy = rows.groupBy("pan").agg(F.count(F.lit(1)).alias("_n"), F.min("us").alias("_lo"),
+                                   F.max("us").alias("_hi")).where(F.col("_n") >= target_rows)
+    fitted = F.floor((F.col("_hi") - F.col("_lo") + 1) * target_rows / F.col("_n"))
+    widths = busy.select("pan", F.greatest(F.lit(min_micros), F.least(F.lit(base_micros), fitted))
+                         .cast("long").alias("_w"))
+    out = rows.join(F.broadcast(widths), "pan", "left")
+    out = out.withColumn("width", F.coalesce(F.col("_w"), F.lit(base_micros)).cast("long")).drop("_w")
+    return out.withColumn("bucket", F.floor(F.col("us") / F.col("width")))
+
+
 # ------------------------------------------------------------------ velocity
 
 
 def card_velocity(txns: DataFrame, min_txns: int = 5, window_minutes: int = 10,
-                  bucket_micros: int = HOUR) -> DataFrame:
+                  bucket_micros: int = HOUR, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Cards with at least ``min_txns`` successful transactions in ``[t, t + window)`` for a
     transaction time ``t`` of the card: one row per (pan, window_start = t).
 
     The frame is evaluated per (pan, time bucket).  A window starting in bucket
-    ``b`` can only reach into the first minutes of bucket ``b + 1``, so those
-    rows are copied into bucket ``b`` as look-ahead rows (they never start a
-    window there).  The result is exact and a busy card is split over its
-    buckets instead of landing in one task.
+    ``b`` can only reach into the first minutes of bucket ``b + 1`` (buckets are
+    never narrower than the window), so those rows are copied into bucket ``b``
+    as look-ahead rows that never start a window there.  The result is exact,
+    and a busy card is split over its buckets instead of landing in one task;
+    very busy cards get narrower buckets (see :func:`with_time_buckets`).
     """
     width = window_minutes * MICROS_PER_MINUTE
     rows = successful_once(txns).select("pan", "TxnTime", F.unix_micros("TxnTime").alias("us"))
-    rows = rows.withColumn("bucket", F.floor(F.col("us") / bucket_micros))
+    rows = with_time_buckets(rows, bucket_micros, width, bucket_rows)
     own = rows.withColumn("starts", F.lit(True))
-    ahead = rows.where(F.col("us") - F.col("bucket") * bucket_micros < width).withColumn(
+    ahead = rows.where(F.col("us") - F.col("bucket") * F.col("width") < width).withColumn(
         "bucket", F.col("bucket") - 1).withColumn("starts", F.lit(False))
     both = own.unionByName(ahead)
     w = Window.partitionBy("pan", "bucket").orderBy("us").rangeBetween(0, width - 1)
@@ -66,7 +93,8 @@ def card_velocity(txns: DataFrame, min_txns: int = 5, window_minutes: int = 10,
 # ------------------------------------------------------------------ sessions
 
 
-def card_txn_sessions(txns: DataFrame, gap_minutes: int = 30, bucket_micros: int = HOUR) -> DataFrame:
+def card_txn_sessions(txns: DataFrame, gap_minutes: int = 30, bucket_micros: int = HOUR,
+                      bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Split each card's transactions (all statuses, one row per TxnSeq) into sessions separated by
     more than ``gap_minutes`` of inactivity; one row per session.
 
@@ -74,12 +102,13 @@ def card_txn_sessions(txns: DataFrame, gap_minutes: int = 30, bucket_micros: int
     the previous bucket's last time, taken from a per-bucket summary (one row
     per card and bucket).  A session that runs across buckets inherits its start
     from the latest earlier bucket with a start, again via the summary.  No
-    step orders a whole card's history in one task.
+    step orders a whole card's history in one task; very busy cards get
+    narrower buckets (see :func:`with_time_buckets`).
     """
     gap = gap_minutes * MICROS_PER_MINUTE
     rows = (txns.where(strip("CardNo").isNotNull()).dropDuplicates(["TxnSeq"])
             .select(strip("CardNo").alias("pan"), "TxnTime", "Amount", F.unix_micros("TxnTime").alias("us")))
-    rows = rows.withColumn("bucket", F.floor(F.col("us") / bucket_micros))
+    rows = with_time_buckets(rows, bucket_micros, MICROS_PER_MINUTE, bucket_rows)
     in_bucket = Window.partitionBy("pan", "bucket").orderBy("us")
     rows = rows.withColumn("prev_us", F.lag("us").over(in_bucket))
 
