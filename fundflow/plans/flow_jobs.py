@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.operators.lookups import card_registry
@@ -211,13 +211,14 @@ def run_flow(spark: SparkSession, root: str, name: str, day: str | None = None,
 
     Only that day's rows of the dated sources are read, with declared types.
     With ``out`` the rows are written as Parquet partitioned by business_date
-    (replacing that day only) and the control total is observed during the
-    write, in the same pass; without it the total is one aggregate.
+    (replacing that day only) and the control total is summed from the day
+    as written, which also checks the write; without it the total is one
+    aggregate over the flow.
     """
     day = day or latest_complete_day(spark, root)
     rows = FLOW_JOBS[name](spark, root, [day], rules)
     if out is None:
         return FlowRun(day, rows, rows.agg(F.sum("amount")).first()[0])
-    seen = Observation(f"{name}_{day}_total")
-    write_days(rows.observe(seen, F.sum("amount").alias("total")), out)
-    return FlowRun(day, rows, seen.get["total"])
+    write_days(rows, out)
+    written = spark.read.schema(rows.schema).parquet(out).where(F.col("business_date") == day)
+    return FlowRun(day, rows, written.agg(F.sum("amount")).first()[0])
