@@ -20,16 +20,34 @@ from fundflow.sources.schemas import DATED_TABLES
 from fundflow.sources.tables import load_sources, read_table
 
 
-def duplicate_delivery_report(tables: dict[str, DataFrame]) -> DataFrame:
+# Columns that identify a delivered row: rows that agree on them are copies of
+# one another (cheques are never delivered twice within a day).
+DELIVERY_KEYS = {
+    "card_txns": ("TxnSeq",),
+    "ach_credits": ("TrackID",),
+    "ach_debits": ("PayId",),
+    "cheques": ("OrderTrackNo",),
+    "cheque_postings": ("PostSeq",),
+    "rtgs_messages": ("MsgRef",),
+    "merchant_settlements": ("SettleRef",),
+}
+
+
+def duplicate_delivery_report(tables: dict[str, DataFrame],
+                              keys: dict[str, tuple[str, ...]] | None = DELIVERY_KEYS) -> DataFrame:
     """Per dated table and business day: rows, distinct rows (NULL equals NULL) and repeats.
 
-    One shuffle per table: rows are grouped on all their columns, and the
-    per-day totals are summed from those groups.
+    With ``keys`` (the default), distinct rows are counted on each table's
+    delivery key, since rows sharing it are copies: only (day, key) pairs are
+    shuffled, after a map-side combine, instead of whole rows with their long
+    free-text columns.  ``keys=None`` compares every column instead, for data
+    whose delivery keys cannot be trusted.
     """
     parts = []
     for name in DATED_TABLES:
         df = tables[name]
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        cols = ["business_date", *keys[name]] if keys else df.columns
+        groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
         per_day = groups.groupBy("business_date").agg(
             F.sum("_n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
         parts.append(per_day.select(F.lit(name).alias("table_name"), "business_date", "row_count",
