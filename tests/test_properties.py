@@ -140,3 +140,43 @@ def test_card_flows_agree_with_reference_sql_on_random_tables(spark, txns, debit
         ("switch_out", fl.switch_out(t, reg)), ("switch_out_corrected", fl.switch_out_corrected(t, reg)),
     ):
         assert rows_of_spark(got) == rows_of_duck(con, reference_sql.load(name)), name
+
+
+_acct = _text(["XX990000000000001", "0000000000001", "0900000000017", "XX990900000000017", "42", ""])
+credit_rows = st.lists(st.tuples(_text(["260301a"]), _day, _acct, st.one_of(st.none(), st.sampled_from(["066", "066 "])),
+                                 st.none(), st.none(), _money, st.none()), max_size=10)
+debit_rows = st.lists(st.tuples(_text(["260301"]), _day, st.just("p"), _acct,
+                                st.one_of(st.none(), st.sampled_from(["066", "66"])), st.none(), st.none(), _money),
+                      max_size=10)
+settle_rows = st.lists(st.tuples(st.just("s"), _day, _acct, st.one_of(st.none(), st.sampled_from(["P1", "P2"])),
+                                 st.none(), _money), max_size=10)
+_bic = st.one_of(st.none(), st.tuples(_pad, st.sampled_from([OWN.own_bic, "CENBZZHQXXX", "CENCZZHQXXX", "BK1",
+                                                             "BK2"]), _pad).map(lambda t: "".join(t)))
+message_rows = st.lists(st.tuples(
+    st.just("m"), _day, st.just(None), _bic, _acct, st.none(), _bic, _acct, _acct,
+    st.one_of(st.none(), st.sampled_from(["c", "i", "I"])), _money), max_size=10)
+code_rows = st.lists(st.tuples(st.sampled_from(["SATNA", "OTHER"]), st.sampled_from(["BIC_CODE", "X"]),
+                               _text(["BK1", "BK2", "CENBZZHQXXX"]), st.sampled_from(["name1", "name2"])),
+                     max_size=5)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(credits=credit_rows, debits=debit_rows, settlements=settle_rows, messages=message_rows, codes=code_rows)
+def test_transfer_flows_agree_with_reference_sql_on_random_tables(spark, credits, debits, settlements, messages,
+                                                                  codes):
+    from datetime import datetime
+
+    con = duckdb.connect()
+    messages = [(m[0], m[1], datetime(2026, 3, 1), *m[3:]) for m in messages]
+    cr = _load(spark, con, "ach_credits", credits)
+    db = _load(spark, con, "ach_debits", debits)
+    st_ = _load(spark, con, "merchant_settlements", settlements)
+    ms = _load(spark, con, "rtgs_messages", messages)
+    cl = _load(spark, con, "code_list", codes)
+    for name, got in (
+        ("ach_in", fl.ach_in(cr)), ("ach_out", fl.ach_out(db)), ("ach_out_corrected", fl.ach_out_corrected(db)),
+        ("pos_in", fl.pos_in(st_)), ("pos_in_corrected", fl.pos_in_corrected(st_)),
+        ("rtgs_in", fl.rtgs_in(ms, cl)), ("rtgs_out", fl.rtgs_out(ms, cl)),
+        ("rtgs_in_corrected", fl.rtgs_in_corrected(ms, cl)), ("rtgs_out_corrected", fl.rtgs_out_corrected(ms, cl)),
+    ):
+        assert rows_of_spark(got) == rows_of_duck(con, reference_sql.load(name)), name
