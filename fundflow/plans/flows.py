@@ -469,16 +469,16 @@ def card_flows(txns: DataFrame, registry: DataFrame, specs: Sequence[CardFlow],
         ks = [k(rules).cast("string") for k in s.k] + [_null_str()] * (3 - len(s.k))
         return [s.pan(rules).alias("pan")] + [k.alias(f"k{i}") for i, k in enumerate(ks)]
 
+    keeps = [s.keep(rules) for s in specs]
     if len(specs) == 1:
-        s = specs[0]
-        rows = base.where(s.keep(rules)).select("business_date", F.lit(0).alias("spec"), *keys(s), "Amount")
+        rows = base.where(keeps[0]).select("business_date", F.lit(0).alias("spec"), *keys(specs[0]), "Amount")
     else:
         choices = F.array(*[
-            F.when(s.keep(rules), F.struct(F.lit(i).alias("spec"), *keys(s))) for i, s in enumerate(specs)
+            F.when(keep, F.struct(F.lit(i).alias("spec"), *keys(s))) for i, (s, keep) in enumerate(zip(specs, keeps))
         ])
-        any_flow = specs[0].keep(rules)
-        for s in specs[1:]:
-            any_flow = any_flow | s.keep(rules)
+        any_flow = keeps[0]
+        for keep in keeps[1:]:
+            any_flow = any_flow | keep
         rows = base.where(any_flow).select(
             "business_date", "Amount", F.explode(F.filter(choices, lambda m: m.isNotNull())).alias("m")
         ).select("business_date", "m.*", "Amount")
