@@ -71,34 +71,40 @@ def _merged_days(spark: SparkSession, log_path: str) -> list[str]:
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The current cheque state (the version of the last merged day), or None before the first merge."""
+    """The current cheque state (the version written with the last merged day), or None before the
+    first merge."""
     merged = _merged_days(spark, f"{state_dir}/log")
     return spark.read.parquet(f"{state_dir}/versions/day={merged[-1]}") if merged else None
 
 
 def merge_cheque_days(spark: SparkSession, root: str, state_dir: str,
-                      days: Iterable[str] | None = None) -> DataFrame:
+                      days: Iterable[str] | None = None, days_per_merge: int = 31) -> DataFrame:
     """Merge each not-yet-merged day of the cheque snapshots into the state under ``state_dir``.
 
-    Days are merged in ascending order; a day at or before the last merged day
-    is skipped, so re-merging leaves the state unchanged.  Each merge writes a
-    complete new state version, then appends the day to the log: a run stopped
-    between the two redoes (overwrites) that version on restart.
+    Days are merged in ascending order, ``days_per_merge`` at a time: merging a
+    run of consecutive later days at once gives the same state as merging them
+    one by one, since each comes after every day already merged.  A day at or
+    before the last merged day is skipped, so re-merging leaves the state
+    unchanged.  Each merge writes a complete new state version, then appends its
+    days to the log: a run stopped between the two redoes (overwrites) that
+    version on restart.
     """
     cheques = read_table(spark, root, "cheques")
     wanted = sorted(set(days) if days is not None else
                     (r[0] for r in cheques.select("business_date").distinct().collect()))
     merged = _merged_days(spark, f"{state_dir}/log")
     last = merged[-1] if merged else None
+    pending = [d for d in wanted if last is None or d > last]
     state = read_state(spark, state_dir)
-    for day in wanted:
-        if last is not None and day <= last:
-            continue
-        new_state = _merge_day(state, cheques.where(F.col("business_date") == day))
-        path = f"{state_dir}/versions/day={day}"
+    step = max(1, days_per_merge)
+    for i in range(0, len(pending), step):
+        chunk = pending[i:i + step]
+        new_state = _merge_day(state, cheques.where(F.col("business_date").isin(chunk)))
+        path = f"{state_dir}/versions/day={chunk[-1]}"
         new_state.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(day,)], "business_date string").write.mode("append").parquet(f"{state_dir}/log")
-        state, last = spark.read.parquet(path), day
+        spark.createDataFrame([(d,) for d in chunk], "business_date string").write.mode("append").parquet(
+            f"{state_dir}/log")
+        state = spark.read.parquet(path)
     return state if state is not None else cheque_status(cheques.limit(0))
 
 

@@ -12,9 +12,9 @@ def test_merge_resume_and_remerge(spark, sf001, scratch_dir):
     state_dir = os.path.join(scratch_dir, "cheque_state")
     days = sorted(r[0] for r in spark.read.parquet(f"{sf001}/cheques.parquet").select("business_date")
                   .distinct().collect())
-    merge_cheque_days(spark, sf001, state_dir, days[:10])          # a run that stopped after ten days
+    merge_cheque_days(spark, sf001, state_dir, days[:10], days_per_merge=3)  # stopped after ten days
     before = rows_of_spark(read_state(spark, state_dir))
-    merge_cheque_days(spark, sf001, state_dir, days[:10])          # re-merging changes nothing
+    merge_cheque_days(spark, sf001, state_dir, days[:10])                    # re-merging changes nothing
     assert rows_of_spark(read_state(spark, state_dir)) == before
-    final = merge_cheque_days(spark, sf001, state_dir)              # resume with the remaining days
+    final = merge_cheque_days(spark, sf001, state_dir, days_per_merge=7)     # resume with the rest
     assert rows_of_spark(final) == rows_of_spark(cheque_status_report(spark, sf001))
