@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from fundflow.functions import strip
 from fundflow.sources.tables import read_table
 
-STATE_COLUMNS = ("track_no", "first_day", "last_day", "days_seen", "status", "amount")
+STATE_SCHEMA = ("track_no string, first_day string, last_day string, days_seen bigint, status string, "
+                "amount decimal(20,0)")
 
 
 def _latest(cols: tuple[str, ...] = ("business_date", "ChqFinalStat", "Amount")):
@@ -105,7 +106,7 @@ def merge_cheque_days(spark: SparkSession, root: str, state_dir: str,
         spark.createDataFrame([(d,) for d in chunk], "business_date string").write.mode("append").parquet(
             f"{state_dir}/log")
         state = spark.read.parquet(path)
-    return state if state is not None else cheque_status(cheques.limit(0))
+    return state if state is not None else spark.createDataFrame([], STATE_SCHEMA)
 
 
 def cheque_status_merge_run(spark: SparkSession, root: str) -> DataFrame:
