@@ -174,7 +174,8 @@ def terminal_daily_activity(txns: DataFrame) -> DataFrame:
 
     Rows without a card number are left out, as in every per-card report."""
     ok = _ok()
-    return txns.where(strip("CardNo").isNotNull()).groupBy("business_date", F.col("TerminalId").alias("terminal")).agg(
+    with_card = txns.where(strip("CardNo").isNotNull())
+    return with_card.groupBy("business_date", F.col("TerminalId").alias("terminal")).agg(
         F.count(F.lit(1)).alias("txns"),
         F.count_if(ok).alias("successes"),
         F.countDistinct(strip("CardNo")).alias("cards"),

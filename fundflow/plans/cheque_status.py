@@ -53,7 +53,8 @@ def _merge_day(state: DataFrame | None, day_rows: DataFrame) -> DataFrame:
     s = state.alias("s")
     d = day.alias("d")
     j = s.join(d, F.col("s.track_no") == F.col("d.track_no"), "full")
-    newer = F.col("d.track_no").isNotNull() & (F.col("s.track_no").isNull() | (F.col("d.last_day") >= F.col("s.last_day")))
+    newer = F.col("d.track_no").isNotNull() & (
+        F.col("s.track_no").isNull() | (F.col("d.last_day") >= F.col("s.last_day")))
     return j.select(
         F.coalesce("s.track_no", "d.track_no").alias("track_no"),
         F.least("s.first_day", "d.first_day").alias("first_day"),

@@ -31,8 +31,10 @@ def payment_edges(credits: DataFrame, debits: DataFrame, messages: DataFrame, ch
     chq = cheques.select("business_date", strip("OrderTrackNo").alias("track"), "BenefSheba")
     cheque_edges = chq.join(post, (chq["business_date"] == post["p_day"]) & (chq["track"] == post["p_track"]))
     parts = [
-        credits.select(_acct("SenderIban").alias("src"), _acct("RecAccNo").alias("dst"), F.col("Amount").alias("amount")),
-        debits.select(_acct("SenderAccNo").alias("src"), _acct("ReceiverIban").alias("dst"), F.col("Amount").alias("amount")),
+        credits.select(_acct("SenderIban").alias("src"), _acct("RecAccNo").alias("dst"),
+                       F.col("Amount").alias("amount")),
+        debits.select(_acct("SenderAccNo").alias("src"), _acct("ReceiverIban").alias("dst"),
+                      F.col("Amount").alias("amount")),
         messages.select(strip("OrderOfCommentAcno").alias("src"), _acct("BeneficiaryCommentShaba").alias("dst"),
                         F.col("Amount").alias("amount")),
         cheque_edges.select(F.col("acc").alias("src"), _acct("BenefSheba").alias("dst"),

@@ -99,7 +99,8 @@ def flow_preview(ledger_rows: DataFrame) -> DataFrame:
 
 LEDGER_SCHEMA = ("flow string, source string, direction string, party string, bank string, branch string, "
                  "amount decimal(30,0), business_date string")
-CONTROL_SCHEMA = "flow string, total_amount decimal(38,0), result_rows bigint, amount_rows bigint, business_date string"
+CONTROL_SCHEMA = ("flow string, total_amount decimal(38,0), result_rows bigint, amount_rows bigint, "
+                  "business_date string")
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:

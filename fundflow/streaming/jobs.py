@@ -1,8 +1,10 @@
 """The streaming jobs.
 
-Each ``*_stream`` function runs its stream over everything that has arrived
-(``availableNow``), resuming from ``work_dir`` when it already holds a
-checkpoint, and returns the sink table's current rows.  ``work_dir`` must be on
+Each job runs its stream over everything that has arrived (``availableNow``),
+resuming from ``work_dir`` when it already holds a checkpoint, and returns the
+sink table's current rows.  With ``interval`` the stream instead keeps running
+in the background (``spark.streams.active``) with a micro-batch every
+interval, and the returned rows are the table as it stands.  ``work_dir`` must be on
 shared storage; by default a fresh folder under the session's checkpoint
 directory is used.
 
@@ -13,6 +15,7 @@ provider so the state lives on local disk rather than the JVM heap.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +23,8 @@ from fundflow.functions import account_cut, prefix, strip
 from fundflow.operators.aggregate import FLOW_AMOUNT, WIDE_AMOUNT
 from fundflow.rules import Rules
 from fundflow.session import run_folder
-from fundflow.streaming.sinks import read_upserted, run_available, table_stream, upsert_into
+from fundflow.sources.schemas import SCHEMAS
+from fundflow.streaming.sinks import read_upserted, run_stream, table_stream, upsert_into
 
 HOUR_MICROS = 3_600_000_000
 
@@ -36,7 +40,8 @@ def _folders(spark: SparkSession, job: str, work_dir: str | None) -> tuple[str,
 
 
 def ach_in_stream(spark: SparkSession, root: str, work_dir: str | None = None,
-                  max_files_per_trigger: int | None = None, rules: Rules | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, interval: str | None = None,
+                  rules: Rules | None = None) -> DataFrame:
     """The incoming batched-transfer report kept current from a stream of credits.
 
     Running totals per (business_date, party, bank) are kept in the state store
@@ -48,7 +53,7 @@ def ach_in_stream(spark: SparkSession, root: str, work_dir: str | None = None,
     rows = credits.select("business_date", account_cut(strip("RecAccNo")).alias("party"),
                           F.col("SenderBank").alias("bank"), "Amount").where(F.col("party") != rules.house_account)
     totals = rows.groupBy("business_date", "party", "bank").agg(F.sum("Amount").cast(FLOW_AMOUNT).alias("amount"))
-    run_available(totals.writeStream.outputMode("update").foreachBatch(upsert_into(table)), checkpoint)
+    run_stream(totals.writeStream.outputMode("update").foreachBatch(upsert_into(table)), checkpoint, interval)
     keys = ["business_date", "party", "bank"]
     current = read_upserted(spark, table, keys, ["amount"],
                             "business_date string, party string, bank string, amount decimal(30,0)")
@@ -58,17 +63,22 @@ def ach_in_stream(spark: SparkSession, root: str, work_dir: str | None = None,
 
 
 def card_txn_stream_dedupe(spark: SparkSession, root: str, work_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, interval: str | None = None) -> DataFrame:
     """Append each new switch-log transaction once (by TxnSeq) to a deduplicated table."""
     checkpoint, table = _folders(spark, "card_txn_stream_dedupe", work_dir)
     txns = table_stream(spark, root, "card_txns", max_files_per_trigger)
     unique = txns.dropDuplicates(["TxnSeq"])
-    run_available(unique.writeStream.outputMode("append").format("parquet").option("path", table), checkpoint)
-    return spark.read.parquet(table)
+    sink = unique.writeStream.outputMode("append").format("parquet").option("path", table)
+    run_stream(sink, checkpoint, interval)
+    try:
+        return spark.read.parquet(table)
+    except AnalysisException:  # a background stream that has not committed a batch yet
+        return spark.createDataFrame([], SCHEMAS["card_txns"])
 
 
 def card_velocity_stream(spark: SparkSession, root: str, work_dir: str | None = None,
-                         max_files_per_trigger: int | None = None, min_txns: int = 5) -> DataFrame:
+                         max_files_per_trigger: int | None = None, interval: str | None = None,
+                         min_txns: int = 5) -> DataFrame:
     """Alerts for cards with ``min_txns`` or more successful transactions in a fixed 10-minute window.
 
     Transactions are deduplicated by TxnSeq in the state store, counted per
@@ -85,13 +95,13 @@ def card_velocity_stream(spark: SparkSession, root: str, work_dir: str | None =
         upsert_into(table)(batch.where(F.col("txns") >= min_txns).select(
             "pan", F.col("w.start").alias("window_start"), "txns"), epoch_id)
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(alerts), checkpoint)
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(alerts), checkpoint, interval)
     return read_upserted(spark, table, ["pan", "window_start"], ["txns"],
                          "pan string, window_start timestamp, txns bigint")
 
 
 def cheque_status_stream(spark: SparkSession, root: str, work_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, interval: str | None = None) -> DataFrame:
     """The latest status of every cheque, upserted into a state table as clearing rows arrive.
 
     The state per cheque holds its first and last day, the set of days seen and
@@ -112,14 +122,15 @@ def cheque_status_stream(spark: SparkSession, root: str, work_dir: str | None =
             "track_no", "first_day", "last_day", F.size("days").cast("bigint").alias("days_seen"),
             F.col("r.ChqFinalStat").alias("status"), F.col("r.Amount").alias("amount")), epoch_id)
 
-    run_available(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    run_stream(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, interval)
     return read_upserted(spark, table, ["track_no"], ["first_day", "last_day", "days_seen", "status", "amount"],
                          "track_no string, first_day string, last_day string, days_seen bigint, status string, "
                          "amount decimal(20,0)")
 
 
 def rtgs_intraday_position_stream(spark: SparkSession, root: str, work_dir: str | None = None,
-                                  max_files_per_trigger: int | None = None, rules: Rules | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None, interval: str | None = None,
+                  rules: Rules | None = None) -> DataFrame:
     """The bank's settlement inflow and outflow per day and UTC hour, with the running net of the day."""
     rules = rules or Rules.from_conf(spark)
     checkpoint, table = _folders(spark, "rtgs_intraday_position", work_dir)
@@ -133,7 +144,7 @@ def rtgs_intraday_position_stream(spark: SparkSession, root: str, work_dir: str
     totals = rows.groupBy("business_date", "hour").agg(
         F.coalesce(F.sum("in_amt"), F.lit(0)).cast(WIDE_AMOUNT).alias("inflow"),
         F.coalesce(F.sum("out_amt"), F.lit(0)).cast(WIDE_AMOUNT).alias("outflow"))
-    run_available(totals.writeStream.outputMode("update").foreachBatch(upsert_into(table)), checkpoint)
+    run_stream(totals.writeStream.outputMode("update").foreachBatch(upsert_into(table)), checkpoint, interval)
     current = read_upserted(spark, table, ["business_date", "hour"], ["inflow", "outflow"],
                             "business_date string, hour timestamp, inflow decimal(38,0), outflow decimal(38,0)")
     w = Window.partitionBy("business_date").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
@@ -141,13 +152,13 @@ def rtgs_intraday_position_stream(spark: SparkSession, root: str, work_dir: str
 
 
 def switch_stream_hourly_totals(spark: SparkSession, root: str, work_dir: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None, interval: str | None = None) -> DataFrame:
     """Hourly successful card volume per process class, updated as late rows arrive."""
     checkpoint, table = _folders(spark, "switch_stream_hourly_totals", work_dir)
     txns = table_stream(spark, root, "card_txns", max_files_per_trigger)
     ok = txns.where(strip("SuccessOrFailure") == "S")
     totals = ok.groupBy(_utc_hour("TxnTime").alias("window_start"), prefix(strip("ProcessCode"), 2).alias("proc")) \
         .agg(F.count(F.lit(1)).alias("txns"), F.sum("Amount").cast(WIDE_AMOUNT).alias("amount"))
-    run_available(totals.writeStream.outputMode("update").foreachBatch(upsert_into(table)), checkpoint)
+    run_stream(totals.writeStream.outputMode("update").foreachBatch(upsert_into(table)), checkpoint, interval)
     return read_upserted(spark, table, ["window_start", "proc"], ["txns", "amount"],
                          "window_start timestamp, proc string, txns bigint, amount decimal(38,0)")

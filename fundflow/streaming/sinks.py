@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fundflow.sources.schemas import SCHEMAS
 
@@ -60,9 +60,19 @@ def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], values: S
     return latest.select(*keys, *[F.col(f"r.{v}").alias(v) for v in values])
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, then stop; a rerun with the same checkpoint resumes."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Start the stream from ``checkpoint``.
+
+    Without ``interval``: process everything available now, wait for it and
+    stop (a rerun with the same checkpoint resumes).  With ``interval`` (for
+    example ``"1 minute"``): keep running in the background with a micro-batch
+    every interval; the returned query can be stopped at any time.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query

@@ -40,3 +40,22 @@ def test_dedupe_stream_keeps_one_copy(spark, sf001, scratch_dir):
     txns = read_table(spark, sf001, "card_txns")
     assert out.count() == txns.select("TxnSeq").distinct().count()
     assert out.schema == txns.schema
+
+
+def test_background_mode_keeps_running_until_stopped(spark, sf001, scratch_dir):
+    import time
+
+    work = os.path.join(scratch_dir, "bg")
+    streams.switch_stream_hourly_totals(spark, sf001, work_dir=work, interval="1 second")
+    running = [q for q in spark.streams.active if q.isActive]
+    assert running
+    deadline = time.time() + 60
+    while time.time() < deadline and not any(q.lastProgress for q in running):
+        time.sleep(1)
+    for q in running:
+        q.processAllAvailable()
+        q.stop()
+    final = streams.switch_stream_hourly_totals(spark, sf001, work_dir=work)   # resumes, nothing new
+    from fundflow.plans import sql as reference_sql
+    from conftest import duck, rows_of_duck
+    assert rows_of_spark(final) == rows_of_duck(duck(sf001), reference_sql.load("switch_stream_hourly_totals"))
