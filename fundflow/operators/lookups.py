@@ -49,6 +49,13 @@ def account_owner(accounts: DataFrame) -> DataFrame:
     return accounts.select(strip("ACNO").alias("acno"), strip("CUSTNO").alias("custno"))
 
 
+def with_account_owner(df: DataFrame, accounts: DataFrame, acc_col: str = "acc") -> DataFrame:
+    """Add ``custno``, the owner of the trimmed account in ``acc_col``; every owner row adds a row
+    (a joint account appears once per owner) and an unknown account keeps one row with NULL."""
+    owners = account_owner(accounts).withColumnRenamed("acno", "_owner_acno")
+    return df.join(owners, df[acc_col] == owners["_owner_acno"], "left").drop("_owner_acno")
+
+
 def account_fanout(accounts: DataFrame) -> DataFrame:
     """Number of owner rows per cleaned account number: (acno, owner_rows).
 

@@ -38,8 +38,13 @@ FLOW_NAMES = (
 )
 
 
-def ledger(t: dict[str, DataFrame], rules: Rules = Rules(), corrected: bool = False) -> DataFrame:
-    """Union (duplicates kept) of the twelve flow reports over the given source tables."""
+def ledger(t: dict[str, DataFrame], rules: Rules = Rules(), corrected: bool | None = None) -> DataFrame:
+    """Union (duplicates kept) of the twelve flow reports over the given source tables.
+
+    ``corrected`` picks the corrected flows; when None it follows ``rules.mode``.
+    """
+    if corrected is None:
+        corrected = rules.mode == "corrected"
     registry = card_registry(t["debit_cards"], t["voucher_cards"], t["gift_cards"])
     post, acc = t["cheque_postings"], t["accounts"]
     if corrected:
@@ -127,7 +132,7 @@ def write_ledger(
     root: str,
     out: str,
     days: str | Iterable[str] | None = None,
-    corrected: bool = False,
+    corrected: bool | None = None,
     rules: Rules | None = None,
     rerun: bool = False,
     days_per_job: int = 31,

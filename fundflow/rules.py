@@ -53,6 +53,9 @@ class Rules:
     # trimmed TraceId, cheques by Hisdate.  Off by default, so late rows count on
     # the day they are delivered.
     event_day_filter: bool = False
+    # "as_written" reproduces the established reports; "corrected" fixes their
+    # suspected logic errors (the ledger picks its flows by this mode)
+    mode: str = "as_written"
 
     @classmethod
     def from_conf(cls, spark: SparkSession, base: Rules | None = None) -> Rules:

@@ -124,3 +124,25 @@ def test_totals_preview_and_topk(spark):
     ranked = top_k_per_group(flow.na.fill(0, ["amount"]), ["business_date"], [F.col("amount").desc()], 1, "party",
                              spread=4).collect()
     assert sorted((r.business_date, r.amount) for r in ranked) == [("d1", Decimal(3)), ("d2", Decimal(4))]
+
+
+def test_account_owner_join_adds_a_row_per_owner(spark):
+    from fundflow.operators.lookups import with_account_owner
+
+    accounts = spark.createDataFrame([(" A1", " C1"), ("A1", "C2"), ("A2", None)], "ACNO string, CUSTNO string")
+    pays = spark.createDataFrame([("A1", 1), ("A3", 2)], "acc string, n int")
+    got = sorted((r.acc, r.custno) for r in with_account_owner(pays, accounts).collect())
+    assert got == [("A1", "C1"), ("A1", "C2"), ("A3", None)]
+
+
+def test_rules_mode_picks_the_ledger(spark):
+    from dataclasses import replace
+
+    import golden
+    from fundflow.plans.ledger import ledger
+    from fundflow.rules import Rules
+
+    t = golden.tables(spark)
+    corrected = replace(golden.RULES, mode="corrected")
+    directions = {r.direction for r in ledger(t, corrected).where("flow = 'ach_out'").collect()}
+    assert directions == {"O"} and Rules().mode == "as_written"
