@@ -107,19 +107,25 @@ def _coded(rules: Rules, coded: bool) -> Column:
     return test if coded else ~test
 
 
-def _cheque_in(cheques: DataFrame, rules: Rules, coded: bool, flow: str, source: str) -> DataFrame:
-    rows = cheques.where(
+def _incoming_cheque_rows(cheques: DataFrame, rules: Rules) -> DataFrame:
+    """Cleared cheques paid to own customers, keyed, with ``coded`` telling which report they feed
+    (NULL when the type is NULL: such a row feeds neither)."""
+    return cheques.where(
         (F.col("BenefBankCode") == rules.own_bic)
         & _cleared(rules)
-        & _coded(rules, coded)
         & (F.col("BenefMeliCode") != rules.own_national_id)
     ).select(
         "business_date",
+        F.col("ChqType").contains(rules.coded_token).alias("coded"),
         account_cut(strip_right("BenefSheba")).alias("party"),
         F.col("OrderBankName").alias("bank"),
         pad_code("BenefBrCode").alias("branch"),
         "Amount",
     )
+
+
+def _cheque_in(cheques: DataFrame, rules: Rules, coded: bool, flow: str, source: str) -> DataFrame:
+    rows = _incoming_cheque_rows(cheques, rules).where(F.col("coded") == coded)
     return flow_result(sum_by(rows, ["business_date", "party", "bank", "branch"], "Amount"), flow, source, "I")
 
 
@@ -133,6 +139,23 @@ def cheque_in_coded(cheques: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return _cheque_in(cheques, rules, True, "cheque_in_coded", "chakavak_rz")
 
 
+def cheque_in_flows(cheques: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Both incoming cheque reports from one scan and one aggregate; a row's type decides which
+    report it feeds, so the result is the union of :func:`cheque_in_plain` and
+    :func:`cheque_in_coded`."""
+    rows = _incoming_cheque_rows(cheques, rules).where(F.col("coded").isNotNull())
+    grouped = sum_by(rows, ["business_date", "coded", "party", "bank", "branch"], "Amount")
+    coded = F.col("coded")
+    return grouped.select(
+        "business_date",
+        F.when(coded, F.lit("cheque_in_coded")).otherwise(F.lit("cheque_in_plain")).alias("flow"),
+        F.when(coded, F.lit("chakavak_rz")).otherwise(F.lit("chakavak_non")).alias("source"),
+        F.lit("I").alias("direction"),
+        "party", "bank", "branch",
+        F.col("amount").cast("decimal(30,0)").alias("amount"),
+    )
+
+
 def outgoing_cheques(cheques: DataFrame, rules: Rules, coded: bool) -> DataFrame:
     """Cleared cheques paid to other banks, payee not an institution, drawer branch not excluded."""
     return cheques.where(
@@ -211,77 +234,103 @@ def cheque_out_coded(
 # --------------------------------------------------------------------------- RTGS
 
 
-def _rtgs(
-    messages: DataFrame,
-    codes: DataFrame,
-    *,
-    bic: Column,
-    keep: Callable[[Column], Column],
-    party: Column,
-    flow: str,
-    direction: str,
-) -> DataFrame:
-    rows = messages.select("business_date", bic.alias("bic"), party.alias("party"), "Amount", *[
-        c for c in ("BeneficiarySwiftCode", "OrderOfSwiftCode", "BeneficiaryCommentAcno",
-                    "OrderOfCommentAcno", "TransactionType")
-    ])
-    rows = rows.where(keep(F.col("bic")))
-    named = with_bank_name(rows, codes, "bic").withColumn("bank", F.coalesce(F.col("bank_name"), F.col("bic")))
-    grouped = sum_by(named, ["business_date", "party", "bank"], "Amount").withColumn("branch", _null_str())
-    return flow_result(grouped, flow, "satna", direction)
+@dataclass(frozen=True)
+class RtgsFlow:
+    """One settlement flow: which messages it keeps, the BIC it names and the party it credits."""
+
+    flow: str
+    direction: str
+    bic: Callable[[], Column]
+    party: Callable[[], Column]
+    keep: Callable[[Rules], Column]
 
 
-def _rtgs_credit_test(rules: Rules, central: Callable[[Column], Column]) -> Callable[[Column], Column]:
-    return lambda bic: (
+def _credit_to_bank(rules: Rules, central: Callable[[Column], Column]) -> Callable[[Rules], Column]:
+    return lambda r: (
         (F.col("BeneficiarySwiftCode") == rules.own_bic)
-        & central(bic)
+        & central(strip("OrderOfSwiftCode"))
         & (F.col("BeneficiaryCommentAcno") != rules.house_account)
         & (F.col("TransactionType") != "i")
     )
 
 
+def rtgs_specs(rules: Rules, corrected: bool) -> list[RtgsFlow]:
+    """The incoming and outgoing settlement flows, as established or corrected."""
+    if not corrected:
+        return [
+            RtgsFlow("rtgs_in", "I", lambda: strip("OrderOfSwiftCode"), lambda: F.col("OrderOfCommentAcno"),
+                     _credit_to_bank(rules, lambda bic: ~bic.startswith(rules.central_prefix))),
+            RtgsFlow("rtgs_out", "I", lambda: strip("OrderOfSwiftCode"), lambda: F.col("OrderOfCommentAcno"),
+                     _credit_to_bank(rules, lambda bic: bic != rules.central_bic_out)),
+        ]
+    return [
+        RtgsFlow("rtgs_in", "I", lambda: strip("OrderOfSwiftCode"),
+                 lambda: account_cut(strip("BeneficiaryCommentShaba")),
+                 _credit_to_bank(rules, lambda bic: ~bic.startswith(rules.central_prefix))),
+        RtgsFlow("rtgs_out", "O", lambda: strip("BeneficiarySwiftCode"), lambda: F.col("OrderOfCommentAcno"),
+                 lambda r: ((strip("OrderOfSwiftCode") == rules.own_bic)
+                            & ~strip("BeneficiarySwiftCode").startswith(rules.central_prefix)
+                            & (F.col("OrderOfCommentAcno") != rules.house_account)
+                            & (F.col("TransactionType") != "i"))),
+    ]
+
+
+def rtgs_flows(messages: DataFrame, codes: DataFrame, specs: Sequence[RtgsFlow], rules: Rules = Rules()) -> DataFrame:
+    """Run one or more settlement flows as a single plan: one scan of the messages (a message may
+    feed several flows), one bank-directory lookup, one grouped sum per (day, flow, party, bank)."""
+    keeps = [s.keep(rules) for s in specs]
+    if len(specs) == 1:
+        rows = messages.where(keeps[0]).select(
+            "business_date", F.lit(0).alias("spec"), specs[0].bic().alias("bic"), specs[0].party().alias("party"),
+            "Amount")
+    else:
+        choices = F.array(*[
+            F.when(keep, F.struct(F.lit(i).alias("spec"), s.bic().alias("bic"), s.party().alias("party")))
+            for i, (s, keep) in enumerate(zip(specs, keeps))
+        ])
+        any_flow = keeps[0]
+        for keep in keeps[1:]:
+            any_flow = any_flow | keep
+        rows = messages.where(any_flow).select(
+            "business_date", "Amount", F.explode(F.filter(choices, lambda m: m.isNotNull())).alias("m")
+        ).select("business_date", "m.*", "Amount")
+    named = with_bank_name(rows, codes, "bic").withColumn("bank", F.coalesce(F.col("bank_name"), F.col("bic")))
+    grouped = sum_by(named, ["business_date", "spec", "party", "bank"], "Amount")
+
+    def per_spec(value: Callable[[RtgsFlow], str]) -> Column:
+        expr = None
+        for i, s in enumerate(specs):
+            cond = F.col("spec") == i
+            expr = F.when(cond, F.lit(value(s))) if expr is None else expr.when(cond, F.lit(value(s)))
+        return expr
+
+    return grouped.select(
+        "business_date", per_spec(lambda s: s.flow).alias("flow"), F.lit("satna").alias("source"),
+        per_spec(lambda s: s.direction).alias("direction"), F.col("party").cast("string").alias("party"),
+        F.col("bank").cast("string").alias("bank"), _null_str().alias("branch"),
+        F.col("amount").cast("decimal(30,0)").alias("amount"),
+    )
+
+
 def rtgs_in(messages: DataFrame, codes: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Settlement credits to the bank per ordering account and named ordering bank (central bank excluded)."""
-    return _rtgs(
-        messages, codes, bic=strip("OrderOfSwiftCode"),
-        keep=_rtgs_credit_test(rules, lambda bic: ~bic.startswith(rules.central_prefix)),
-        party=F.col("OrderOfCommentAcno"), flow="rtgs_in", direction="I",
-    )
+    return rtgs_flows(messages, codes, rtgs_specs(rules, corrected=False)[:1], rules)
 
 
 def rtgs_out(messages: DataFrame, codes: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The bank's 'outgoing' settlement report as established: credits to the bank excluding one
     mistyped central BIC, labelled ``I``.  Adding it to :func:`rtgs_in` double-counts."""
-    return _rtgs(
-        messages, codes, bic=strip("OrderOfSwiftCode"),
-        keep=_rtgs_credit_test(rules, lambda bic: bic != rules.central_bic_out),
-        party=F.col("OrderOfCommentAcno"), flow="rtgs_out", direction="I",
-    )
+    return rtgs_flows(messages, codes, rtgs_specs(rules, corrected=False)[1:], rules)
 
 
 def rtgs_in_corrected(messages: DataFrame, codes: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Settlement credits per own beneficiary account (cut from the IBAN) and named ordering bank."""
-    return _rtgs(
-        messages, codes, bic=strip("OrderOfSwiftCode"),
-        keep=_rtgs_credit_test(rules, lambda bic: ~bic.startswith(rules.central_prefix)),
-        party=account_cut(strip("BeneficiaryCommentShaba")), flow="rtgs_in", direction="I",
-    )
+    return rtgs_flows(messages, codes, rtgs_specs(rules, corrected=True)[:1], rules)
 
 
 def rtgs_out_corrected(messages: DataFrame, codes: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Settlement debits sent by the bank per ordering own account and named beneficiary bank."""
-    def keep(bbic: Column) -> Column:
-        return (
-            (strip("OrderOfSwiftCode") == rules.own_bic)
-            & ~bbic.startswith(rules.central_prefix)
-            & (F.col("OrderOfCommentAcno") != rules.house_account)
-            & (F.col("TransactionType") != "i")
-        )
-
-    return _rtgs(
-        messages, codes, bic=strip("BeneficiarySwiftCode"), keep=keep,
-        party=F.col("OrderOfCommentAcno"), flow="rtgs_out", direction="O",
-    )
+    return rtgs_flows(messages, codes, rtgs_specs(rules, corrected=True)[1:], rules)
 
 
 # --------------------------------------------------------------------- card flows

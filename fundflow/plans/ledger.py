@@ -1,8 +1,10 @@
 """The daily ledger: every flow report of a day in one table.
 
-:func:`ledger` unions the twelve flows (as written, or corrected).  The three
-card flows run as one fused plan, so the switch log is scanned and joined to
-the card registry once.  :func:`write_ledger` is the batch entry point of the
+:func:`ledger` unions the twelve flows (as written, or corrected).  Flows of
+one source run as fused plans: the three card flows scan the switch log and
+join the card registry once, the two incoming cheque flows share one scan and
+aggregate, and the two settlement flows one scan and bank-directory lookup.
+:func:`write_ledger` is the batch entry point of the
 daily run: it writes the ledger as Parquet partitioned by ``business_date``,
 overwriting only the days it writes, records each finished day with its
 per-flow control totals in a control table beside the ledger, and on a rerun
@@ -51,12 +53,10 @@ def ledger(t: dict[str, DataFrame], rules: Rules = Rules(), corrected: bool | No
         parts = [
             fl.ach_in(t["ach_credits"], rules),
             fl.ach_out_corrected(t["ach_debits"], rules),
-            fl.cheque_in_plain(t["cheques"], rules),
-            fl.cheque_in_coded(t["cheques"], rules),
+            fl.cheque_in_flows(t["cheques"], rules),
             fl.cheque_out_plain_corrected(t["cheques"], post, acc, rules),
             fl.cheque_out_coded(t["cheques"], post, acc, rules),
-            fl.rtgs_in_corrected(t["rtgs_messages"], t["code_list"], rules),
-            fl.rtgs_out_corrected(t["rtgs_messages"], t["code_list"], rules),
+            fl.rtgs_flows(t["rtgs_messages"], t["code_list"], fl.rtgs_specs(rules, corrected=True), rules),
             fl.pos_in_corrected(t["merchant_settlements"], rules),
             fl.card_flows(t["card_txns"], registry,
                           [fl.POS_OUT_CORRECTED, fl.SWITCH_IN_CORRECTED, fl.SWITCH_OUT_CORRECTED], rules),
@@ -65,12 +65,10 @@ def ledger(t: dict[str, DataFrame], rules: Rules = Rules(), corrected: bool | No
         parts = [
             fl.ach_in(t["ach_credits"], rules),
             fl.ach_out(t["ach_debits"], rules),
-            fl.cheque_in_plain(t["cheques"], rules),
-            fl.cheque_in_coded(t["cheques"], rules),
+            fl.cheque_in_flows(t["cheques"], rules),
             fl.cheque_out_plain(t["cheques"], post, acc, rules),
             fl.cheque_out_coded(t["cheques"], post, acc, rules),
-            fl.rtgs_in(t["rtgs_messages"], t["code_list"], rules),
-            fl.rtgs_out(t["rtgs_messages"], t["code_list"], rules),
+            fl.rtgs_flows(t["rtgs_messages"], t["code_list"], fl.rtgs_specs(rules, corrected=False), rules),
             fl.pos_in(t["merchant_settlements"], rules),
             fl.card_flows(t["card_txns"], registry, [fl.POS_OUT, fl.SWITCH_IN, fl.SWITCH_OUT], rules),
         ]
