@@ -17,6 +17,7 @@ reach the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -114,14 +115,17 @@ def load_sources(
     """All (or the named) source tables; dated ones restricted to ``days`` when given."""
     wanted = tables or (*DATED_TABLES, *UNDATED_TABLES)
     day_list = [days] if isinstance(days, str) else (list(days) if days is not None else None)
-    out = {}
-    for name in wanted:
+
+    def one(name: str) -> DataFrame:
         if layout == "dated" and name in UNDATED_TABLES and day_list:
             # registries are delivered with each day; the report day's copy is current
-            out[name] = read_table(spark, root, name, day_list[-1:], layout)
-        else:
-            out[name] = read_table(spark, root, name, day_list, layout)
-    return out
+            return read_table(spark, root, name, day_list[-1:], layout)
+        return read_table(spark, root, name, day_list, layout)
+
+    # resolving a table lists its files and reads a footer on the driver; do them side by side
+    with ThreadPoolExecutor(max_workers=min(8, len(wanted))) as pool:
+        frames = list(pool.map(one, wanted))
+    return dict(zip(wanted, frames))
 
 
 def latest_complete_day(spark: SparkSession, root: str, layout: str = "flat") -> str | None:
