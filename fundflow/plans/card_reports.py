@@ -19,7 +19,8 @@ from fundflow.operators.lookups import card_registry
 from fundflow.operators.output import write_days
 from fundflow.operators.skew import salted_left_join
 from fundflow.rules import Rules
-from fundflow.sources.tables import read_table
+from fundflow.sources.schemas import CARD_TABLE_NAMES
+from fundflow.sources.tables import load_sources, read_table
 
 MICROS_PER_MINUTE = 60_000_000
 HOUR = 60 * MICROS_PER_MINUTE
@@ -296,7 +297,7 @@ def _txns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _registry(spark: SparkSession, root: str) -> DataFrame:
-    return card_registry(*(read_table(spark, root, n) for n in ("debit_cards", "voucher_cards", "gift_cards")))
+    return card_registry(*load_sources(spark, root, tables=CARD_TABLE_NAMES).values())
 
 
 def card_velocity_report(spark: SparkSession, root: str) -> DataFrame:

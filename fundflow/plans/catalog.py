@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from fundflow.operators.aggregate import card_counts
 from fundflow.operators.lookups import account_owner, bank_directory, card_registry
-from fundflow.sources.schemas import DATED_TABLES
+from fundflow.sources.schemas import CARD_TABLE_NAMES, DATED_TABLES
 from fundflow.sources.tables import latest_complete_day, load_sources, read_table, register_views
 
 
 def card_registry_report(spark: SparkSession, root: str) -> DataFrame:
     """One card lookup from the debit, voucher and gift registries with cleaned card numbers."""
-    return card_registry(*(read_table(spark, root, n) for n in ("debit_cards", "voucher_cards", "gift_cards")))
+    return card_registry(*load_sources(spark, root, tables=CARD_TABLE_NAMES).values())
 
 
 def bank_directory_report(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +35,7 @@ def account_owner_report(spark: SparkSession, root: str) -> DataFrame:
 
 def card_counts_report(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the three card registries and of their union."""
-    return card_counts(*(read_table(spark, root, n) for n in ("debit_cards", "voucher_cards", "gift_cards")))
+    return card_counts(*load_sources(spark, root, tables=CARD_TABLE_NAMES).values())
 
 
 def source_catalog(tables: dict[str, DataFrame]) -> DataFrame:

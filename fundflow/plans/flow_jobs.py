@@ -20,6 +20,7 @@ from fundflow.operators.output import write_days
 from fundflow.plans import flows as fl
 from fundflow.plans import ledger as lg
 from fundflow.rules import Rules
+from fundflow.sources.schemas import CARD_TABLE_NAMES
 from fundflow.sources.tables import latest_complete_day, load_sources, read_table
 
 Days = str | Iterable[str] | None
@@ -30,7 +31,7 @@ def _rules(spark: SparkSession, rules: Rules | None) -> Rules:
 
 
 def _registry(spark: SparkSession, root: str) -> DataFrame:
-    return card_registry(*(read_table(spark, root, n) for n in ("debit_cards", "voucher_cards", "gift_cards")))
+    return card_registry(*load_sources(spark, root, tables=CARD_TABLE_NAMES).values())
 
 
 def _cheque_tables(spark: SparkSession, root: str, days: Days) -> tuple[DataFrame, DataFrame, DataFrame]:

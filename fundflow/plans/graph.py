@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fundflow.functions import account_cut, strip
 from fundflow.session import checkpoint_root
-from fundflow.sources.tables import read_table
+from fundflow.sources.tables import load_sources
 
 
 def _acct(c: str) -> Column:
@@ -47,8 +47,8 @@ def payment_edges(credits: DataFrame, debits: DataFrame, messages: DataFrame, ch
 
 def payment_edges_from(spark: SparkSession, root: str) -> DataFrame:
     """The payment edges of every day under ``root``."""
-    return payment_edges(*(read_table(spark, root, n) for n in (
-        "ach_credits", "ach_debits", "rtgs_messages", "cheques", "cheque_postings")))
+    return payment_edges(*load_sources(spark, root, tables=(
+        "ach_credits", "ach_debits", "rtgs_messages", "cheques", "cheque_postings")).values())
 
 
 # ------------------------------------------------------------------ components

@@ -16,7 +16,7 @@ from fundflow.functions import account_cut, day_to_date, first_token, strip, str
 from fundflow.operators.aggregate import WIDE_AMOUNT
 from fundflow.operators.lookups import bank_directory, card_registry
 from fundflow.rules import Rules
-from fundflow.sources.schemas import DATED_TABLES
+from fundflow.sources.schemas import CARD_TABLE_NAMES, DATED_TABLES
 from fundflow.sources.tables import load_sources, read_table
 
 
@@ -180,7 +180,7 @@ def late_arrival_report_job(spark: SparkSession, root: str) -> DataFrame:
 def card_registry_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     """Card numbers listed more than once across the registries."""
     return card_registry_conflicts(
-        card_registry(*(read_table(spark, root, n) for n in ("debit_cards", "voucher_cards", "gift_cards"))))
+        card_registry(*load_sources(spark, root, tables=CARD_TABLE_NAMES).values()))
 
 
 def joint_account_fanout_job(spark: SparkSession, root: str) -> DataFrame:

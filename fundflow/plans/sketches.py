@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions import account_cut, strip
-from fundflow.sources.tables import read_table
+from fundflow.sources.tables import load_sources, read_table
 
 # relative standard deviation of the distinct-count sketch; 1% keeps every
 # estimate within a few percent of the exact count
@@ -106,7 +106,7 @@ def approx_distinct_senders_per_account_report(spark: SparkSession, root: str) -
 def amount_quantiles_by_rail_report(spark: SparkSession, root: str) -> DataFrame:
     """Approximate amount percentiles per rail and day."""
     names = ("card_txns", "ach_credits", "ach_debits", "cheques", "rtgs_messages", "merchant_settlements")
-    return amount_quantiles_by_rail({n: read_table(spark, root, n) for n in names})
+    return amount_quantiles_by_rail(load_sources(spark, root, tables=names))
 
 
 def heavy_hitter_cards_report(spark: SparkSession, root: str) -> DataFrame:

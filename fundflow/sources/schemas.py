@@ -122,6 +122,8 @@ DATED_TABLES = (
 )
 # Registries and the code list: read in full for every run.
 UNDATED_TABLES = ("debit_cards", "voucher_cards", "gift_cards", "accounts", "code_list")
+# The three card registries, in the order the card lookup unions them.
+CARD_TABLE_NAMES = ("debit_cards", "voucher_cards", "gift_cards")
 
 # Columns a registry may lack: the gift registry's customer number is ignored.
 OPTIONAL_COLUMNS = {"gift_cards": ("CUSTNO", "CardStatus", "ExpiryYm"),
