@@ -231,6 +231,58 @@ def cheque_out_coded(
     return flow_result(grouped, "cheque_out_coded", "chakavak_rz", "O")
 
 
+def cheque_out_flows(cheques: DataFrame, postings: DataFrame, accounts: DataFrame, rules: Rules = Rules(),
+                     corrected: bool = False) -> DataFrame:
+    """Both outgoing cheque reports (plain and coded) from one plan: the union of
+    :func:`cheque_out_plain` (or its corrected form) and :func:`cheque_out_coded`.
+
+    Distinct outgoing cheque rows are counted once (``copies``); postings are
+    summed per (day, tracking number, account), which gives the plain report its
+    distinct debited accounts and the coded report its posted sums.  One join to
+    the postings and one to the account owner counts serve both reports.
+    """
+    coded = F.col("ChqType").contains(rules.coded_token)
+    base = cheques.where(
+        (F.col("BenefBankCode") != rules.own_bic)
+        & _cleared(rules)
+        & ~contains_any("BenefName", rules.institution_tokens)
+        & (F.col("OrderBankBranch") != rules.excluded_branch)
+        & coded.isNotNull()
+    )
+    rows = base.groupBy(*base.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("coded", coded)
+    p = postings.groupBy(
+        F.col("business_date").alias("_p_day"), strip("OptionInfo1").alias("_p_track"), strip("Acc").alias("acc")
+    ).agg(F.sum("TranAtmX").alias("posted"))
+    joined = rows.join(p, (rows["business_date"] == p["_p_day"]) & (strip(rows["OrderTrackNo"]) == p["_p_track"]),
+                       "left").drop("_p_day", "_p_track")
+    joined = with_account_fanout(joined, accounts, "acc")
+    is_coded = F.col("coded")
+    plain_bank = F.col("BenefBankCode") if corrected else F.col("OrderBankName")
+    plain_branch = pad_code("OrderBankBranch") if corrected else pad_code("BenefBrCode")
+    keyed = joined.select(
+        "business_date",
+        "coded",
+        F.coalesce(F.col("acc"), F.col("BenefMeliCode")).alias("party"),
+        F.when(is_coded, F.col("BenefBankCode")).otherwise(plain_bank).alias("bank"),
+        F.when(is_coded, pad_code("OrderBankBranch")).otherwise(plain_branch).alias("branch_key"),
+        F.when(is_coded, F.col("posted") * F.col("copies") * F.col("weight"))
+        .otherwise(F.col("Amount") * F.col("weight")).alias("amount"),
+    )
+    grouped = sum_by(keyed, ["business_date", "coded", "party", "bank", "branch_key"], "amount")
+    # the established plain report groups on the payee branch, then blanks it
+    branch = F.col("branch_key") if corrected else F.when(is_coded, F.col("branch_key"))
+    return grouped.select(
+        "business_date",
+        F.when(is_coded, F.lit("cheque_out_coded")).otherwise(F.lit("cheque_out_plain")).alias("flow"),
+        F.when(is_coded, F.lit("chakavak_rz")).otherwise(F.lit("chakavak_non")).alias("source"),
+        F.lit("O").alias("direction"),
+        F.col("party").cast("string").alias("party"),
+        F.col("bank").cast("string").alias("bank"),
+        branch.cast("string").alias("branch"),
+        F.col("amount").cast("decimal(30,0)").alias("amount"),
+    )
+
+
 # --------------------------------------------------------------------------- RTGS
 
 

@@ -2,8 +2,9 @@
 
 :func:`ledger` unions the twelve flows (as written, or corrected).  Flows of
 one source run as fused plans: the three card flows scan the switch log and
-join the card registry once, the two incoming cheque flows share one scan and
-aggregate, and the two settlement flows one scan and bank-directory lookup.
+join the card registry once, the two incoming and the two outgoing cheque
+flows each share one scan, and the two settlement flows one scan and
+bank-directory lookup.
 :func:`write_ledger` is the batch entry point of the
 daily run: it writes the ledger as Parquet partitioned by ``business_date``,
 overwriting only the days it writes, records each finished day with its
@@ -54,8 +55,7 @@ def ledger(t: dict[str, DataFrame], rules: Rules = Rules(), corrected: bool | No
             fl.ach_in(t["ach_credits"], rules),
             fl.ach_out_corrected(t["ach_debits"], rules),
             fl.cheque_in_flows(t["cheques"], rules),
-            fl.cheque_out_plain_corrected(t["cheques"], post, acc, rules),
-            fl.cheque_out_coded(t["cheques"], post, acc, rules),
+            fl.cheque_out_flows(t["cheques"], post, acc, rules, corrected=True),
             fl.rtgs_flows(t["rtgs_messages"], t["code_list"], fl.rtgs_specs(rules, corrected=True), rules),
             fl.pos_in_corrected(t["merchant_settlements"], rules),
             fl.card_flows(t["card_txns"], registry,
@@ -66,8 +66,7 @@ def ledger(t: dict[str, DataFrame], rules: Rules = Rules(), corrected: bool | No
             fl.ach_in(t["ach_credits"], rules),
             fl.ach_out(t["ach_debits"], rules),
             fl.cheque_in_flows(t["cheques"], rules),
-            fl.cheque_out_plain(t["cheques"], post, acc, rules),
-            fl.cheque_out_coded(t["cheques"], post, acc, rules),
+            fl.cheque_out_flows(t["cheques"], post, acc, rules, corrected=False),
             fl.rtgs_flows(t["rtgs_messages"], t["code_list"], fl.rtgs_specs(rules, corrected=False), rules),
             fl.pos_in(t["merchant_settlements"], rules),
             fl.card_flows(t["card_txns"], registry, [fl.POS_OUT, fl.SWITCH_IN, fl.SWITCH_OUT], rules),

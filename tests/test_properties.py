@@ -105,6 +105,9 @@ def test_cheque_flows_agree_with_reference_sql_on_random_tables(spark, cheques,
         ("cheque_out_coded", fl.cheque_out_coded(c, p, a)),
     ):
         assert rows_of_spark(got) == rows_of_duck(con, reference_sql.load(name)), name
+    for corrected, plain in ((False, "cheque_out_plain"), (True, "cheque_out_plain_corrected")):
+        both = f"SELECT * FROM ({reference_sql.load(plain)}) UNION ALL SELECT * FROM ({reference_sql.load('cheque_out_coded')})"
+        assert rows_of_spark(fl.cheque_out_flows(c, p, a, corrected=corrected)) == rows_of_duck(con, both), plain
 
 
 _pan = st.one_of(st.none(), st.tuples(_pad, st.sampled_from(["9901000000000001", "9901000000000002",
