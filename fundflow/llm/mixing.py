@@ -5,7 +5,8 @@ the remaining chance.  Those chances are rounded in pairs: one document hands ma
 size) to the other until one of them is certain, in a random direction that keeps every chance
 right on average.  So the words taken stay within one document of the target, however many
 documents there are.  Blocks of documents are folded side by side; what each leaves open goes on to
-the next level of a tree, until one document per source is left.
+the next level of a tree, until one document per source is left.  Long documents go first, so the
+ones left open are short.
 """
 
 from __future__ import annotations
@@ -99,7 +100,8 @@ def draw_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
     for level in range(1, max(1, math.ceil(math.log(largest, BLOCK))) + 1):
         number = F.xxhash64("unit.id", "unit.print", F.lit(seed), F.lit(level))
         blocks = F.ceil(F.col("documents") / F.lit(float(BLOCK**level)))
-        queue = F.sort_array(F.collect_list(F.struct(number.alias("place"), _draw(number).alias("draw"), *UNIT)))
+        queue = F.sort_array(F.collect_list(F.struct(
+            (-F.col("unit.size")).alias("order"), number.alias("number"), _draw(number).alias("draw"), *UNIT)))
         queues = units.groupBy("source", "documents", F.pmod(number, blocks).alias("block")).agg(queue.alias("queue"))
         none = F.expr("cast(array() as array<struct<id: bigint, words: bigint, extra: int>>)")
         start = F.struct(F.element_at("queue", 1).alias("open"), none.alias("done"))

@@ -16,8 +16,10 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
 
-_WHITE = np.zeros(256, bool)
-_WHITE[[9, 10, 11, 12, 13, 32]] = True
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# All ASCII but letters and digits; the bytes of other characters count as letters.
+NOT_ALPHANUMERIC = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
 
@@ -44,8 +46,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _words(first_text: int, data: np.ndarray, offsets: np.ndarray) -> Words:
-    solid = ~_WHITE[data]
+def _words(first_text: int, data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> Words:
+    solid = ~between[data]
     begins = np.empty(len(data), bool)
     begins[:1] = True
     np.logical_not(solid[:-1], out=begins[1:])
@@ -63,8 +65,11 @@ def _words(first_text: int, data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(first_text, data, starts, starts + lengths, hashes, np.searchsorted(starts, offsets))
 
 
-def blocks_of_words(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
-    """The words of all ``texts`` in order, in blocks of whole texts; a null text has no words."""
+def blocks_of_words(texts: pa.Array, between: np.ndarray = WHITE_SPACE, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
+    """The words of all ``texts`` in order, in blocks of whole texts; a null text has no words.
+
+    ``between`` tells for each of the 256 bytes whether it separates words.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return
@@ -75,7 +80,7 @@ def blocks_of_words(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator
     while low < len(texts):
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + block_bytes, "right")) - 1)
         high = min(high, len(texts))
-        yield _words(low, data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
+        yield _words(low, data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low], between)
         low = high
 
 
