@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundflow.llm.tables import read, saved
+from fundflow.llm.tables import read, saved, without
 from fundflow.llm.words import NOT_ALPHANUMERIC, blocks_of_words, ngrams
 
 SEED_WORDS = 4
@@ -158,8 +158,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark item."""
-    leaks = leaked_items(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti")
+    return without(documents, leaked_items(documents, benchmark))
 
 
 def leaked_items_report(spark: SparkSession, root: str) -> DataFrame:

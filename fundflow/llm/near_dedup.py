@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.llm.components import connected_components
-from fundflow.llm.tables import read, saved
+from fundflow.llm.tables import read, saved, without
 from fundflow.llm.words import blocks_of_words, mix, shingle_sets
 
 SHINGLE_WORDS = 5
@@ -197,8 +197,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each group of near duplicates, the one of the smallest id."""
-    dropped = near_duplicates(documents).where("not kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti")
+    return without(documents, near_duplicates(documents).where("not kept"))
 
 
 def near_duplicates_report(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundflow.session import checkpoint_root
 
@@ -19,3 +20,13 @@ def saved(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def without(documents: DataFrame, ids: DataFrame, most_broadcast: int = 1_000_000) -> DataFrame:
+    """``documents`` but for the rows with a doc_id in ``ids``; rows without an id stay.
+
+    The ids are counted first.  Up to a million of them are sent to all executors, so the texts
+    need no shuffle; beyond that Spark joins both sides by id.
+    """
+    ids = saved(ids.select("doc_id").distinct())
+    return documents.join(F.broadcast(ids) if ids.count() <= most_broadcast else ids, "doc_id", "left_anti").select(documents.columns)
