@@ -94,45 +94,27 @@ def card_velocity(txns: DataFrame, min_txns: int = 5, window_minutes: int = 10,
 # ------------------------------------------------------------------ sessions
 
 
-def card_txn_sessions(txns: DataFrame, gap_minutes: int = 30, bucket_micros: int = HOUR,
-                      bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def card_txn_sessions(txns: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each card's transactions (all statuses, one row per TxnSeq) into sessions separated by
     more than ``gap_minutes`` of inactivity; one row per session.
 
-    Gaps are found per (pan, bucket); the gap before a bucket's first row uses
-    the previous bucket's last time, taken from a per-bucket summary (one row
-    per card and bucket).  A session that runs across buckets inherits its start
-    from the latest earlier bucket with a start, again via the summary.  No
-    step orders a whole card's history in one task; very busy cards get
-    narrower buckets (see :func:`with_time_buckets`).
+    Rows are first summed per (card, slot), with slots as long as the gap.  No pause within a slot
+    can exceed the gap, so a session starts only at a slot whose first time lies more than the gap
+    after the last time of the card's previous slot.  A busy card shrinks to its slots before its
+    history is put in order, and rows of equal time never decide anything.
     """
     gap = gap_minutes * MICROS_PER_MINUTE
-    rows = (txns.where(strip("CardNo").isNotNull()).dropDuplicates(["TxnSeq"])
-            .select(strip("CardNo").alias("pan"), "TxnTime", "Amount", F.unix_micros("TxnTime").alias("us")))
-    rows = with_time_buckets(rows, bucket_micros, MICROS_PER_MINUTE, bucket_rows)
-    in_bucket = Window.partitionBy("pan", "bucket").orderBy("us")
-    rows = rows.withColumn("prev_us", F.lag("us").over(in_bucket))
-
-    per_bucket = rows.groupBy("pan", "bucket").agg(F.max("us").alias("last_us"))
-    by_card = Window.partitionBy("pan").orderBy("bucket")
-    per_bucket = per_bucket.withColumn("prev_bucket_last", F.lag("last_us").over(by_card))
-    rows = rows.join(per_bucket.select("pan", "bucket", "prev_bucket_last"), ["pan", "bucket"])
-    prev = F.coalesce(F.col("prev_us"), F.col("prev_bucket_last"))
-    rows = rows.withColumn("is_start", prev.isNull() | (F.col("us") - prev > gap))
-
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("start_here", F.max(F.when(F.col("is_start"), F.col("us"))).over(upto))
-    starts = rows.groupBy("pan", "bucket").agg(F.max(F.when(F.col("is_start"), F.col("us"))).alias("last_start"))
-    before = by_card.rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("carried", F.last("last_start", ignorenulls=True).over(before))
-    rows = rows.join(starts.select("pan", "bucket", "carried"), ["pan", "bucket"])
-    rows = rows.withColumn("session_us", F.coalesce(F.col("start_here"), F.col("carried")))
-    return rows.groupBy("pan", "session_us").agg(
-        F.min("TxnTime").alias("session_start"),
-        F.max("TxnTime").alias("session_end"),
-        F.count(F.lit(1)).alias("txns"),
-        F.sum("Amount").cast(WIDE_AMOUNT).alias("amount"),
-    ).drop("session_us")
+    slots = (txns.where(strip("CardNo").isNotNull()).dropDuplicates(["TxnSeq"])
+             .groupBy(strip("CardNo").alias("pan"), F.floor(F.unix_micros("TxnTime") / gap).alias("slot"))
+             .agg(F.min("TxnTime").alias("first"), F.max("TxnTime").alias("last"), F.count(F.lit(1)).alias("txns"),
+                  F.sum("Amount").alias("amount")))
+    by_card = Window.partitionBy("pan").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_card))
+    starts = slots.withColumn("starts", F.coalesce((pause > gap).cast("int"), F.lit(1)))
+    return (starts.withColumn("session", F.sum("starts").over(by_card)).groupBy("pan", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("txns").alias("txns"),
+                 F.sum("amount").cast(WIDE_AMOUNT).alias("amount"))
+            .drop("session"))
 
 
 # ------------------------------------------------------------------ reversals

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,47 +66,49 @@ def _merge_day(state: DataFrame | None, day_rows: DataFrame) -> DataFrame:
     )
 
 
-def _merged_days(spark: SparkSession, log_path: str) -> list[str]:
+LOG_SCHEMA = "business_date string, merge int"
+
+
+def _merge_log(spark: SparkSession, state_dir: str) -> dict[str, int]:
+    """The merged days, each with the number of the merge that took it in; empty before the first merge."""
     try:
-        return sorted(r[0] for r in spark.read.parquet(log_path).select("business_date").distinct().collect())
-    except Exception:  # no log yet: nothing merged
-        return []
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{state_dir}/log")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {r["business_date"]: r["merge"] for r in log.collect()}
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The current cheque state (the version written with the last merged day), or None before the
-    first merge."""
-    merged = _merged_days(spark, f"{state_dir}/log")
-    return spark.read.parquet(f"{state_dir}/versions/day={merged[-1]}") if merged else None
+    """The cheque state after the last finished merge, or None before the first one."""
+    merged = _merge_log(spark, state_dir)
+    return spark.read.parquet(f"{state_dir}/versions/merge={max(merged.values())}") if merged else None
 
 
 def merge_cheque_days(spark: SparkSession, root: str, state_dir: str,
                       days: Iterable[str] | None = None, days_per_merge: int = 31) -> DataFrame:
     """Merge each not-yet-merged day of the cheque snapshots into the state under ``state_dir``.
 
-    Days are merged in ascending order, ``days_per_merge`` at a time: merging a
-    run of consecutive later days at once gives the same state as merging them
-    one by one, since each comes after every day already merged.  A day at or
-    before the last merged day is skipped, so re-merging leaves the state
-    unchanged.  Each merge writes a complete new state version, then appends its
-    days to the log: a run stopped between the two redoes (overwrites) that
-    version on restart.
+    Days missing from the log are merged in ascending order, ``days_per_merge`` at a time.  A day
+    that comes in after later ones still counts: it adds to the first day and the days seen, while
+    the status stays that of the latest day.  Merging a day again changes nothing.  Each merge
+    writes a complete new state version under its own number, then appends its days to the log: a
+    run stopped between the two redoes (overwrites) that version on restart.
     """
     cheques = read_table(spark, root, "cheques")
     wanted = sorted(set(days) if days is not None else
                     (r[0] for r in cheques.select("business_date").distinct().collect()))
-    merged = _merged_days(spark, f"{state_dir}/log")
-    last = merged[-1] if merged else None
-    pending = [d for d in wanted if last is None or d > last]
+    merged = _merge_log(spark, state_dir)
+    pending = [d for d in wanted if d not in merged]
     state = read_state(spark, state_dir)
     step = max(1, days_per_merge)
-    for i in range(0, len(pending), step):
+    for number, i in enumerate(range(0, len(pending), step), max(merged.values(), default=0) + 1):
         chunk = pending[i:i + step]
         new_state = _merge_day(state, cheques.where(F.col("business_date").isin(chunk)))
-        path = f"{state_dir}/versions/day={chunk[-1]}"
+        path = f"{state_dir}/versions/merge={number}"
         new_state.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(d,) for d in chunk], "business_date string").write.mode("append").parquet(
-            f"{state_dir}/log")
+        spark.createDataFrame([(d, number) for d in chunk], LOG_SCHEMA).write.mode("append").parquet(f"{state_dir}/log")
         state = spark.read.parquet(path)
     return state if state is not None else spark.createDataFrame([], STATE_SCHEMA)
 

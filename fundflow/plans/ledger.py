@@ -108,18 +108,30 @@ CONTROL_SCHEMA = ("flow string, total_amount decimal(38,0), result_rows bigint,
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """A written ledger, with ``business_date`` read as the string it is (partition values such as
     ``010203`` keep their leading zeros)."""
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).where(F.col("flow").isNotNull())
 
 
 def read_control(spark: SparkSession, path: str) -> DataFrame:
     """The control totals written beside a ledger."""
-    return spark.read.schema(CONTROL_SCHEMA).parquet(path)
+    return spark.read.schema(CONTROL_SCHEMA).parquet(path).where(F.col("flow").isNotNull())
+
+
+def _with_day_marks(rows: DataFrame, days: list[str]) -> DataFrame:
+    """``rows`` and one row per day that holds the day alone.
+
+    The mark makes the writer replace the partition of a day that has no rows (any more), and
+    records that the day was done.  Readers pass over it.
+    """
+    marks = rows.sparkSession.createDataFrame([(d,) for d in days], "business_date string")
+    return rows.unionByName(marks, allowMissingColumns=True)
 
 
 def _recorded_days(spark: SparkSession, control_path: str) -> set[str]:
     try:
-        rows = read_control(spark, control_path).select("business_date").distinct().collect()
-    except AnalysisException:  # no control table yet: nothing recorded
+        rows = spark.read.schema(CONTROL_SCHEMA).parquet(control_path).select("business_date").distinct().collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
     return {r["business_date"] for r in rows}
 
@@ -140,6 +152,10 @@ def write_ledger(
     * ``out/control``  one row per (business_date, flow) with control totals, appended
       after the day's ledger partition is complete.
 
+    The corrected ledger has folders of its own, ``out/ledger_corrected`` and
+    ``out/control_corrected``.  A day without rows is recorded too, and a rerun that finds none
+    empties the day's partition.
+
     Days already in the control table are skipped unless ``rerun`` is set, in
     which case they are recomputed and their partitions overwritten.  Pending
     days are written ``days_per_job`` at a time (one Spark job per chunk; a
@@ -147,7 +163,9 @@ def write_ledger(
     the requested days.
     """
     rules = rules or Rules.from_conf(spark)
-    ledger_path, control_path = f"{out.rstrip('/')}/ledger", f"{out.rstrip('/')}/control"
+    if corrected is None:
+        corrected = rules.mode == "corrected"
+    ledger_path, control_path = (f"{out.rstrip('/')}/{kind}{'_corrected' * corrected}" for kind in ("ledger", "control"))
     if days is None:
         every_day = reduce(DataFrame.union, [
             read_table(spark, root, name).select("business_date") for name in DATED_TABLES]).distinct()
@@ -162,11 +180,11 @@ def write_ledger(
         # a chunk holding every day of the sources needs no day filter at all
         whole = days is None and len(chunk) == len(wanted)
         rows = ledger(load_sources(spark, root, None if whole else chunk, LEDGER_TABLES), rules, corrected)
-        write_days(rows, ledger_path)
+        write_days(_with_day_marks(rows, chunk), ledger_path)
         written = read_ledger(spark, ledger_path).where(F.col("business_date").isin(chunk))
         totals = flow_control_totals(written)
         # a rerun replaces the chunk's control rows; a first run appends them
-        write_days(totals, control_path, append=not rerun)
+        write_days(_with_day_marks(totals, chunk), control_path, append=not rerun)
     return read_control(spark, control_path).where(F.col("business_date").isin(wanted)).select(
         "business_date", "flow", "total_amount", "result_rows", "amount_rows")
 

@@ -1,6 +1,6 @@
 """Approximate aggregates: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and quantiles
 the Greenwald-Khanna summaries of ``percentile_approx``; both are mergeable
 partial aggregates, so each task keeps a small fixed-size sketch per group and
 only sketches are shuffled.
@@ -16,32 +16,20 @@ from pyspark.sql import functions as F
 from fundflow.functions import account_cut, strip
 from fundflow.sources.tables import load_sources, read_table
 
-# relative standard deviation of the distinct-count sketch; 1% keeps every
-# estimate within a few percent of the exact count
-DISTINCT_RSD = 0.01
+# the sketches have 2**14 buckets: at most about 1% off, and exact for a handful of values
+DISTINCT_LG_BUCKETS = 14
 # percentile_approx accuracy: rank error at most n / accuracy
 QUANTILE_ACCURACY = 10_000
 
 
-# groups the sketch estimates below this size are counted exactly: there a single
-# hash collision is already a large relative error
-EXACT_BELOW = 1_000
+def distinct_count(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """Approximate distinct non-NULL ``value`` per ``keys`` group (NULL keys form groups).
 
-
-def distinct_count(df: DataFrame, keys: list[str], value: str, out: str,
-                   exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct non-NULL ``value`` per ``keys`` group (NULL keys form groups).
-
-    Every group is first estimated with a HyperLogLog++ sketch.  Groups whose
-    estimate is below ``exact_below`` are then counted exactly from their
-    (key, value) pairs, which are few by construction; large groups keep the
-    sketch estimate (1% relative standard deviation).
+    One pass with one sketch per group.  A sketch starts as a short list of values and grows with
+    its group, so that many small groups stay cheap and exact.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias(out))
-    small = est.where(F.col(out) < exact_below).select(*keys)
-    cond = [df[k].eqNullSafe(small[k]) for k in keys]
-    exact = df.join(small, cond, "left_semi").groupBy(*keys).agg(F.countDistinct(value).alias(out))
-    return est.where(F.col(out) >= exact_below).unionByName(exact)
+    sketch = F.hll_sketch_agg(F.col(value), F.lit(DISTINCT_LG_BUCKETS))
+    return df.groupBy(*keys).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias(out))
 
 
 def approx_distinct_cards_per_acquirer(txns: DataFrame) -> DataFrame:

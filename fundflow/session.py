@@ -2,8 +2,8 @@
 
 Long jobs cut their lineage with reliable checkpoints, and streaming jobs keep
 their offsets and state, in the folder the session names in
-``spark.checkpoint.dir``, which on a cluster is shared storage.  Only when the
-session names none is a folder under the SQL warehouse directory used.
+``spark.checkpoint.dir``, which on a cluster is shared storage.  There is no
+fallback: a folder of one machine would lose data that other machines need.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set from ``spark.checkpoint.dir`` (or the warehouse) if unset."""
+    """The session's checkpoint folder; set from ``spark.checkpoint.dir`` if unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir()
 

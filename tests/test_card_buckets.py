@@ -18,8 +18,17 @@ def test_velocity_is_exact_for_any_buckets(spark, sf001, bucket, rows):
     assert_same_rows(got, duck(sf001), reference_sql.load("card_velocity"))
 
 
-@pytest.mark.parametrize("bucket, rows", [(HOUR, 10**9), (11 * MICROS_PER_MINUTE, 10**9), (HOUR, 40),
-                                          (7 * 24 * HOUR, 25)])
-def test_sessions_are_exact_for_any_buckets(spark, sf001, bucket, rows):
-    got = card_txn_sessions(read_table(spark, sf001, "card_txns"), bucket_micros=bucket, bucket_rows=rows)
-    assert_same_rows(got, duck(sf001), reference_sql.load("card_txn_sessions"))
+def test_sessions_of_equal_times_stay_whole(spark, scratch_dir):
+    # made-up rows: per card 300 payments at 60 times, a minute apart; a pause of exactly 30 minutes joins
+    rows = spark.range(0, 12_000).selectExpr(
+        "id AS TxnSeq", "cast(id % 40 AS string) AS CardNo", "CAST(1 AS DECIMAL(20,0)) AS Amount",
+        "timestamp_seconds(1700000000 + (id div 40 % 60) * 60 + if(id div 40 % 60 >= 30, 29 * 60, 0)) AS TxnTime")
+    late = spark.createDataFrame([(-1, "7")], "TxnSeq long, CardNo string").selectExpr(
+        "TxnSeq", "CardNo", "CAST(NULL AS DECIMAL(20,0)) AS Amount", "timestamp_seconds(1700000000 + 200 * 60) AS TxnTime")
+    got = card_txn_sessions(rows.union(rows.limit(50)).union(late).repartition(13)).collect()
+    assert sorted((r.pan, r.txns) for r in got) == sorted([(str(k), 300) for k in range(40)] + [("7", 1)])
+
+
+def test_sessions_equal_the_reference(spark, sf001):
+    assert_same_rows(card_txn_sessions(read_table(spark, sf001, "card_txns")), duck(sf001),
+                     reference_sql.load("card_txn_sessions"))

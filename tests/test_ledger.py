@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of_spark
 from fundflow.plans import flow_jobs
 from fundflow.plans.ledger import flow_control_totals, read_control, read_ledger, write_ledger
+from fundflow.sources.schemas import DATED_TABLES, UNDATED_TABLES
 
 
 def test_ledger_restricted_to_a_flow_is_that_flow(spark, sf001):
@@ -93,3 +94,18 @@ def test_conformed_log_and_quarantine_writers(spark, sf001, scratch_dir):
     n_bad = spark.read.parquet(bad).count()
     assert n_bad == txn_quarantine(txns).count()
     assert spark.read.parquet(clean).count() + n_bad == txns.count()
+
+
+def test_modes_keep_apart_and_an_emptied_day_is_replaced(spark, sf001, scratch_dir):
+    out, source = os.path.join(scratch_dir, "run"), os.path.join(scratch_dir, "source")
+    tables = {t: spark.read.parquet(f"{sf001}/{t}.parquet") for t in (*DATED_TABLES, *UNDATED_TABLES)}
+    for name, df in tables.items():
+        df.where("business_date != '260303'" if name in DATED_TABLES else "true").write.parquet(f"{source}/{name}.parquet")
+    write_ledger(spark, sf001, out, ["260302", "260303"])
+    as_written = rows_of_spark(read_ledger(spark, f"{out}/ledger"))
+    assert write_ledger(spark, sf001, out, ["260302"], corrected=True).count() > 0
+    assert rows_of_spark(read_ledger(spark, f"{out}/ledger")) == as_written
+    assert read_ledger(spark, f"{out}/ledger_corrected").where("flow = 'ach_out' and direction = 'I'").isEmpty()
+    assert write_ledger(spark, source, out, ["260303"], rerun=True).isEmpty()
+    left = read_ledger(spark, f"{out}/ledger")
+    assert {r[0] for r in left.select("business_date").distinct().collect()} == {"260302"}
