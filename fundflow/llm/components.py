@@ -16,11 +16,11 @@ from fundflow.llm.tables import saved
 def _with_least(links: DataFrame) -> DataFrame:
     """Links (node, other) with ``least``: the smallest of the node and its others.
 
-    The minima are first dealt out by another column, so the join shuffles both of its sides and
+    The minima are first dealt out by another value, so the join shuffles both of its sides and
     adaptive execution can split the links of a hub.
     """
     least = links.groupBy("node").agg(F.min("other").alias("least"))
-    least = least.select("node", F.least("node", "least").alias("least")).repartition("least")
+    least = least.select("node", F.least("node", "least").alias("least")).repartition(F.xxhash64("node"))
     return links.join(least, "node")
 
 

@@ -5,9 +5,9 @@
 2.  Classes that agree in all rows of a band share a bucket.  Each bucket's smallest document is
     compared with every other one; this links most copies without looking at all pairs of a bucket.
 3.  Where a bucket still holds documents of different components, those outside its main component
-    are compared with all the others, block against block, by their signatures.
-4.  Candidates count as links only if their full shingle sets are similar enough.  Links of both
-    passes are joined to connected components.
+    are compared with all the others, block against block: by signature, then by shingle set.
+4.  Only pairs whose full shingle sets are similar enough are links.  The links of both passes are
+    joined to connected components.
 
 Two documents of similarity 0.75 share no bucket once in four million times; closer ones less often.
 """
@@ -39,12 +39,12 @@ _SIGNATURE_MARGIN = 5 * (0.75 * 0.25 / (BANDS * ROWS)) ** 0.5
 
 
 def _minima(sets: list[np.ndarray]) -> np.ndarray:
-    """For each non-empty set the least value of every universal hash a * x + b modulo 2**32."""
+    """For each non-empty set the least value of every universal hash a * x + b modulo 2**32, its low half."""
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     firsts = np.cumsum([0, *(len(s) for s in sets[:-1])])
-    least = np.empty((len(sets), BANDS * ROWS), np.uint32)
+    least = np.empty((len(sets), BANDS * ROWS), np.uint16)
     for k, (a, b) in enumerate(_SEEDS.T):
-        least[:, k] = np.minimum.reduceat(values * (a | np.uint32(1)) + b, firsts)
+        least[:, k] = np.minimum.reduceat(values * (a | np.uint32(1)) + b, firsts).astype(np.uint16)
     return least
 
 
@@ -66,7 +66,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(full), 1))
                 for k in range(ROWS):
                     bands = mix(bands * _SPREAD + least[:, k::ROWS])
-                marks = iter(least.astype(np.uint8))
+                bands = bands << np.uint64(8) | np.arange(BANDS, dtype=np.uint64)
+                marks = iter(least)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(words.first_text, len(sets)),
                 pa.array(sizes, pa.int64()),
@@ -88,11 +89,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _with_leader(members: DataFrame, *keys: str) -> DataFrame:
     """Members of groups of two and more, with the group's smallest document as ``leader``.
 
-    The groups are dealt out by leader before the join, so that it shuffles both sides and
+    The groups are dealt out by another value before the join, so that it shuffles both sides and
     adaptive execution can split a group that holds a large share of the rows.
     """
     groups = members.groupBy(*keys).agg(F.min("doc").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return members.join(groups.drop("n").repartition("leader"), list(keys))
+    return members.join(groups.drop("n").repartition(F.xxhash64("leader")), list(keys))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -106,40 +107,77 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of probe and target with similar signatures, of sorted blocks (bucket, chunk, slice).
+    """Probes and targets with similar signatures, of sorted blocks (band, chunk, slice).
 
     A block's probes come first; they are at most a few hundred, and its targets stream past them.
+    A pair counts only in the first band that it shares.  Each probe found comes with its targets in
+    ``others``, each target without.
     """
     block, probes = None, []
     docs = labels = sizes = marks = None
     for batch in batches:
         keys = np.stack([batch.column(k).to_numpy() for k in range(3)], 1)
-        probe, doc, label, size = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(3, 7))
-        mark = np.frombuffer(b"".join(batch.column(7).to_pylist()), np.uint8).reshape(len(doc), -1)
-        turns = np.flatnonzero((keys[1:] != keys[:-1]).any(1) | (probe[1:] != probe[:-1])) + 1
-        a, b = [], []
+        target, doc, label, size = (batch.column(k).to_numpy() for k in range(3, 7))
+        mark = np.frombuffer(b"".join(batch.column(7).to_pylist()), np.uint16).reshape(len(doc), -1)
+        turns = np.flatnonzero((keys[1:] != keys[:-1]).any(1) | (target[1:] != target[:-1])) + 1
+        rows: tuple[list, ...] = ([], [], [], [], [], [])
         for low, high in zip([0, *turns], [*turns, len(doc)], strict=True):
             if high == low:
                 continue
-            if block != tuple(keys[low]):
-                block, probes = tuple(keys[low]), []
+            if block != tuple(keys[low].tolist()):
+                block, probes = tuple(keys[low].tolist()), []
             part = (doc[low:high], label[low:high], size[low:high], mark[low:high])
-            if probe[low] == 0:
+            if target[low] == 0:
                 probes.append(part)
                 docs, labels, sizes, marks = (np.concatenate(x) for x in zip(*probes, strict=True))
-            elif probes:
-                for d, c, n, m in zip(docs, labels, sizes, marks, strict=True):
-                    other = np.flatnonzero((part[1] != c) & (100 * np.minimum(part[2], n) >= SIMILARITY_PERCENT * np.maximum(part[2], n)))
-                    near = other[(part[3][other] == m).mean(1) >= SIMILARITY_PERCENT / 100 - _SIGNATURE_MARGIN]
-                    a.append(np.minimum(part[0][near], d))
-                    b.append(np.maximum(part[0][near], d))
-        if a:
-            found = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], 1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-
-
-def _across_components(buckets: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b) of one bucket that are not yet in one component."""
+                continue
+            met = np.zeros(high - low, bool)
+            for d, c, n, m in zip(docs, labels, sizes, marks, strict=True) if probes else ():
+                other = np.flatnonzero((part[1] != c) & (100 * np.minimum(part[2], n) >= SIMILARITY_PERCENT * np.maximum(part[2], n)))
+                same = part[3][other] == m
+                near = same.mean(1) >= SIMILARITY_PERCENT / 100 - _SIGNATURE_MARGIN
+                near &= same.reshape(-1, BANDS, ROWS).all(2).argmax(1) == block[0] & 255
+                if near.any():
+                    met[other[near]] = True
+                    for column, value in zip(rows, (*block, 0, d, part[0][other[near]]), strict=True):
+                        column.append(value)
+            for d in part[0][met]:
+                for column, value in zip(rows, (*block, 1, d, []), strict=True):
+                    column.append(value)
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows, kinds, strict=True)],
+                                         ["band", "chunk", "slice", "target", "doc", "others"])
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) of the sorted rows of ``_alike`` whose full shingle sets are similar enough."""
+    block, asked = None, {}
+    for batch in batches:
+        a, b = [], []
+        columns = [batch.column(k).to_pylist() for k in range(6)]
+        for row, (*key, target, doc, others) in enumerate(zip(*columns, strict=True)):
+            if key != block:
+                block, asked = key, {}
+            shingles = batch.column(6)[row].values.to_numpy()
+            if target == 0:
+                for other in others:
+                    asked.setdefault(other, []).append((doc, shingles))
+                continue
+            for probe, own in asked.get(doc, ()):
+                at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
+                shared = int((shingles[at] == own).sum())
+                if 100 * shared >= SIMILARITY_PERCENT * (len(own) + len(shingles) - shared):
+                    a.append(min(probe, doc))
+                    b.append(max(probe, doc))
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _across_components(buckets: DataFrame, components: DataFrame, signatures: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between documents of one bucket that are not yet in one component.
+
+    Pairs are found and confirmed within blocks, so rows are made for documents and links only,
+    never for all pairs of a bucket.
+    """
     members = saved(buckets.join(components.withColumnRenamed("node", "doc"), "doc", "left")
                     .select("band", "doc", F.coalesce("component", "doc").alias("label")))
     tally = members.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
@@ -148,7 +186,7 @@ def _across_components(buckets: DataFrame, components: DataFrame, signatures: Da
              .select("band", F.col("main.label").alias("main"),
                      F.ceil((F.col("n") - F.col("main.n")) / PROBES).cast("int").alias("chunks"),
                      F.ceil(F.col("n") / TARGETS).cast("int").alias("slices")))
-    open_rows = saved(members.join(mixed.repartition("main"), "band")
+    open_rows = saved(members.join(mixed.repartition(F.xxhash64("band")), "band")
                       .join(signatures.select("doc", "size", "signature"), "doc"))
     chunk, part = (F.pmod(F.xxhash64("doc", F.lit(k)), F.col(c)).cast("int") for k, c in ((1, "chunks"), (2, "slices")))
     rest = ["doc", "label", "size", "signature"]
@@ -158,9 +196,11 @@ def _across_components(buckets: DataFrame, components: DataFrame, signatures: Da
     targets = open_rows.select(
         "band", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), part.alias("slice"),
         F.lit(1).alias("target"), *rest)
-    return (probes.union(targets).repartition("band", "chunk", "slice")
-            .sortWithinPartitions("band", "chunk", "slice", "target")
-            .mapInArrow(_alike, "a long, b long").distinct())
+    block = ("band", "chunk", "slice")
+    alike = saved(probes.union(targets).repartition(*block).sortWithinPartitions(*block, "target")
+                  .mapInArrow(_alike, "band long, chunk int, slice int, target int, doc long, others array<long>"))
+    return (alike.join(sets, "doc").select(*block, "target", "doc", "others", F.array_sort("shingles").alias("shingles"))
+            .repartition(*block).sortWithinPartitions(*block, "target").mapInArrow(_linked, "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -185,8 +225,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     sets = saved(texts.join(involved, "doc", "left_semi").mapInArrow(_sets, "doc long, shingles array<long>"))
     stars = buckets.where("doc != leader").select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct()
     links = saved(_confirmed(stars, sets))
-    across = _across_components(buckets, connected_components(links), singles)
-    links = links.union(_confirmed(across, sets)).union(copies)
+    across = _across_components(buckets, connected_components(links), singles, sets)
+    links = links.union(across).union(copies)
 
     components = connected_components(links).withColumnRenamed("node", "doc")
     component = F.coalesce("component", "doc")
