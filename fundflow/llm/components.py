@@ -36,21 +36,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(seen.select("node", F.col("least").alias("other"))).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour, which has no smaller one itself."""
+    ends = edges.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("other", F.lit(0), F.lit(1)))
+    degrees = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return degrees.where("up + down > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (its first two columns, integers).
 
     ``component`` is the smallest node that can be reached.  Loops from a node to itself and links
     with a null end are left out; a node with no other link does not appear.  The steps repeat
-    until the links stop changing.
+    until each component is a star around its smallest node.
     """
     a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
     stars = saved(edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct())
-    before = None
-    while True:
-        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    while not _all_stars(stars):
         stars = saved(_small_star(_large_star(stars)))
     roots = stars.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
     return stars.select("node", F.col("other").alias("component")).union(roots)

@@ -224,11 +224,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     involved = buckets.select("doc").distinct()
     sets = saved(texts.join(involved, "doc", "left_semi").mapInArrow(_sets, "doc long, shingles array<long>"))
     stars = buckets.where("doc != leader").select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct()
-    links = saved(_confirmed(stars, sets))
-    across = _across_components(buckets, connected_components(links), singles, sets)
-    links = links.union(across).union(copies)
+    near_leaders = connected_components(_confirmed(stars, sets))
+    across = _across_components(buckets, near_leaders, singles, sets)
 
-    components = connected_components(links).withColumnRenamed("node", "doc")
+    components = connected_components(near_leaders.union(across).union(copies)).withColumnRenamed("node", "doc")
     component = F.coalesce("component", "doc")
     return signatures.join(components, "doc", "left").select(
         F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), component.alias("component_id"),
