@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions import strip
-from fundflow.sources.tables import read_table
+from fundflow.sources.tables import delivered_days, read_table
 
 STATE_SCHEMA = ("track_no string, first_day string, last_day string, days_seen bigint, status string, "
                 "amount decimal(20,0)")
@@ -119,3 +119,18 @@ def cheque_status_merge_run(spark: SparkSession, root: str) -> DataFrame:
     from fundflow.session import run_folder
 
     return merge_cheque_days(spark, root, run_folder(spark, "cheque_status_merge_run"))
+
+
+def cheque_status_merge_restart(spark: SparkSession, root: str) -> DataFrame:
+    """A rehearsal of a merge that stops half-way: returns the state after the restart.
+
+    Every second day is merged first.  The restart merges the days left, which come in late, and at
+    last the first day is sent once more, which changes nothing.
+    """
+    from fundflow.session import run_folder
+
+    state_dir = run_folder(spark, "cheque_status_merge_restart")
+    days = sorted(r["business_date"] for r in delivered_days(spark, root, "cheques").collect())
+    merge_cheque_days(spark, root, state_dir, days[::2])
+    merge_cheque_days(spark, root, state_dir)
+    return merge_cheque_days(spark, root, state_dir, days[:1])

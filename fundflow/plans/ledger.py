@@ -28,7 +28,7 @@ from fundflow.operators.output import write_days
 from fundflow.plans import flows as fl
 from fundflow.rules import Rules
 from fundflow.sources.schemas import DATED_TABLES
-from fundflow.sources.tables import load_sources, read_table
+from fundflow.sources.tables import delivered_days, load_day, load_sources
 
 LEDGER_TABLES = (
     "card_txns", "ach_credits", "ach_debits", "cheques", "cheque_postings", "rtgs_messages",
@@ -136,6 +136,13 @@ def _recorded_days(spark: SparkSession, control_path: str) -> set[str]:
     return {r["business_date"] for r in rows}
 
 
+def _write_chunk(rows: DataFrame, days: list[str], ledger_path: str, control_path: str, replace_totals: bool) -> None:
+    """Write the ledger ``rows`` of ``days``, then the control totals of what was written."""
+    write_days(_with_day_marks(rows, days), ledger_path)
+    written = read_ledger(rows.sparkSession, ledger_path).where(F.col("business_date").isin(days))
+    write_days(_with_day_marks(flow_control_totals(written), days), control_path, append=not replace_totals)
+
+
 def write_ledger(
     spark: SparkSession,
     root: str,
@@ -168,7 +175,7 @@ def write_ledger(
     ledger_path, control_path = (f"{out.rstrip('/')}/{kind}{'_corrected' * corrected}" for kind in ("ledger", "control"))
     if days is None:
         every_day = reduce(DataFrame.union, [
-            read_table(spark, root, name).select("business_date") for name in DATED_TABLES]).distinct()
+            delivered_days(spark, root, name) for name in DATED_TABLES]).distinct()
         wanted = sorted(r["business_date"] for r in every_day.collect())
     else:
         wanted = sorted([days] if isinstance(days, str) else set(days))
@@ -180,11 +187,8 @@ def write_ledger(
         # a chunk holding every day of the sources needs no day filter at all
         whole = days is None and len(chunk) == len(wanted)
         rows = ledger(load_sources(spark, root, None if whole else chunk, LEDGER_TABLES), rules, corrected)
-        write_days(_with_day_marks(rows, chunk), ledger_path)
-        written = read_ledger(spark, ledger_path).where(F.col("business_date").isin(chunk))
-        totals = flow_control_totals(written)
         # a rerun replaces the chunk's control rows; a first run appends them
-        write_days(_with_day_marks(totals, chunk), control_path, append=not rerun)
+        _write_chunk(rows, chunk, ledger_path, control_path, replace_totals=rerun)
     return read_control(spark, control_path).where(F.col("business_date").isin(wanted)).select(
         "business_date", "flow", "total_amount", "result_rows", "amount_rows")
 
@@ -195,3 +199,31 @@ def daily_ledger_run(spark: SparkSession, root: str, rules: Rules | None = None)
     from fundflow.session import run_folder
 
     return write_ledger(spark, root, run_folder(spark, "daily_ledger_run"), rules=rules)
+
+
+def ledger_of_control_day(spark: SparkSession, root: str, control_table: str, out: str,
+                          rules: Rules | None = None) -> DataFrame:
+    """The daily run as the bank starts it: the established ledger of the day that a control table names.
+
+    The first column of the one-row Parquet table ``control_table`` is the report day.  Only that
+    day's folders, ``<root>/<day>/<table>``, are read.  The ledger and each flow's grand total are
+    written under ``out``, as ``write_ledger`` lays them out; returned is the day's ledger as written.
+    """
+    day, tables = load_day(spark, root, control_table=control_table, layout="dated")
+    rows = ledger(tables, rules or Rules.from_conf(spark), corrected=False)
+    _write_chunk(rows, [day], f"{out.rstrip('/')}/ledger", f"{out.rstrip('/')}/control", replace_totals=True)
+    return read_ledger(spark, f"{out.rstrip('/')}/ledger").where(F.col("business_date") == day).select(rows.columns)
+
+
+def daily_ledger_restart(spark: SparkSession, root: str, rules: Rules | None = None) -> DataFrame:
+    """A rehearsal of a daily run that stops half-way: returns the control table after the restart.
+
+    The first call writes the earlier half of the days.  The second one finds them in the control
+    table and writes only the others.
+    """
+    from fundflow.session import run_folder
+
+    out = run_folder(spark, "daily_ledger_restart")
+    days = sorted(r["business_date"] for r in delivered_days(spark, root, "card_txns").collect())
+    write_ledger(spark, root, out, days[:len(days) // 2], rules=rules)
+    return write_ledger(spark, root, out, rules=rules)

@@ -37,6 +37,7 @@ OVER_LEDGER = {
     "flow_control_totals": "ledger",
     "flow_preview": "ledger",
     "daily_ledger_run": "ledger",
+    "daily_ledger_restart": "ledger",
     "net_position_by_party": "ledger_corrected",
     "branch_daily_summary": "ledger_corrected",
     "branch_day_over_day": "ledger_corrected",

@@ -8,6 +8,9 @@ Two directory layouts are supported:
 * ``dated`` — ``<root>/<day>/<table>/``, one directory per snapshot day; the
   day is taken from the path.
 
+The session setting ``spark.fundflow.layout`` names the layout for every job
+that is given none; without it the layout is ``flat``.
+
 Every table is read with its declared schema (``schemas.SCHEMAS``): the reader
 first checks the file schema, fails on a missing declared column, then reads
 only declared columns with declared types.  Column pruning and the day filter
@@ -66,25 +69,47 @@ def _declared_read(
     return df.select(*casts)
 
 
+def _layout(spark: SparkSession, layout: str | None) -> str:
+    return layout or spark.conf.get("spark.fundflow.layout", "flat")
+
+
+def delivered_days(spark: SparkSession, root: str, name: str, layout: str | None = None) -> DataFrame:
+    """(business_date): the days for which table ``name`` has rows.
+
+    In the dated layout they come from the folder names: no column is read.
+    """
+    if _layout(spark, layout) == "flat":
+        return read_table(spark, root, name, layout="flat").select("business_date").distinct()
+    files = spark.read.parquet(f"{root.rstrip('/')}/*/{{{name},{name}.parquet}}").select("_metadata.file_path")
+    day = F.regexp_extract("file_path", f"/([^/]+)/{name}(\\.parquet)?(/|$)", 1)
+    return files.select(day.alias("business_date")).distinct()
+
+
 def read_table(
     spark: SparkSession,
     root: str,
     name: str,
     days: str | Iterable[str] | None = None,
-    layout: str = "flat",
+    layout: str | None = None,
 ) -> DataFrame:
     """Read one source table with its declared schema.
 
     ``days`` keeps only those business days of a dated table (pushed down to
     the scan); undated tables ignore it.  ``layout`` is ``"flat"`` or ``"dated"``.
+    Without days, the dated layout gives every day of a dated table and the
+    latest copy of an undated one.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name}")
     root = root.rstrip("/")
     day_list = [days] if isinstance(days, str) else (list(days) if days is not None else None)
+    layout = _layout(spark, layout)
     if layout == "dated":
+        if day_list is None:
+            day_list = sorted(r["business_date"] for r in delivered_days(spark, root, name, layout).collect())
+            day_list = day_list if name in DATED_TABLES else day_list[-1:]
         if not day_list:
-            raise ValueError("the dated layout needs the days to read")
+            raise ValueError(f"no day of table {name} to read under {root}")
         frames = []
         for day in day_list:
             path, probe = _probe(spark, [f"{root}/{day}/{name}", f"{root}/{day}/{name}.parquet"])
@@ -110,11 +135,12 @@ def load_sources(
     root: str,
     days: str | Iterable[str] | None = None,
     tables: Sequence[str] | None = None,
-    layout: str = "flat",
+    layout: str | None = None,
 ) -> dict[str, DataFrame]:
     """All (or the named) source tables; dated ones restricted to ``days`` when given."""
     wanted = tables or (*DATED_TABLES, *UNDATED_TABLES)
     day_list = [days] if isinstance(days, str) else (list(days) if days is not None else None)
+    layout = _layout(spark, layout)
 
     def one(name: str) -> DataFrame:
         if layout == "dated" and name in UNDATED_TABLES and day_list:
@@ -128,11 +154,11 @@ def load_sources(
     return dict(zip(wanted, frames))
 
 
-def latest_complete_day(spark: SparkSession, root: str, layout: str = "flat") -> str | None:
+def latest_complete_day(spark: SparkSession, root: str, layout: str | None = None) -> str | None:
     """The greatest business day present in every dated table (None when there is none)."""
     day_sets = None
     for name in DATED_TABLES:
-        days = read_table(spark, root, name, layout=layout).select("business_date").distinct()
+        days = delivered_days(spark, root, name, layout)
         day_sets = days if day_sets is None else day_sets.intersect(days)
     row = day_sets.agg(F.max("business_date").alias("d")).first()
     return row["d"] if row else None
@@ -143,7 +169,7 @@ def load_day(
     root: str,
     day: str | None = None,
     control_table: str | None = None,
-    layout: str = "flat",
+    layout: str | None = None,
 ) -> tuple[str, dict[str, DataFrame]]:
     """The report day and that day's snapshot of every source.
 

@@ -10,6 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fundflow.plans import flow_jobs
 from fundflow.plans import flows as fl
 from fundflow.plans.catalog import source_catalog_report
 from fundflow.sources import SCHEMAS, SchemaMismatch, latest_complete_day, load_day, read_table, register_views
@@ -56,6 +57,15 @@ def test_both_layouts_round_trip(spark, sf001, scratch_dir):
     b = fl.ach_in(read_table(spark, dated, "ach_credits", days, layout="dated"))
     c = fl.ach_in(read_table(spark, sf001, "ach_credits", days))
     assert sorted(a.collect()) == sorted(b.collect()) == sorted(c.collect())
+    # without days: every day of a dated table, the latest copy of a registry
+    every = read_table(spark, dated, "ach_credits", layout="dated")
+    assert sorted(fl.ach_in(every).collect()) == sorted(c.collect())
+    assert read_table(spark, dated, "debit_cards", layout="dated").count() == read_table(spark, flat, "debit_cards").count()
+    spark.conf.set("spark.fundflow.layout", "dated")
+    try:
+        assert sorted(flow_jobs.ach_in_report(spark, dated).collect()) == sorted(c.collect())
+    finally:
+        spark.conf.unset("spark.fundflow.layout")
     # a partition value keeps its leading zeros as a string
     assert read_table(spark, flat, "ach_credits").schema["business_date"].dataType.typeName() == "string"
 
