@@ -125,9 +125,9 @@ def mix_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
     Rows that repeat an id all get the largest number drawn for it.
     """
     drawn = draw_copies(documents, seed).groupBy(F.col("id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    rows = documents.join(drawn.where("_copies > 0"), F.col("doc_id").cast("long").eqNullSafe(F.col("_id")))
-    repeated = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*(repeated[f"`{c}`"] for c in documents.columns))
+    rows = documents.select(F.struct("*").alias("_row"))
+    kept = rows.join(drawn.where("_copies > 0"), F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_id")))
+    return kept.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")
 
 
 def source_mix_report(spark: SparkSession, root: str) -> DataFrame:

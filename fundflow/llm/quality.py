@@ -169,7 +169,8 @@ def keep_good(documents: DataFrame, net: Network) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(_score_column(net, batch.column(place)) >= KEEP_FROM))
 
-    return documents.mapInArrow(kept, documents.schema)
+    numbered = documents.toDF(*(f"column_{k}" for k in range(len(documents.columns))))  # names with dots do not pass
+    return numbered.mapInArrow(kept, numbered.schema).toDF(*documents.columns)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -28,5 +28,6 @@ def without(documents: DataFrame, ids: DataFrame, most_broadcast: int = 1_000_00
     The ids are counted first.  Up to a million of them are sent to all executors, so the texts
     need no shuffle; beyond that Spark joins both sides by id.
     """
-    ids = saved(ids.select("doc_id").distinct())
-    return documents.join(F.broadcast(ids) if ids.count() <= most_broadcast else ids, "doc_id", "left_anti").select(documents.columns)
+    ids = saved(ids.select(F.col("doc_id").alias("gone")).distinct())
+    gone = F.broadcast(ids) if ids.count() <= most_broadcast else ids
+    return documents.join(gone, documents["doc_id"] == ids["gone"], "left_anti")
