@@ -54,7 +54,7 @@ def payment_edges_from(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ components
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each account with the least account (code-point order) of its undirected component.
 
     Min-label propagation with pointer jumping: every round a node takes the
@@ -71,7 +71,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     labels = nodes.join(und.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")), "node", "left") \
         .select("node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         msgs = und.join(labels, und["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         prop = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
         a, b = prop.alias("a"), prop.alias("b")
@@ -90,7 +90,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 # ------------------------------------------------------------------ PageRank
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 400,
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
                       rounds_per_check: int = 10) -> DataFrame:
     """PageRank over positive-weight edges, out-weights normalised per node, dangling nodes spreading
     their rank uniformly; ranks sum to 1.
@@ -102,7 +102,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     source once and kept) with the current values and one grouped sum, with no
     global scalar inside the loop; the vector is normalised once at the end.
     Every ``rounds_per_check`` rounds the values are checkpointed and the L1
-    change of the last round is tested against ``tol``.
+    change of the last round is tested against ``tol``.  Each round shrinks the
+    change by the damping factor at least, so the loop ends.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -124,16 +125,14 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
         return total.select("node", ((1 - damping) / n + damping * F.col("c")).alias("x"))
 
     x = nodes.select("node", F.lit(1.0 / n).alias("x"))
-    done = 0
-    while done < max_rounds:
+    while True:
         for _ in range(rounds_per_check - 1):
             x = step(x)
         prev = x.checkpoint()
         x = step(prev).checkpoint()
-        done += rounds_per_check
         delta = x.join(prev.select("node", F.col("x").alias("old")), "node").agg(
             F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
-        if delta is not None and delta < tol:
+        if delta < tol:
             break
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("account"), (F.col("x") / F.lit(total)).alias("rank"))
