@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Keys with at least ``min_rows`` rows.
+def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Keys that hold more than ``share`` of all rows.
 
-    There can be at most ``rows / min_rows`` of them, so the result has a size
-    bound that does not grow faster than the data and is safe to broadcast.
+    There are fewer than ``1 / share`` of them, however many rows there are, so the result can be
+    broadcast.
     """
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows).select(key)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") > total * share).select(key)
 
 
 def salted_left_join(
@@ -21,18 +23,18 @@ def salted_left_join(
     left_key: str,
     right_key: str,
     salt_of: str,
-    min_rows: int = 1_000_000,
+    share: float = 0.001,
     salts: int = 64,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key`` with hot keys split over ``salts`` tasks.
 
-    Hot keys (at least ``min_rows`` left rows) are found first.  Their left rows
+    Hot keys (more than ``share`` of the left rows) are found first.  Their left rows
     get a salt from a hash of ``salt_of``, and their right rows are copied once
     per salt; all other keys keep salt 0.  The join then runs on (key, salt),
     so a hot key's rows are spread over ``salts`` tasks instead of one.  The
     result equals the plain left join, row for row.
     """
-    hot = F.broadcast(hot_keys(left, left_key, min_rows).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(left, left_key, share).withColumn("_hot", F.lit(True)))
     lk = left.join(hot, left_key, "left")
     lk = lk.withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_of)), F.lit(salts)))
                        .otherwise(F.lit(0))).drop("_hot")

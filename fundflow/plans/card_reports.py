@@ -37,57 +37,27 @@ def successful_once(txns: DataFrame) -> DataFrame:
             .dropDuplicates(["TxnSeq"]))
 
 
-# ------------------------------------------------------------------ per-card time buckets
-
-# a card with at least this many rows gets buckets narrower than the default,
-# sized so that one bucket holds about this many rows
-BUCKET_ROWS = 2_000_000
-
-
-def with_time_buckets(rows: DataFrame, base_micros: int, min_micros: int,
-                      target_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Add ``width`` and ``bucket`` (= floor(us / width)) to rows of (pan, us, ...).
-
-    Every card uses ``base_micros`` buckets except cards with at least
-    ``target_rows`` rows, whose width shrinks (not below ``min_micros``) so a
-    bucket holds about ``target_rows`` of their rows.  Such cards number at most
-    rows / target_rows, so their widths are broadcast with a proven bound.
-    """
-    busy = rows.groupBy("pan").agg(F.count(F.lit(1)).alias("_n"), F.min("us").alias("_lo"),
-                                   F.max("us").alias("_hi")).where(F.col("_n") >= target_rows)
-    fitted = F.floor((F.col("_hi") - F.col("_lo") + 1) * target_rows / F.col("_n"))
-    widths = busy.select("pan", F.greatest(F.lit(min_micros), F.least(F.lit(base_micros), fitted))
-                         .cast("long").alias("_w"))
-    out = rows.join(F.broadcast(widths), "pan", "left")
-    out = out.withColumn("width", F.coalesce(F.col("_w"), F.lit(base_micros)).cast("long")).drop("_w")
-    return out.withColumn("bucket", F.floor(F.col("us") / F.col("width")))
-
-
 # ------------------------------------------------------------------ velocity
 
 
-def card_velocity(txns: DataFrame, min_txns: int = 5, window_minutes: int = 10,
-                  bucket_micros: int = HOUR, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def card_velocity(txns: DataFrame, min_txns: int = 5, window_minutes: int = 10, bucket_minutes: int = 60) -> DataFrame:
     """Cards with at least ``min_txns`` successful transactions in ``[t, t + window)`` for a
     transaction time ``t`` of the card: one row per (pan, window_start = t).
 
-    The frame is evaluated per (pan, time bucket).  A window starting in bucket
-    ``b`` can only reach into the first minutes of bucket ``b + 1`` (buckets are
-    never narrower than the window), so those rows are copied into bucket ``b``
-    as look-ahead rows that never start a window there.  The result is exact,
-    and a busy card is split over its buckets instead of landing in one task;
-    very busy cards get narrower buckets (see :func:`with_time_buckets`).
+    The frame is evaluated per (pan, time bucket), so a busy card is split over its buckets instead
+    of landing in one task.  A window starting in bucket ``b`` can only reach into the first minutes
+    of bucket ``b + 1``, so those rows are copied into bucket ``b`` as look-ahead rows that never
+    start a window there.  Buckets must be no narrower than the window.
     """
-    width = window_minutes * MICROS_PER_MINUTE
-    rows = successful_once(txns).select("pan", "TxnTime", F.unix_micros("TxnTime").alias("us"))
-    rows = with_time_buckets(rows, bucket_micros, width, bucket_rows)
-    own = rows.withColumn("starts", F.lit(True))
-    ahead = rows.where(F.col("us") - F.col("bucket") * F.col("width") < width).withColumn(
-        "bucket", F.col("bucket") - 1).withColumn("starts", F.lit(False))
-    both = own.unionByName(ahead)
+    if bucket_minutes < window_minutes:
+        raise ValueError("a bucket must be at least as long as the window")
+    width, bucket = window_minutes * MICROS_PER_MINUTE, bucket_minutes * MICROS_PER_MINUTE
+    own = F.floor(F.col("us") / bucket)
+    into = F.when(F.pmod("us", F.lit(bucket)) < width, F.array(own, own - 1)).otherwise(F.array(own))
+    rows = (successful_once(txns).select("pan", "TxnTime", F.unix_micros("TxnTime").alias("us"))
+            .select("*", F.posexplode(into).alias("ahead", "bucket")))
     w = Window.partitionBy("pan", "bucket").orderBy("us").rangeBetween(0, width - 1)
-    counted = both.withColumn("txns", F.count(F.lit(1)).over(w))
-    hits = counted.where(F.col("starts") & (F.col("txns") >= min_txns))
+    hits = rows.withColumn("txns", F.count(F.lit(1)).over(w)).where((F.col("ahead") == 0) & (F.col("txns") >= min_txns))
     return hits.select("pan", F.col("TxnTime").alias("window_start"), "txns").distinct()
 
 
@@ -124,29 +94,24 @@ def reversal_matching(txns: DataFrame, lookback_hours: int = 24) -> DataFrame:
     """For each successful negative transaction, the purchase it reverses: same card and terminal,
     the opposite amount, at most ``lookback_hours`` earlier (latest first, then greatest TxnSeq).
 
-    The range condition is turned into an equi-join by day bucket: a reversal
-    looks at its own and the previous day's purchases, so the join key is
-    (pan, terminal, amount, day) and no pair outside the range is formed.
+    The latest purchase before each reversal is a running maximum per card, terminal and amount, so
+    no pairs are formed however often a price repeats.  Time is cut into slots as long as the
+    lookback, and purchases also count in the slot after their own: a reversal finds every purchase
+    in its reach there, and a busy card is split over its slots.
     """
-    ok = successful_once(txns).select("TxnSeq", "business_date", "pan", "TerminalId", "Amount", "TxnTime",
-                                      F.unix_micros("TxnTime").alias("us"))
     span = lookback_hours * HOUR
-    rev = ok.where(F.col("Amount") < 0)
-    rev_keys = rev.select(
-        F.col("TxnSeq").alias("reversal_seq"), "pan", "TerminalId", (-F.col("Amount")).alias("amt"),
-        F.col("us").alias("r_us"),
-        F.explode(F.sequence(F.floor((F.col("us") - span) / span), F.floor(F.col("us") / span))).alias("slot"),
-    )
-    orig = ok.where(F.col("Amount") > 0).select(
-        F.col("TxnSeq").alias("o_seq"), F.col("pan").alias("o_pan"), F.col("TerminalId").alias("o_term"),
-        F.col("Amount").alias("o_amt"), F.col("us").alias("o_us"), F.floor(F.col("us") / span).alias("o_slot"))
-    cond = ((rev_keys["pan"] == orig["o_pan"]) & (rev_keys["TerminalId"] == orig["o_term"])
-            & (rev_keys["amt"] == orig["o_amt"]) & (rev_keys["slot"] == orig["o_slot"])
-            & (orig["o_us"] >= rev_keys["r_us"] - span) & (orig["o_us"] <= rev_keys["r_us"]))
-    pairs = rev_keys.join(orig, cond, "inner")
-    best = pairs.groupBy("reversal_seq").agg(F.max(F.struct("o_us", "o_seq")).alias("b"))
-    out = rev.select(F.col("TxnSeq").alias("reversal_seq"), "business_date").join(best, "reversal_seq", "left")
-    return out.select("reversal_seq", "business_date", F.col("b.o_seq").alias("original_seq"))
+    slot = F.floor(F.col("us") / span)
+    purchase = F.col("Amount") > 0
+    rows = (successful_once(txns).where("Amount != 0")
+            .select("TxnSeq", "business_date", "pan", "TerminalId", "Amount", F.unix_micros("TxnTime").alias("us"))
+            .select("*", F.posexplode(F.when(purchase, F.array(slot, slot + 1)).otherwise(F.array(slot))).alias("later", "slot")))
+    before = (Window.partitionBy("pan", "TerminalId", F.abs("Amount"), "slot").orderBy("us")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    latest = rows.withColumn("latest", F.max(F.when(purchase, F.struct("us", "TxnSeq"))).over(before))
+    # a missing terminal is not known to be the same one
+    near = F.col("TerminalId").isNotNull() & (F.col("latest.us") >= F.col("us") - span)
+    return latest.where("Amount < 0").select(
+        F.col("TxnSeq").alias("reversal_seq"), "business_date", F.when(near, F.col("latest.TxnSeq")).alias("original_seq"))
 
 
 # ------------------------------------------------------------------ daily terminal / acquirer views
@@ -202,15 +167,15 @@ def card_kind_mix(txns: DataFrame, registry: DataFrame, rules: Rules = Rules())
         F.sum("n").alias("txns"), F.sum("amt").cast(WIDE_AMOUNT).alias("amount"))
 
 
-def card_txn_enriched(txns: DataFrame, registry: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+def card_txn_enriched(txns: DataFrame, registry: DataFrame) -> DataFrame:
     """Every transaction with its card's registry rows (one row per match, NULLs when none).
 
-    This is a row-level join on the card number, so a card with at least
-    ``hot_rows`` transactions is salted across tasks (see ``salted_left_join``).
+    This is a row-level join on the card number, so the busiest cards are salted
+    across tasks (see ``salted_left_join``).
     """
     rows = txns.select("TxnSeq", "business_date", strip("CardNo").alias("pan"))
     reg = registry.withColumnRenamed("branch", "card_branch")
-    joined = salted_left_join(rows, reg, "pan", "cardno", "TxnSeq", min_rows=hot_rows)
+    joined = salted_left_join(rows, reg, "pan", "cardno", "TxnSeq")
     return joined.select("TxnSeq", "business_date", "pan", "card_table", "acno", "custno", "card_branch")
 
 

@@ -1,5 +1,4 @@
-"""Velocity windows and sessions are exact whatever the bucket layout, including narrow buckets
-for busy cards."""
+"""Velocity windows, reversals and sessions are exact wherever time is cut."""
 
 from __future__ import annotations
 
@@ -7,15 +6,34 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from fundflow.plans import sql as reference_sql
-from fundflow.plans.card_reports import HOUR, MICROS_PER_MINUTE, card_txn_sessions, card_velocity
+from fundflow.plans.card_reports import card_txn_sessions, card_velocity, reversal_matching
 from fundflow.sources import read_table
 
 
-@pytest.mark.parametrize("bucket, rows", [(HOUR, 10**9), (10 * MICROS_PER_MINUTE, 10**9), (HOUR, 40),
-                                          (7 * 24 * HOUR, 25)])
-def test_velocity_is_exact_for_any_buckets(spark, sf001, bucket, rows):
-    got = card_velocity(read_table(spark, sf001, "card_txns"), bucket_micros=bucket, bucket_rows=rows)
-    assert_same_rows(got, duck(sf001), reference_sql.load("card_velocity"))
+@pytest.mark.parametrize("minutes", [10, 60, 7 * 24 * 60])
+def test_velocity_is_exact_for_any_buckets(spark, sf01, minutes):
+    con = duck(sf01)
+    want = reference_sql.load("card_velocity")
+    assert con.execute(f"SELECT count(*) FROM ({want.rstrip().rstrip(';')})").fetchone()[0] > 0
+    assert_same_rows(card_velocity(read_table(spark, sf01, "card_txns"), bucket_minutes=minutes), con, want)
+
+
+def test_reversals_of_a_fixed_price_match_without_pairs(spark):
+    # made-up rows: a terminal with one price; purchases every minute for three days, a reversal each hour
+    day = "concat('2603', lpad(id div 1440 + 1, 2, '0')) AS business_date"
+    time = "timestamp_seconds(1700000000 + id * 60) AS TxnTime"
+    fixed = ("'1' AS CardNo", "'S' AS SuccessOrFailure", "'T' AS TerminalId")
+    bought = spark.range(0, 4320).selectExpr("id AS TxnSeq", day, time, *fixed, "CAST(5 AS DECIMAL(20,0)) AS Amount")
+    back = spark.range(0, 4320, 60).selectExpr("100000 + id AS TxnSeq", day, time, *fixed, "CAST(-5 AS DECIMAL(20,0)) AS Amount")
+    late = spark.createDataFrame([(4319 + 1440,), (4319 + 1441,)], "id long").selectExpr(
+        "100000 + id AS TxnSeq", day, time, *fixed, "CAST(-5 AS DECIMAL(20,0)) AS Amount")
+    got = {r.reversal_seq - 100000: r.original_seq for r in reversal_matching(bought.union(back).union(late)).collect()}
+    assert got == {k: k for k in range(0, 4320, 60)} | {4319 + 1440: 4319, 4319 + 1441: None}
+
+
+def test_reversals_equal_the_reference(spark, sf01):
+    assert_same_rows(reversal_matching(read_table(spark, sf01, "card_txns")), duck(sf01),
+                     reference_sql.load("reversal_matching"))
 
 
 def test_sessions_of_equal_times_stay_whole(spark, scratch_dir):

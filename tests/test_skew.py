@@ -13,5 +13,5 @@ def test_salted_join_equals_plain_join(spark):
         "id AS seq", "CASE WHEN id % 10 < 8 THEN 'hot' WHEN id % 10 = 8 THEN CAST(id AS STRING) END AS k")
     right = spark.createDataFrame([("hot", 1), ("hot", 2), ("18", 3), ("none", 4)], "rk string, v int")
     plain = left.join(right, left["k"] == right["rk"], "left").select("seq", "k", "v")
-    salted = salted_left_join(left, right, "k", "rk", "seq", min_rows=100, salts=8).select("seq", "k", "v")
+    salted = salted_left_join(left, right, "k", "rk", "seq", share=0.02, salts=8).select("seq", "k", "v")
     assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
