@@ -91,16 +91,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-                      rounds_per_check: int = 10) -> DataFrame:
+                      rounds_per_check: int = 10, part_edges: int = 100_000) -> DataFrame:
     """PageRank over positive-weight edges, out-weights normalised per node, dangling nodes spreading
     their rank uniformly; ranks sum to 1.
 
     When dangling nodes jump with the teleport distribution (here uniform), the
     PageRank vector is the normalised solution of the "leaky" iteration
     ``x = (1 - d) / N + d * P^T x``, in which dangling mass is simply dropped.
-    Each round is therefore one join of the transition list (partitioned by
-    source once and kept) with the current values and one grouped sum, with no
-    global scalar inside the loop; the vector is normalised once at the end.
+    Each round is therefore one join of the transition list with the current
+    values and one grouped sum, with no global scalar inside the loop; the
+    vector is normalised once at the end.  The transition list is partitioned
+    once and kept.  An account's out-edges are dealt over parts of about
+    ``part_edges``, and its value is sent to each part, so that an account that
+    pays millions of others does not land in one task.
     Every ``rounds_per_check`` rounds the values are checkpointed and the L1
     change of the last round is tested against ``tol``.  Each round shrinks the
     change by the damping factor at least, so the loop ends.
@@ -113,18 +116,23 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "account string, rank double")
-    out_w = w.groupBy("src").agg(F.sum("w").alias("wsum"))
-    trans = w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("wsum")).alias("p"))
-    trans = trans.repartition("src").checkpoint()
-    zero = nodes.select("node", F.lit(0.0).alias("c"))
+    out = w.groupBy("src").agg(F.sum("w").alias("wsum"), F.ceil(F.count(F.lit(1)) / part_edges).cast("int").alias("parts"))
+    trans = w.join(out, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst", (F.col("w") / F.col("wsum")).alias("p"))
+    trans = trans.repartition("src", "part").checkpoint()
+    # accounts that pay nobody have no parts
+    nodes = nodes.join(out.select(F.col("src").alias("node"), "parts"), "node", "left").checkpoint()
+    zero = nodes.select("node", "parts", F.lit(0.0).alias("c"))
 
     def step(x: DataFrame) -> DataFrame:
-        contrib = trans.join(x.select(F.col("node").alias("src"), "x"), "src").select(
-            F.col("dst").alias("node"), (F.col("p") * F.col("x")).alias("c"))
-        total = contrib.unionByName(zero).groupBy("node").agg(F.sum("c").alias("c"))
-        return total.select("node", ((1 - damping) / n + damping * F.col("c")).alias("x"))
-
-    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+        sent = x.where("parts > 0").select(
+            F.col("node").alias("src"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "x")
+        contrib = trans.join(sent, ["src", "part"]).select(
+            F.col("dst").alias("node"), F.lit(None).cast("int").alias("parts"), (F.col("p") * F.col("x")).alias("c"))
+        total = contrib.unionByName(zero).groupBy("node").agg(F.max("parts").alias("parts"), F.sum("c").alias("c"))
+        return total.select("node", "parts", ((1 - damping) / n + damping * F.col("c")).alias("x"))
+
+    x = nodes.select("node", "parts", F.lit(1.0 / n).alias("x"))
     while True:
         for _ in range(rounds_per_check - 1):
             x = step(x)

@@ -20,6 +20,7 @@ from fundflow.operators.aggregate import WIDE_AMOUNT
 from fundflow.operators.topk import top_k_per_group
 from fundflow.plans.flow_jobs import daily_ledger_corrected_report
 from fundflow.rules import Rules
+from fundflow.session import checkpoint_root
 from fundflow.sources.tables import read_table
 
 RAILS = ("paya", "chakavak_non", "chakavak_rz", "satna", "Shaparak", "Shetab")
@@ -125,16 +126,20 @@ def inflow_spike_alerts(rows: DataFrame, threshold: float = 4.0) -> DataFrame:
     Each party's series covers every business day of the data, with 0 on days
     without inflow.  Mean and population standard deviation come from per-party
     sums over its active days plus the count of days (one scalar), so no
-    party-by-day grid is built; only parties whose zero days would themselves
+    party-by-day grid is built.  The sums are kept, so ``rows`` are computed once; only parties whose zero days would themselves
     alert get those days generated.
     """
-    days = sorted(r[0] for r in rows.select("business_date").distinct().collect())
+    checkpoint_root(rows.sparkSession)
+    inflow = F.when(F.col("direction") == "I", F.col("amount"))
+    sums = rows.groupBy("party", "business_date").agg(
+        F.coalesce(F.sum(inflow), F.lit(0)).cast(WIDE_AMOUNT).alias("inflow"),
+        F.count_if(F.col("direction") == "I").alias("n")).checkpoint()
+    days = sorted(r[0] for r in sums.select("business_date").distinct().collect())
     n_days = len(days)
     if n_days == 0:
         return rows.sparkSession.createDataFrame(
             [], "party string, business_date string, inflow decimal(38,0), mean double, std double, z double")
-    daily = rows.where((F.col("direction") == "I") & F.col("party").isNotNull()).groupBy(
-        "party", "business_date").agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(WIDE_AMOUNT).alias("inflow"))
+    daily = sums.where((F.col("n") > 0) & F.col("party").isNotNull()).drop("n")
     # Mean and population variance of the full series (active days plus zero
     # days), combined from the numerically stable moments of the active days.
     x = F.col("inflow").cast("double")

@@ -39,7 +39,8 @@ def test_components_match_union_find(edges):
     assert got == want
 
 
-def test_pagerank_matches_power_iteration(edges):
+@pytest.mark.parametrize("part_edges", [100_000, 3])
+def test_pagerank_matches_power_iteration(edges, part_edges):
     df, rows = edges
     pos = [(a, b, float(w)) for a, b, w in rows if w is not None and w > 0]
     nodes = sorted({a for a, _, _ in pos} | {b for _, b, _ in pos})
@@ -61,7 +62,7 @@ def test_pagerank_matches_power_iteration(edges):
         r = new
         if done:
             break
-    got = {row.account: row.rank for row in weighted_pagerank(df).collect()}
+    got = {row.account: row.rank for row in weighted_pagerank(df, part_edges=part_edges).collect()}
     assert set(got) == set(nodes)
     assert max(abs(got[v] - r[idx[v]]) / r[idx[v]] for v in nodes) < 1e-8
     assert abs(sum(got.values()) - 1) < 1e-9

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fundflow.plans import flow_jobs
 from fundflow.plans import flows as fl
-from fundflow.plans.catalog import source_catalog_report
+from fundflow.plans.catalog import source_catalog, source_catalog_report
 from fundflow.sources import SCHEMAS, SchemaMismatch, latest_complete_day, load_day, read_table, register_views
 from fundflow.sources.schemas import DATED_TABLES
 
@@ -92,6 +92,18 @@ def test_catalog_registers_views_and_counts_add_up(spark, sf001):
         counts[("gift_cards", None)]
 
 
+def test_catalog_fails_when_one_file_lacks_a_column(spark, sf001, scratch_dir):
+    accounts = read_table(spark, sf001, "accounts")
+    path = os.path.join(scratch_dir, "odd folder", "accounts")
+    accounts.withColumn("AccType", F.lit(None).cast("string")).coalesce(1).write.parquet(path)
+    counted = source_catalog({"accounts": read_table(spark, os.path.dirname(path), "accounts")}).first()
+    assert counted.row_count == accounts.count()  # a column without values is there all the same
+    accounts.drop("AccType").coalesce(1).write.mode("append").parquet(path)
+    whole = accounts.schema
+    with pytest.raises(SchemaMismatch, match="AccType"):
+        source_catalog({"accounts": spark.read.schema(whole).parquet(path)})
+
+
 def test_register_views_with_partitions(spark, sf001):
     names = register_views({"accounts": read_table(spark, sf001, "accounts")}, {"accounts": 4})
     assert names == ["accounts"] and spark.table("accounts").rdd.getNumPartitions() == 4
