@@ -24,7 +24,7 @@ from fundflow.operators.aggregate import FLOW_AMOUNT, WIDE_AMOUNT
 from fundflow.rules import Rules
 from fundflow.session import run_folder
 from fundflow.sources.schemas import SCHEMAS
-from fundflow.streaming.sinks import read_upserted, run_stream, table_stream, upsert_into
+from fundflow.streaming.sinks import UpsertTable, run_stream, table_stream
 
 HOUR_MICROS = 3_600_000_000
 
@@ -53,11 +53,10 @@ def ach_in_stream(spark: SparkSession, root: str, work_dir: str | None = None,
     rows = credits.select("business_date", account_cut(strip("RecAccNo")).alias("party"),
                           F.col("SenderBank").alias("bank"), "Amount").where(F.col("party") != rules.house_account)
     totals = rows.groupBy("business_date", "party", "bank").agg(F.sum("Amount").cast(FLOW_AMOUNT).alias("amount"))
-    run_stream(totals.writeStream.outputMode("update").foreachBatch(upsert_into(table)), checkpoint, interval)
-    keys = ["business_date", "party", "bank"]
-    current = read_upserted(spark, table, keys, ["amount"],
-                            "business_date string, party string, bank string, amount decimal(30,0)")
-    return current.select("business_date", F.lit("ach_in").alias("flow"), F.lit("paya").alias("source"),
+    sink = UpsertTable(table, ["business_date", "party", "bank"],
+                       "business_date string, party string, bank string, amount decimal(30,0)")
+    run_stream(totals.writeStream.outputMode("update").foreachBatch(sink.upsert), checkpoint, interval)
+    return sink.rows(spark).select("business_date", F.lit("ach_in").alias("flow"), F.lit("paya").alias("source"),
                           F.lit("I").alias("direction"), "party", "bank", F.lit(None).cast("string").alias("branch"),
                           "amount")
 
@@ -91,13 +90,14 @@ def card_velocity_stream(spark: SparkSession, root: str, work_dir: str | None =
     counts = ok.groupBy(strip("CardNo").alias("pan"), F.window("TxnTime", "10 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("txns"))
 
+    sink = UpsertTable(table, ["pan", "window_start"], "pan string, window_start timestamp, txns bigint")
+
     def alerts(batch: DataFrame, epoch_id: int) -> None:
-        upsert_into(table)(batch.where(F.col("txns") >= min_txns).select(
+        sink.upsert(batch.where(F.col("txns") >= min_txns).select(
             "pan", F.col("w.start").alias("window_start"), "txns"), epoch_id)
 
     run_stream(counts.writeStream.outputMode("update").foreachBatch(alerts), checkpoint, interval)
-    return read_upserted(spark, table, ["pan", "window_start"], ["txns"],
-                         "pan string, window_start timestamp, txns bigint")
+    return sink.rows(spark)
 
 
 def cheque_status_stream(spark: SparkSession, root: str, work_dir: str | None = None,
@@ -117,15 +117,16 @@ def cheque_status_stream(spark: SparkSession, root: str, work_dir: str | None =
         F.max(F.struct("business_date", "ChqFinalStat", "Amount")).alias("r"),
     )
 
+    sink = UpsertTable(table, ["track_no"], "track_no string, first_day string, last_day string, days_seen bigint, "
+                                            "status string, amount decimal(20,0)")
+
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        upsert_into(table)(batch.select(
+        sink.upsert(batch.select(
             "track_no", "first_day", "last_day", F.size("days").cast("bigint").alias("days_seen"),
             F.col("r.ChqFinalStat").alias("status"), F.col("r.Amount").alias("amount")), epoch_id)
 
     run_stream(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, interval)
-    return read_upserted(spark, table, ["track_no"], ["first_day", "last_day", "days_seen", "status", "amount"],
-                         "track_no string, first_day string, last_day string, days_seen bigint, status string, "
-                         "amount decimal(20,0)")
+    return sink.rows(spark)
 
 
 def rtgs_intraday_position_stream(spark: SparkSession, root: str, work_dir: str | None = None,
@@ -144,11 +145,11 @@ def rtgs_intraday_position_stream(spark: SparkSession, root: str, work_dir: str
     totals = rows.groupBy("business_date", "hour").agg(
         F.coalesce(F.sum("in_amt"), F.lit(0)).cast(WIDE_AMOUNT).alias("inflow"),
         F.coalesce(F.sum("out_amt"), F.lit(0)).cast(WIDE_AMOUNT).alias("outflow"))
-    run_stream(totals.writeStream.outputMode("update").foreachBatch(upsert_into(table)), checkpoint, interval)
-    current = read_upserted(spark, table, ["business_date", "hour"], ["inflow", "outflow"],
-                            "business_date string, hour timestamp, inflow decimal(38,0), outflow decimal(38,0)")
+    sink = UpsertTable(table, ["business_date", "hour"],
+                       "business_date string, hour timestamp, inflow decimal(38,0), outflow decimal(38,0)")
+    run_stream(totals.writeStream.outputMode("update").foreachBatch(sink.upsert), checkpoint, interval)
     w = Window.partitionBy("business_date").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    return current.withColumn("cum_net", F.sum(F.col("inflow") - F.col("outflow")).over(w).cast(WIDE_AMOUNT))
+    return sink.rows(spark).withColumn("cum_net", F.sum(F.col("inflow") - F.col("outflow")).over(w).cast(WIDE_AMOUNT))
 
 
 def switch_stream_hourly_totals(spark: SparkSession, root: str, work_dir: str | None = None,
@@ -159,6 +160,7 @@ def switch_stream_hourly_totals(spark: SparkSession, root: str, work_dir: str |
     ok = txns.where(strip("SuccessOrFailure") == "S")
     totals = ok.groupBy(_utc_hour("TxnTime").alias("window_start"), prefix(strip("ProcessCode"), 2).alias("proc")) \
         .agg(F.count(F.lit(1)).alias("txns"), F.sum("Amount").cast(WIDE_AMOUNT).alias("amount"))
-    run_stream(totals.writeStream.outputMode("update").foreachBatch(upsert_into(table)), checkpoint, interval)
-    return read_upserted(spark, table, ["window_start", "proc"], ["txns", "amount"],
-                         "window_start timestamp, proc string, txns bigint, amount decimal(38,0)")
+    sink = UpsertTable(table, ["window_start", "proc"],
+                       "window_start timestamp, proc string, txns bigint, amount decimal(38,0)")
+    run_stream(totals.writeStream.outputMode("update").foreachBatch(sink.upsert), checkpoint, interval)
+    return sink.rows(spark)

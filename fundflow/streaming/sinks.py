@@ -1,21 +1,18 @@
 """Sources and exactly-once sinks for the streaming jobs.
 
-Upsert sink: each micro-batch of an ``update``-mode aggregation holds the new
-values of the keys it changed.  ``foreachBatch`` writes them to
-``<sink>/epoch=<batch id>`` with overwrite, so a batch replayed after a failure
-rewrites the same folder, and the table's current value of a key is its row
-in the highest epoch.  Append sinks use Spark's file sink, whose commit log
-makes them exactly-once.
+Aggregations in ``update`` mode feed an :class:`UpsertTable`.  Append sinks use Spark's file sink,
+whose commit log makes them exactly-once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from fundflow.sources.schemas import SCHEMAS
 
@@ -42,22 +39,59 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     raise FileNotFoundError(f"no table {name} under {root}")
 
 
-def upsert_into(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's changed keys to ``<path>/epoch=<id>``."""
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
-    return write
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
-def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
-                  schema: str) -> DataFrame:
-    """Current rows of an upsert sink: for each key, the values written in its latest epoch."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:  # nothing written yet
-        return spark.createDataFrame([], schema)
-    latest = df.groupBy(*keys).agg(F.max(F.struct("epoch", *values)).alias("r"))
-    return latest.select(*keys, *[F.col(f"r.{v}").alias(v) for v in values])
+class UpsertTable:
+    """A table kept current by a stream: for each key, the values of the latest micro-batch that changed it.
+
+    A micro-batch holds the new values of the keys it changed.  It is written to
+    ``<path>/epoch=<batch id>`` with overwrite, so a batch replayed after a failure rewrites the same
+    folder.  After every ``batches_per_base`` batches the current rows are written to
+    ``<path>_base/upto=<batch id>`` and listed in ``<path>_bases`` once complete.  Readers take the
+    latest listed base and the batches after it, however long the stream has run.  Older folders are
+    no longer read and may be deleted.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], schema: str, batches_per_base: int = 100):
+        self.path, self.keys, self.schema, self.batches_per_base = path, list(keys), StructType.fromDDL(schema), batches_per_base
+
+    def upsert(self, batch: DataFrame, epoch_id: int) -> None:
+        """Write one micro-batch; a ``foreachBatch`` function."""
+        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+        spark = batch.sparkSession
+        if (epoch_id + 1) % self.batches_per_base == 0 and self._last_base(spark) < epoch_id:
+            self._latest(spark).write.mode("overwrite").parquet(f"{self.path}_base/upto={epoch_id}")
+            spark.range(epoch_id, epoch_id + 1).write.mode("append").parquet(f"{self.path}_bases")
+
+    def _last_base(self, spark: SparkSession) -> int:
+        listed = _read_if_there(spark, f"{self.path}_bases")
+        last = listed.agg(F.max("id")).first()[0] if listed is not None else None
+        return -1 if last is None else last
+
+    def _latest(self, spark: SparkSession) -> DataFrame | None:
+        """The current rows with the ``epoch`` that wrote them; None before the first batch."""
+        rows = _read_if_there(spark, self.path)
+        if rows is None:
+            return None
+        last = self._last_base(spark)
+        rows = rows.where(F.col("epoch") > last)
+        if last >= 0:
+            rows = rows.unionByName(spark.read.parquet(f"{self.path}_base/upto={last}"))
+        values = [c for c in self.schema.names if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max(F.struct("epoch", *values)).alias("r"))
+        return latest.select(*self.keys, "r.*")
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The current rows, with the columns of the schema."""
+        latest = self._latest(spark)
+        return spark.createDataFrame([], self.schema) if latest is None else latest.select(*self.schema.names)
 
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:

@@ -7,11 +7,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from conftest import assert_same_rows, duck, rows_of_spark
 from fundflow.plans import flow_jobs
+from fundflow.plans import sql as reference_sql
 from fundflow.plans.cheque_status import cheque_status_report
 from fundflow.sources import read_table
 from fundflow.streaming import jobs as streams
+from fundflow.streaming.sinks import UpsertTable
+from jobs import JOBS
 
 
 def _split(spark, src_root, name, dst_root, days):
@@ -35,6 +38,32 @@ def test_restart_counts_each_row_once(spark, sf001, scratch_dir, name, job, batc
     assert rows_of_spark(final) == rows_of_spark(batch(spark, sf001))
 
 
+@pytest.mark.parametrize("name, job", [
+    ("card_txns", "card_txn_stream_dedupe"),
+    ("card_txns", "card_velocity_stream"),
+    ("rtgs_messages", "rtgs_intraday_position"),
+    ("card_txns", "switch_stream_hourly_totals"),
+])
+def test_restart_with_new_files_equals_one_run(spark, sf01, scratch_dir, name, job):
+    src, work = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "work")
+    days = sorted(r[0] for r in read_table(spark, sf01, name).select("business_date").distinct().collect())
+    for part in (days[:20], days[20:]):
+        _split(spark, sf01, name, src, part)
+        final = JOBS[job](spark, src, work_dir=work)
+    assert_same_rows(final.select("TxnSeq") if job == "card_txn_stream_dedupe" else final, duck(sf01),
+                     "SELECT DISTINCT TxnSeq FROM card_txns" if job == "card_txn_stream_dedupe" else reference_sql.load(job))
+    assert not final.isEmpty()
+
+
+def test_upserts_survive_new_bases_and_replays(spark, scratch_dir):
+    table = UpsertTable(os.path.join(scratch_dir, "t"), ["k"], "k string, v long", batches_per_base=3)
+    assert table.rows(spark).isEmpty()
+    for epoch in [*range(6), 5, 6, 7, 7]:  # batches 5 and 7 are replayed
+        table.upsert(spark.createDataFrame([("all", epoch), (f"only {epoch}", epoch)], "k string, v long"), epoch)
+    assert {r.k: r.v for r in table.rows(spark).collect()} == {"all": 7} | {f"only {e}": e for e in range(8)}
+    assert sorted(f for f in os.listdir(f"{table.path}_base") if "=" in f) == ["upto=2", "upto=5"]
+
+
 def test_dedupe_stream_keeps_one_copy(spark, sf001, scratch_dir):
     out = streams.card_txn_stream_dedupe(spark, sf001, work_dir=os.path.join(scratch_dir, "w"))
     txns = read_table(spark, sf001, "card_txns")
@@ -56,6 +85,4 @@ def test_background_mode_keeps_running_until_stopped(spark, sf001, scratch_dir):
         q.processAllAvailable()
         q.stop()
     final = streams.switch_stream_hourly_totals(spark, sf001, work_dir=work)   # resumes, nothing new
-    from fundflow.plans import sql as reference_sql
-    from conftest import duck, rows_of_duck
-    assert rows_of_spark(final) == rows_of_duck(duck(sf001), reference_sql.load("switch_stream_hourly_totals"))
+    assert_same_rows(final, duck(sf001), reference_sql.load("switch_stream_hourly_totals"))
