@@ -344,8 +344,8 @@ def rtgs_flows(messages: DataFrame, codes: DataFrame, specs: Sequence[RtgsFlow],
         for keep in keeps[1:]:
             any_flow = any_flow | keep
         rows = messages.where(any_flow).select(
-            "business_date", "Amount", F.explode(F.filter(choices, lambda m: m.isNotNull())).alias("m")
-        ).select("business_date", "m.*", "Amount")
+            "business_date", "Amount", F.explode(choices).alias("m")
+        ).where(F.col("m").isNotNull()).select("business_date", "m.*", "Amount")
     named = with_bank_name(rows, codes, "bic").withColumn("bank", F.coalesce(F.col("bank_name"), F.col("bic")))
     grouped = sum_by(named, ["business_date", "spec", "party", "bank"], "Amount")
 
@@ -581,8 +581,8 @@ def card_flows(txns: DataFrame, registry: DataFrame, specs: Sequence[CardFlow],
         for keep in keeps[1:]:
             any_flow = any_flow | keep
         rows = base.where(any_flow).select(
-            "business_date", "Amount", F.explode(F.filter(choices, lambda m: m.isNotNull())).alias("m")
-        ).select("business_date", "m.*", "Amount")
+            "business_date", "Amount", F.explode(choices).alias("m")
+        ).where(F.col("m").isNotNull()).select("business_date", "m.*", "Amount")
 
     pre = rows.groupBy("business_date", "spec", "pan", "k0", "k1", "k2").agg(F.sum("Amount").alias("amount"))
     reg = registry.select("cardno", "acno", "custno", F.col("branch").alias("card_branch"))
