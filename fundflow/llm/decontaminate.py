@@ -1,11 +1,12 @@
-"""Benchmark items in training texts: rare n-grams find passages, Smith-Waterman alignment scores them.
+"""Benchmark items in training texts: shared n-grams find passages, Smith-Waterman alignment scores them.
 
 1.  The items' four-word runs are seeds.  A Bloom filter of fixed size carries them to the scan of
     the documents, which keeps the passages around possible seeds.
-2.  A join with the seeds names the items.  Of each item the rarer half of its seeds counts, by how
-    often they occur in the documents, so that stock phrases raise no candidates.
+2.  A join with the seeds names the items.  One shared seed is enough, however common it is: the
+    seeds that an edited copy keeps are those that all other copies hold too.
 3.  Passage and item are aligned word by word.  Insertions, deletions and replaced words cost
-    points, so edited copies still score high.
+    points, so edited copies still score high.  Pairs that share a stock phrase and few other words
+    cannot reach the least score and are not aligned.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.llm.tables import read, saved, without
@@ -117,7 +118,8 @@ def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores, firsts, lasts = [], [], []
         offsets = batch.column(2).to_numpy()
         for offset, passage, item in zip(offsets, hashes(batch.column(3)), hashes(batch.column(4)), strict=True):
-            score, end, item_end = _align(passage, item)
+            enough = np.isin(item, passage).sum() >= LEAST_SCORE * len(item)
+            score, end, item_end = _align(passage, item) if enough else (0, 0, 0)
             _, length, _ = _align(passage[:end][::-1], item[:item_end][::-1]) if score else (0, 0, 0)
             scores.append(score / (MATCH * len(item)))
             firsts.append(offset + end - length)
@@ -142,12 +144,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                                       "doc long, first_word int, passage string, grams array<long>"))
 
     found = passages.select("doc", "first_word", F.explode("grams").alias("gram"))
-    counts = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    rarity = Window.partitionBy("item").orderBy("n", "gram")
-    rare = (seeds.join(counts, "gram")
-            .withColumns({"rank": F.row_number().over(rarity), "of": F.count(F.lit(1)).over(Window.partitionBy("item"))})
-            .where("rank <= ceil(of / 2)").select("gram", "item"))
-    pairs = found.join(rare, "gram").select("doc", "first_word", "item").distinct()
+    pairs = found.join(seeds, "gram").select("doc", "first_word", "item").distinct()
     aligned = (pairs.join(passages.drop("grams"), ["doc", "first_word"]).join(items, "item")
                .select("doc", "item", "first_word", "passage", "item_text")
                .mapInArrow(_scored, "doc_id long, item_id long, score double, first_word int, last_word int"))

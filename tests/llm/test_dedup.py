@@ -88,3 +88,14 @@ def test_benchmark_items_are_found_copied_and_edited(spark, documents):
     assert got[0, 0].score == 1.0 and (got[0, 0].first_word, got[0, 0].last_word) == (200, 239)
     assert [r.doc_id for r in drop_contaminated(documents(*texts), bench).orderBy("doc_id").collect()] == [2, 3, 4, 5]
     assert leaked_items(documents(*texts), bench.where("false")).isEmpty()
+
+
+def test_edited_copy_is_found_beside_many_exact_ones(spark, documents):
+    item = prose(40, 40)
+    words = item.split()
+    for k in range(5, 40, 7):
+        words[k] = "changed"
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    texts = [prose(50 + k, 60) + " " + item for k in range(8)] + [prose(60, 60) + " " + " ".join(words), prose(61, 60)]
+    got = {r.doc_id: r.score for r in leaked_items(documents(*texts), bench).collect()}
+    assert got == {k: 1.0 for k in range(8)} | {8: (2 * 35 - 5) / 80}
