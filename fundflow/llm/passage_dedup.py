@@ -1,7 +1,9 @@
 """Repeated passages: sentences and lines are hashed, and all but their first occurrence are removed.
 
-A unit is a stretch of text without a line break or sentence end.  Units that read alike in lower
-case and without punctuation have one digest.  The first occurrence of a digest, by document id and
+A unit is a stretch of text without a line break or sentence end.  Neighbouring stretches of fewer
+than three words, such as the cells of a table, are one unit together; a lone one, such as an answer
+in a form, repeats only after the same unit as before.  Units that read alike in lower case and
+without punctuation have one digest.  The first occurrence of a digest, by document id and
 then by place, stays; later ones are marked.  Neighbouring marked units form a passage, which is
 removed if it is long enough: a stock phrase in a text of its own is left alone.
 """
@@ -24,18 +26,35 @@ UNIT_WORDS = 3
 PASSAGE_WORDS = 20
 
 
+def _text_units(text: str) -> list[tuple[int, int, list[str]]]:
+    """(start, end, words) of every unit; one without letters and digits has its signs as words."""
+    units: list[tuple[int, int, list[str]]] = []
+    after_short = False
+    for unit in UNIT.finditer(text):
+        words = WORD.findall(unit[1].lower()) or unit[1].split()
+        if not words:
+            continue
+        start, short = unit.start(), len(words) < UNIT_WORDS
+        if short and after_short:
+            start, _, before = units.pop()
+            before.extend(words)
+            words = before
+        units.append((start, unit.end(), words))
+        after_short = short
+    return units
+
+
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows: tuple[list, ...] = ([], [], [], [], [], [])
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            place = 0
-            for unit in UNIT.finditer(text.as_py() or ""):
-                words = WORD.findall(unit[1].lower())
-                if len(words) >= UNIT_WORDS:
-                    digest = int.from_bytes(blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-                    for column, value in zip(rows, (doc, place, unit.start(), unit.end(), len(words), digest), strict=True):
-                        column.append(value)
-                    place += 1
+            before: list[str] = []
+            for place, (start, end, words) in enumerate(_text_units(text.as_py() or "")):
+                alike = " ".join(words if len(words) >= UNIT_WORDS else [*before, "\n", *words])
+                digest = int.from_bytes(blake2b(alike.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+                for column, value in zip(rows, (doc, place, start, end, len(words), digest), strict=True):
+                    column.append(value)
+                before = words
             if len(rows[0]) > 100_000:
                 yield _unit_batch(rows)
                 rows = ([], [], [], [], [], [])

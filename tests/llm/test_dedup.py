@@ -78,6 +78,16 @@ def test_repeated_passages_go_and_short_phrases_stay(documents):
     assert remove_repeated_passages(documents("a").where("false")).isEmpty()
 
 
+def test_text_between_repeated_lines_stays(documents):
+    questions = [prose(70 + k, 11) for k in range(4)]
+    cells = ["4", "7", "1", "9"] * 6
+    form = lambda *answers: "\n".join(f"{q}\n{a}" for q, a in zip(questions, answers, strict=True))
+    texts = [form("Yes", "No", "12", "***"), "\n".join(cells), form("No", "Yes", "\n".join(sorted(cells)), "+++")]
+    assert remove_repeated_passages(documents(*texts)).isEmpty()
+    got = remove_repeated_passages(documents(*texts, form("Yes", "No", "13", "***"))).collect()
+    assert [(r.doc_id, r.text) for r in got] == [(3, f"\n13\n{questions[3]}\n***")]
+
+
 def test_benchmark_items_are_found_copied_and_edited(spark, documents):
     items = [prose(20 + k, 40) for k in range(5)]
     bench = spark.createDataFrame([*enumerate(items), (9, None), (10, "two words")], "item_id long, text string")
