@@ -82,10 +82,20 @@ def test_text_between_repeated_lines_stays(documents):
     questions = [prose(70 + k, 11) for k in range(4)]
     cells = ["4", "7", "1", "9"] * 6
     form = lambda *answers: "\n".join(f"{q}\n{a}" for q, a in zip(questions, answers, strict=True))
-    texts = [form("Yes", "No", "12", "***"), "\n".join(cells), form("No", "Yes", "\n".join(sorted(cells)), "+++")]
-    assert remove_repeated_passages(documents(*texts)).isEmpty()
-    got = remove_repeated_passages(documents(*texts, form("Yes", "No", "13", "***"))).collect()
-    assert [(r.doc_id, r.text) for r in got] == [(3, f"\n13\n{questions[3]}\n***")]
+    other = "\n".join(sorted(cells))
+    texts = [form("Yes", "No", "12", "***"), "\n".join(cells), form("No", "Yes", other, "+++"), form("Yes", "No", "13", "***")]
+    got = remove_repeated_passages(documents(*texts)).collect()
+    assert {r.doc_id: r.text for r in got} == {2: f"\nNo\n\nYes\n\n{other}\n\n+++", 3: "\n13\n"}
+
+
+def test_short_lines_stay_once(documents):
+    line, note = "Read more on our pages", "Note. All of it is free."
+    texts = [f"{prose(80 + k, 30)}\n{line}\n{prose(90 + k, 30)} {line}.\n{note}" for k in range(3)]
+    got = {r.doc_id: r for r in remove_repeated_passages(documents(*texts)).collect()}
+    assert set(got) == {1, 2}
+    for k, row in got.items():
+        assert row.text == f"{prose(80 + k, 30)}\n\n{prose(90 + k, 30)} {line}.\n"
+        assert [r.words for r in row.removed] == [5, 6]
 
 
 def test_benchmark_items_are_found_copied_and_edited(spark, documents):
