@@ -16,7 +16,16 @@ SPELLINGS = {
     "organisation": "organization", "acknowledgement": "acknowledgment", "favour": "favor",
     "v2": "version 2", "v3": "version 3", "https": "http",
 }
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|all rights reserved)[^\n]*$"
+# Words that follow "copyright" in running text, where a line may begin with it.
+RUNNING = ("notices?|holders?|owners?|laws?|licen[sc]es?|statements?|interests?|treaty|treaties|act|rights?|status|protection|disclaimer|"
+           "permission|ownership|doctrines|and|or|on|in|is|are|to|the|by|of|for|as|that|this|resulting|does|can|material|if|you|under|with|it|may|infringement")
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|all rights reserved)[^\n]*"
+                  r"|(?:copyright[ \t]*(?:\(c\)|©)|©)[^\n]*"
+                  rf"|copyright[ \t]+(?!(?:{RUNNING})\b)[^\n]*\p{{L}}[^\n]*"
+                  r"|all rights reserved[^\p{L}\p{N}\n]*)$")
+# Leading lines such as "The MIT License (MIT)" or "Version 2.0, January 2004", once normalised.
+TITLE = (r"^(?:(?:(?!licensed|released|this|permission|under)(?:[^ \n]+ ){0,6}license(?: [^ \n]+){0,3}"
+         r"|version \d[^\n]*|http [^\n]*)\n)+")
 
 
 def known_licenses(spark: SparkSession, folder: str | None = None) -> DataFrame:
@@ -41,7 +50,12 @@ def canonical_lines(text: Column) -> Column:
     for spelling, form in SPELLINGS.items():
         spelled = F.regexp_replace(spelled, rf"\b{spelling}\b", form)
     plain = F.when(F.rlike(plain, F.lit(rf"\b(?:{'|'.join(SPELLINGS)})\b")), spelled).otherwise(plain)
-    return F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+
+
+def _whole(lines: Column) -> Column:
+    """The words of a whole text without its title."""
+    return F.translate(F.regexp_replace(F.array_join(lines, "\n"), TITLE, ""), "\n", " ")
 
 
 def _digest(words: Column) -> Column:
@@ -52,12 +66,12 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     """(doc_id, license, whole_text, times): the known licences that a document is or holds.
 
     A licence matches as the document's whole text, or as one of its lines; both count once
-    normalised.  Null and empty texts match nothing.  ``known`` has columns license and text; texts
+    normalised, and a whole text with or without its title.  Null and empty texts match nothing.  ``known`` has columns license and text; texts
     that normalise alike are all reported.
     """
-    known = known.select("license", _digest(F.array_join(canonical_lines(F.col("text")), " ")).alias("digest")).distinct()
+    known = known.select("license", _digest(_whole(canonical_lines(F.col("text")))).alias("digest")).distinct()
     lines = documents.select("doc_id", canonical_lines(F.col("text")).alias("lines")).where(F.size("lines") > 0)
-    whole = F.struct(F.array_join("lines", " ").alias("words"), F.lit(True).alias("whole_text"))
+    whole = F.struct(_whole(F.col("lines")).alias("words"), F.lit(True).alias("whole_text"))
     single = F.transform("lines", lambda line: F.struct(line.alias("words"), F.lit(False).alias("whole_text")))
     units = lines.select("doc_id", F.explode(F.when(F.size("lines") > 1, F.concat(F.array(whole), single))
                                              .otherwise(F.array(whole))).alias("unit"))

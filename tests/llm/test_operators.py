@@ -105,3 +105,14 @@ def test_licenses_match_as_whole_texts_and_lines(spark, documents):
     other_mark = mit.replace("<year> <copyright holders>", "2021 A. Person").replace("sublicense", "Sub-License").upper()
     got = scan_licenses(documents(other_mark, "My text.\nReleased under the MIT licence!\nMore.", "Released under nothing", None, ""), known)
     assert sorted(map(tuple, got.collect())) == [(0, "MIT", True, 1), (1, "MIT", False, 1)]
+
+
+def test_licenses_match_with_other_titles_and_copyright_lines(spark, documents):
+    known = known_licenses(spark)
+    text = {r.license: r.text for r in known.where("length(text) > 100").collect()}
+    mit = text["MIT"][text["MIT"].index("Permission"):]
+    bsd = text["BSD-3-Clause"][text["BSD-3-Clause"].index("Redistribution"):]
+    isc = " ".join(text["ISC"].split()).replace("ISC License ", "").replace("above copyright", "above\ncopyright")
+    got = scan_licenses(documents(mit, "The MIT License (MIT)\n\nCopyright (c) Some Company\n\n" + mit,
+                                  "Copyright Some Company\nAll rights reserved.\n\n" + bsd, isc), known)
+    assert sorted(map(tuple, got.collect())) == [(0, "MIT", True, 1), (1, "MIT", True, 1), (2, "BSD-3-Clause", True, 1), (3, "ISC", True, 1)]
