@@ -16,6 +16,7 @@ SPELLINGS = {
     "organisation": "organization", "acknowledgement": "acknowledgment", "favour": "favor",
     "v2": "version 2", "v3": "version 3", "https": "http",
 }
+LAST_LINE = "END OF TERMS AND CONDITIONS"
 # Words that follow "copyright" in running text, where a line may begin with it.
 RUNNING = ("notices?|holders?|owners?|laws?|licen[sc]es?|statements?|interests?|treaty|treaties|act|rights?|status|protection|disclaimer|"
            "permission|ownership|doctrines|and|or|on|in|is|are|to|the|by|of|for|as|that|this|resulting|does|can|material|if|you|under|with|it|may|infringement")
@@ -38,7 +39,9 @@ def known_licenses(spark: SparkSession, folder: str | None = None) -> DataFrame:
         files = spark.read.text(folder, wholetext=True).select(F.input_file_name().alias("path"), F.col("value").alias("text"))
         return files.select(F.regexp_extract("path", r"([^/]+?)(?:\.[a-z_]+)?\.txt$", 1).alias("license"), "text")
     files = sorted((Path(__file__).parent / "licenses").glob("*.txt"))
-    rows = [(f.name.removesuffix(".txt").split("+")[0], f.read_text("utf-8")) for f in files]
+    texts = [(f.name.removesuffix(".txt").split("+")[0], f.read_text("utf-8")) for f in files]
+    # Many copies leave out what follows the terms: advice on how to apply them.
+    rows = texts + [(name, text[: text.index(LAST_LINE) + len(LAST_LINE)]) for name, text in texts if LAST_LINE in text]
     return spark.createDataFrame(rows, "license string, text string")
 
 

@@ -116,3 +116,15 @@ def test_licenses_match_with_other_titles_and_copyright_lines(spark, documents):
     got = scan_licenses(documents(mit, "The MIT License (MIT)\n\nCopyright (c) Some Company\n\n" + mit,
                                   "Copyright Some Company\nAll rights reserved.\n\n" + bsd, isc), known)
     assert sorted(map(tuple, got.collect())) == [(0, "MIT", True, 1), (1, "MIT", True, 1), (2, "BSD-3-Clause", True, 1), (3, "ISC", True, 1)]
+
+
+def test_long_licenses_and_official_notices_are_known(spark, documents):
+    known = known_licenses(spark)
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "Artistic-1.0-Perl"]
+    longest = {r.license: r.text for r in known.orderBy(F.length("text")).collect()}
+    notice = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+              "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    short = longest["GPL-3.0"].split("How to Apply These Terms")[0]
+    got = scan_licenses(documents(*(longest[n] for n in names), short, "My program.\n" + notice), known).where("whole_text or doc_id = 9")
+    assert all(len(longest[n]) > 5000 for n in names)
+    assert sorted(map(tuple, got.collect())) == [*((k, n, True, 1) for k, n in enumerate(names)), (8, "GPL-3.0", True, 1), (9, "GPL-3.0", False, 1)]
