@@ -10,7 +10,8 @@ they must agree somewhere in their first few shingles, and only documents that d
     shingle or a pair, whatever the shingles in which they may differ.
 3.  Documents with a common index entry share a bucket.  First some members of each bucket are
     compared with all others, which joins most copies without looking at all pairs.  Where a bucket
-    still holds several components, the documents outside the largest are compared with the others.
+    still holds several components, the documents outside the largest are compared with the others:
+    first each document is linked with one that looks similar, then what is still apart with all.
 4.  Sizes and bitmaps of fixed length rule out most pairs; full shingle sets confirm the rest.
 
 Equal sets count as one from the start.  Each of the steps is exact: no link can be missed.
@@ -18,6 +19,7 @@ Equal sets count as one from the start.  Each of the steps is exact: no link can
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.llm.components import connected_components
-from fundflow.llm.tables import read, saved
+from fundflow.llm.tables import among, read, saved
 from fundflow.llm.words import blocks_of_words, mix, shingle_sets
 
 SHINGLE_WORDS = 3
@@ -35,8 +37,12 @@ SIMILARITY_PERCENT = 90
 # Shingles are counted in this many places; the counts are sent to all tasks (4 MB).
 COUNTERS = 1 << 20
 SLICE_COUNTERS = 1 << 12
-BITMAP_BITS = 2048
-STAR_ROUNDS = 3
+BITMAP_BITS = 1024
+# Documents are indexed apart by size: the largest of a level is this many times the smallest.
+LEVEL_RATIO = 1.5
+# Rounds that compare one member of each bucket with the others, and rounds that give each document one partner.
+STAR_ROUNDS = 1
+PARTNER_ROUNDS = 1
 BLOCK_ROWS = 8192
 
 
@@ -50,7 +56,7 @@ def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in blocks_of_words(batch.column(0)):
             counts += np.bincount(_place(np.concatenate(shingle_sets(words, SHINGLE_WORDS))), minlength=COUNTERS)
-    slices = counts.reshape(-1, SLICE_COUNTERS)
+    slices = np.minimum(counts, 2**31 - 1).astype(np.int32).reshape(-1, SLICE_COUNTERS)
     used = np.flatnonzero(slices.any(1))
     yield pa.RecordBatch.from_arrays(
         [pa.array(used, pa.int32()), pa.array([slices[k].tobytes() for k in used], pa.binary())], ["slice", "counts"])
@@ -60,7 +66,7 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            totals[k] = totals.get(k, 0) + np.frombuffer(counts, np.int64)
+            totals[k] = totals.get(k, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
     yield pa.RecordBatch.from_arrays(
         [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["slice", "counts"])
 
@@ -79,9 +85,9 @@ def _may_miss(size: int) -> int:
 
 
 def _levels(size: int) -> set[int]:
-    """The powers of two at or below the sizes that a similar set can have.  Two similar sets share one."""
+    """The levels of the sizes that a similar set can have, one or two.  Two similar sets share one."""
     least, most = -(-size * SIMILARITY_PERCENT // 100), size * 100 // SIMILARITY_PERCENT
-    return {least.bit_length() - 1, most.bit_length() - 1}
+    return {int(math.log(least, LEVEL_RATIO)), int(math.log(most, LEVEL_RATIO))}
 
 
 def index_entries(shingles: np.ndarray, counts: np.ndarray, frequent: float) -> np.ndarray:
@@ -101,15 +107,16 @@ def index_entries(shingles: np.ndarray, counts: np.ndarray, frequent: float) ->
     shingles, common = shingles[order], tally[order] > frequent
     entries = []
     for level in _levels(size):
-        classes = (mix(shingles) % np.uint64(max(1, _may_miss(1 << level)))).astype(np.int64)
+        classes = (mix(shingles) % np.uint64(max(1, _may_miss(int(LEVEL_RATIO**level))))).astype(np.int64)
         opens = np.zeros(size, bool)
         at = np.flatnonzero(common)
         opens[at[np.unique(classes[at], return_index=True)[1]]] = True
         end = int(np.searchsorted(np.cumsum(~opens), _may_miss(size) + 1)) + 1
-        entries.append(shingles[:end][~common[:end]])
-        pairs, kinds = shingles[:end][common[:end]], classes[:end][common[:end]]
+        entry = mix(shingles[:end] + np.uint64(level))
+        entries.append(entry[~common[:end]])
+        pairs, kinds = entry[common[:end]], classes[:end][common[:end]]
         by_class = np.argsort(kinds, kind="stable")
-        pairs, kinds = mix(pairs[by_class] + np.uint64(level)), kinds[by_class]
+        pairs, kinds = pairs[by_class], kinds[by_class]
         for step in range(1, len(kinds)):
             same = kinds[step:] == kinds[:-step]
             if not same.any():
@@ -162,8 +169,8 @@ def _similar_sizes(a: Column, b: Column) -> Column:
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = saved(pairs.distinct())
-    involved = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    sets = saved(texts.join(involved, "doc", "left_semi").mapInArrow(_sets, "doc long, shingles array<long>"))
+    involved = pairs.select("a").union(pairs.select("b"))
+    sets = saved(among(texts, involved, "doc").mapInArrow(_sets, "doc long, shingles array<long>"))
     left, right = (sets.select(F.col("doc").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     return saved(pairs.join(left, "a").join(right, "b")
@@ -219,10 +226,11 @@ def _close(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (100 + SIMILARITY_PERCENT) * bits <= (100 - SIMILARITY_PERCENT) * sizes
 
 
-def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _block_pairs(batches: Iterator[pa.RecordBatch], first_only: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of different components that may be similar, of rows sorted by (bucket, chunk, slice, target).
 
-    A block's probes come first and are held, sorted by size; its targets stream past them.
+    A block's probes come first and are held, sorted by size; its targets stream past them.  With
+    ``first_only`` each target is paired with one document of the smallest component alone.
     """
     block, parts, probes = None, [], None
     for batch in batches:
@@ -246,13 +254,16 @@ def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             end = np.searchsorted(SIMILARITY_PERCENT * sizes, 100 * rows[2], "right")
             for d, c, n, m, i, j in zip(*rows, first, end, strict=True):
                 near = np.flatnonzero((labels[i:j] != c) & _close(bitmaps[i:j], m, sizes[i:j] + n)) + i
+                if first_only and len(near):
+                    near = near[[labels[near].argmin()]]
                 found.append(np.stack([np.minimum(docs[near], d), np.maximum(docs[near], d)]))
         pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], 1)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
-def _remaining_pairs(open_rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """Pairs (a, b) between the documents outside a bucket's main component and all others of the bucket."""
+def _remaining_pairs(open_rows: DataFrame, marks: DataFrame, first_only: bool) -> DataFrame:
+    """Pairs (a, b) between the documents outside a bucket's main component and all others of the
+    bucket; with ``first_only`` one for each document and block."""
     rows = open_rows.join(marks, "doc").withColumns({
         "chunks": F.ceil(F.col("others") / BLOCK_ROWS).cast("int"), "slices": F.ceil(F.col("n") / BLOCK_ROWS).cast("int")})
     chunk, part = (F.pmod(F.xxhash64("doc", F.lit(k)), F.col(c)).cast("int") for k, c in ((1, "chunks"), (2, "slices")))
@@ -263,7 +274,7 @@ def _remaining_pairs(open_rows: DataFrame, marks: DataFrame) -> DataFrame:
         "bucket", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), part.alias("slice"), F.lit(1).alias("target"), *rest)
     block = ("bucket", "chunk", "slice")
     return (probes.union(targets).repartition(*block).sortWithinPartitions(*block, "target")
-            .mapInArrow(_block_pairs, "a long, b long").distinct())
+            .mapInArrow(lambda batches: _block_pairs(batches, first_only), "a long, b long").distinct())
 
 
 def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -283,15 +294,20 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
                    .where("doc != leader").select(F.col("leader").alias("a"), F.col("doc").alias("b"), "size", "digest"))
     singles = usable.join(copies.withColumnRenamed("b", "doc"), ["doc", "size", "digest"], "left_anti")
     entries = singles.select("doc", F.explode("entries").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    # copies share most of their entries: of buckets with the same documents one is enough
+    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first"), F.bit_xor(F.xxhash64("doc")).alias("docs"))
+    shared = shared.where("n > 1").groupBy("n", "first", "docs").agg(F.min("bucket").alias("bucket")).select("bucket")
     members = saved(entries.join(shared.repartition(F.xxhash64("bucket", F.lit(1))), "bucket"))
 
     marks, found, components = singles.select("doc", "size", "bitmap"), [copies.select("a", "b")], None
-    for turn in range(STAR_ROUNDS):
+    for turn in range(STAR_ROUNDS + PARTNER_ROUNDS + 1):
         members = _open_buckets(members, components)
-        found.append(_confirmed(_alike(_star_pairs(members, turn), marks), texts))
+        if turn == STAR_ROUNDS > 0:
+            members = members.where("n > 2")  # pairs are done
+        pairs = (_alike(_star_pairs(members, turn), marks) if turn < STAR_ROUNDS
+                 else _remaining_pairs(members, marks, first_only=turn < STAR_ROUNDS + PARTNER_ROUNDS))
+        found.append(_confirmed(pairs, texts))
         components = connected_components(reduce(DataFrame.union, found[1:]))
-    found.append(_confirmed(_remaining_pairs(_open_buckets(members, components), marks), texts))
 
     components = connected_components(reduce(DataFrame.union, found)).withColumnRenamed("node", "doc")
     return indexed.join(components, "doc", "left").select(

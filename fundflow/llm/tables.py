@@ -31,3 +31,13 @@ def without(documents: DataFrame, ids: DataFrame, most_broadcast: int = 1_000_00
     ids = saved(ids.select(F.col("doc_id").alias("gone")).distinct())
     gone = F.broadcast(ids) if ids.count() <= most_broadcast else ids
     return documents.join(gone, documents["doc_id"] == ids["gone"], "left_anti")
+
+
+def among(rows: DataFrame, ids: DataFrame, column: str, most_broadcast: int = 1_000_000) -> DataFrame:
+    """The ``rows`` whose ``column`` is one of ``ids`` (its first column).
+
+    As in ``without``, up to a million ids are sent to all executors after counting them.
+    """
+    ids = saved(ids.select(F.col(ids.columns[0]).alias("wanted")).distinct())
+    wanted = F.broadcast(ids) if ids.count() <= most_broadcast else ids
+    return rows.join(wanted, rows[column] == ids["wanted"], "left_semi")

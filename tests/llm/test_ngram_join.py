@@ -51,9 +51,10 @@ def made_up_texts():
             prose(5, 5000), edited(prose(5, 5000), 9, 60), edited(prose(5, 5000), 10, 300), chain[0].upper()]
 
 
-@pytest.mark.parametrize("star_rounds", [0, 3])
-def test_components_equal_brute_force(documents, monkeypatch, star_rounds):
-    monkeypatch.setattr(ngram_join, "STAR_ROUNDS", star_rounds)
+@pytest.mark.parametrize("rounds", [0, 1])
+def test_components_equal_brute_force(documents, monkeypatch, rounds):
+    monkeypatch.setattr(ngram_join, "STAR_ROUNDS", rounds)
+    monkeypatch.setattr(ngram_join, "PARTNER_ROUNDS", rounds)
     monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 7)
     texts = made_up_texts()
     random.Random(6).shuffle(texts)
