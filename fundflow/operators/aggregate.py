@@ -14,20 +14,29 @@ WIDE_AMOUNT = DecimalType(38, 0)
 FLOW_COLUMNS = ("business_date", "flow", "source", "direction", "party", "bank", "branch", "amount")
 
 
+def carried(df: DataFrame) -> list[str]:
+    """The columns that a flow carries from its source to its result: the business day, and if the
+    source has them the day of the payment and the reference of the source row."""
+    return [c for c in ("business_date", "event_day", "source_ref") if c in df.columns]
+
+
 def sum_by(df: DataFrame, keys: Sequence[str | Column], amount: str | Column, out: str = "amount") -> DataFrame:
     """Grouped sum; NULL keys form their own group; the sum ignores NULLs and is NULL when all are.
 
     Spark plans this as a partial aggregate before the shuffle and a final one
-    after it, so a hot key is combined on the map side.
+    after it, so a hot key is combined on the map side.  Rows with a ``source_ref``
+    are to be traced and stay as they are.
     """
     a = F.col(amount) if isinstance(amount, str) else amount
+    if "source_ref" in df.columns:
+        return df.select(*keys, a.alias(out))
     return df.groupBy(*keys).agg(F.sum(a).alias(out))
 
 
 def flow_result(df: DataFrame, flow: str, source: str, direction: str) -> DataFrame:
     """Label grouped rows (business_date, party, bank, branch, amount) with the flow schema."""
     return df.select(
-        F.col("business_date"),
+        *carried(df),
         F.lit(flow).alias("flow"),
         F.lit(source).alias("source"),
         F.lit(direction).alias("direction"),

@@ -6,11 +6,15 @@ reports define.  No join is forced to broadcast: Spark broadcasts a side
 when its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (and
 adaptive execution re-checks at run time), and otherwise shuffles both sides,
 so a lookup that grows with the bank stays safe.
+
+A lookup may hold one copy for each day, told apart by ``copy_day`` (see
+``sources.tables``).  A payment then meets only the copy of its own business day, so
+a day's reports do not depend on the other days of a run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.functions import strip
@@ -18,6 +22,15 @@ from fundflow.functions import strip
 CARD_TABLES = ("debit", "voucher", "gift")
 
 
+def _copy_day(lookup: DataFrame) -> list[str]:
+    return ["copy_day"] if "copy_day" in lookup.columns else []
+
+
+def same_day_copy(on: Column, payments: DataFrame, lookup: DataFrame) -> Column:
+    """The join condition ``on``, for the lookup's copy of the payment's business day if it has several."""
+    return on & (payments["business_date"] == lookup["copy_day"]) if _copy_day(lookup) else on
+
+
 def card_registry(debit: DataFrame, voucher: DataFrame, gift: DataFrame) -> DataFrame:
     """One card lookup from the three registries, duplicates kept.
 
@@ -27,6 +40,7 @@ def card_registry(debit: DataFrame, voucher: DataFrame, gift: DataFrame) -> Data
     def part(df: DataFrame, kind: str) -> DataFrame:
         custno = F.lit(None).cast("string") if kind == "gift" else F.col("CUSTNO")
         return df.select(
+            *_copy_day(df),
             F.lit(kind).alias("card_table"),
             strip("CARDNO").alias("cardno"),
             F.col("ACNO").alias("acno"),
@@ -40,20 +54,21 @@ def card_registry(debit: DataFrame, voucher: DataFrame, gift: DataFrame) -> Data
 def bank_directory(codes: DataFrame) -> DataFrame:
     """Settlement BIC to bank name, cut from the code list (duplicates kept)."""
     return codes.where((F.col("TableName") == "SATNA") & (F.col("FieldName") == "BIC_CODE")).select(
-        strip("ValueCode").alias("bic"), F.col("Description").alias("bank_name")
+        *_copy_day(codes), strip("ValueCode").alias("bic"), F.col("Description").alias("bank_name")
     )
 
 
 def account_owner(accounts: DataFrame) -> DataFrame:
     """Cleaned account-to-customer lookup, one row per accounts row."""
-    return accounts.select(strip("ACNO").alias("acno"), strip("CUSTNO").alias("custno"))
+    return accounts.select(*_copy_day(accounts), strip("ACNO").alias("acno"), strip("CUSTNO").alias("custno"))
 
 
 def with_account_owner(df: DataFrame, accounts: DataFrame, acc_col: str = "acc") -> DataFrame:
     """Add ``custno``, the owner of the trimmed account in ``acc_col``; every owner row adds a row
     (a joint account appears once per owner) and an unknown account keeps one row with NULL."""
     owners = account_owner(accounts).withColumnRenamed("acno", "_owner_acno")
-    return df.join(owners, df[acc_col] == owners["_owner_acno"], "left").drop("_owner_acno")
+    on = same_day_copy(df[acc_col] == owners["_owner_acno"], df, owners)
+    return df.join(owners, on, "left").drop("_owner_acno", "copy_day")
 
 
 def account_fanout(accounts: DataFrame) -> DataFrame:
@@ -63,26 +78,27 @@ def account_fanout(accounts: DataFrame) -> DataFrame:
     to this unique-key table and weighting the amount by ``owner_rows`` gives
     the same sums without materialising the fan-out.
     """
-    return account_owner(accounts).groupBy("acno").agg(F.count(F.lit(1)).alias("owner_rows"))
+    return account_owner(accounts).groupBy(*_copy_day(accounts), "acno").agg(F.count(F.lit(1)).alias("owner_rows"))
 
 
 def with_account_fanout(df: DataFrame, accounts: DataFrame, acc_col: str = "acc") -> DataFrame:
     """Add ``weight`` = number of accounts rows whose trimmed ACNO equals ``acc_col`` (1 when none)."""
     fan = account_fanout(accounts)
-    joined = df.join(fan, df[acc_col] == fan["acno"], "left")
-    return joined.withColumn("weight", F.coalesce(F.col("owner_rows"), F.lit(1))).drop("acno", "owner_rows")
+    joined = df.join(fan, same_day_copy(df[acc_col] == fan["acno"], df, fan), "left")
+    return joined.withColumn("weight", F.coalesce(F.col("owner_rows"), F.lit(1))).drop("acno", "owner_rows", "copy_day")
 
 
 def with_bank_name(df: DataFrame, codes: DataFrame, bic_col: str, out: str = "bank_name") -> DataFrame:
     """Look a BIC column up in the bank directory; unmatched rows keep a NULL name."""
     directory = bank_directory(codes).withColumnRenamed("bic", "_dir_bic").withColumnRenamed("bank_name", out)
-    return df.join(directory, df[bic_col] == directory["_dir_bic"], "left").drop("_dir_bic")
+    on = same_day_copy(df[bic_col] == directory["_dir_bic"], df, directory)
+    return df.join(directory, on, "left").drop("_dir_bic", "copy_day")
 
 
 def with_card(df: DataFrame, registry: DataFrame, pan_col: str = "pan") -> DataFrame:
     """Add the card's registry fields (card_table, acno, branch, custno); each match adds a row."""
     reg = registry.withColumnRenamed("branch", "card_branch")
-    return df.join(reg, df[pan_col] == reg["cardno"], "left").drop("cardno")
+    return df.join(reg, same_day_copy(df[pan_col] == reg["cardno"], df, reg), "left").drop("cardno", "copy_day")
 
 
 def with_postings(cheques: DataFrame, postings: DataFrame, mode: str = "rows") -> DataFrame:

@@ -10,17 +10,20 @@ transactions once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundflow.functions import pad_code, prefix, strip
 from fundflow.operators.aggregate import WIDE_AMOUNT
 from fundflow.operators.lookups import card_registry
-from fundflow.operators.output import write_days
+from fundflow.operators.output import write_days, written_days
 from fundflow.operators.skew import salted_left_join
 from fundflow.rules import Rules
+from fundflow.session import run_folder
 from fundflow.sources.schemas import CARD_TABLE_NAMES
-from fundflow.sources.tables import load_sources, read_table
+from fundflow.sources.tables import delivered_days, load_sources, read_table
 
 MICROS_PER_MINUTE = 60_000_000
 HOUR = 60 * MICROS_PER_MINUTE
@@ -192,10 +195,12 @@ def card_txn_conform(txns: DataFrame) -> DataFrame:
     )
 
 
-def write_card_txn_conform(spark: SparkSession, root: str, out: str) -> None:
+def write_card_txn_conform(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the conformed switch log as Parquet partitioned by business_date (days written replace
-    their partitions only)."""
-    write_days(card_txn_conform(read_table(spark, root, "card_txns")), out)
+    their partitions only); returns it as written."""
+    rows = card_txn_conform(read_table(spark, root, "card_txns"))
+    write_days(rows, out)
+    return spark.read.schema(rows.schema).parquet(out).select(rows.columns)
 
 
 def unknown_card_txns(txns: DataFrame, registry: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -228,12 +233,22 @@ def txn_quarantine(txns: DataFrame) -> DataFrame:
         F.col("reason").isNotNull())
 
 
-def split_quarantine(spark: SparkSession, root: str, clean_out: str, quarantine_out: str) -> None:
+def split_quarantine(spark: SparkSession, root: str, clean_out: str, quarantine_out: str,
+                     days: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Write passing switch-log rows to ``clean_out`` and failing rows with their reason to
-    ``quarantine_out`` (both Parquet partitioned by business_date)."""
-    tagged = read_table(spark, root, "card_txns").withColumn("reason", _quarantine_reason())
-    write_days(tagged.where(F.col("reason").isNull()).drop("reason"), clean_out)
-    write_days(tagged.where(F.col("reason").isNotNull()), quarantine_out)
+    ``quarantine_out``, both Parquet partitioned by business_date.
+
+    A rerun replaces the ``days`` written (default: all days of the log) in both tables, also where
+    it finds no such rows any more.  Returns all rows of the two tables as written.
+    """
+    txns = read_table(spark, root, "card_txns", days)
+    days = days or [r["business_date"] for r in delivered_days(spark, root, "card_txns").collect()]
+    tagged = txns.withColumn("reason", _quarantine_reason())
+    for rows, out in ((tagged.where(F.col("reason").isNull()).drop("reason"), clean_out),
+                      (tagged.where(F.col("reason").isNotNull()), quarantine_out)):
+        write_days(rows, out, days=sorted(written_days(spark, out) & set(days)))
+    clean, failed = spark.read.schema(txns.schema).parquet(clean_out), spark.read.schema(tagged.schema).parquet(quarantine_out)
+    return clean.where(F.col("CardNo").isNotNull()), failed.where(F.col("reason").isNotNull())
 
 
 # ------------------------------------------------------------------ entry points
@@ -288,8 +303,9 @@ def card_txn_enriched_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_txn_conform_report(spark: SparkSession, root: str) -> DataFrame:
-    """A cleaned, typed copy of the switch log."""
-    return card_txn_conform(_txns(spark, root))
+    """A cleaned, typed copy of the switch log, written by day into a fresh folder under the session's
+    checkpoint directory."""
+    return write_card_txn_conform(spark, root, run_folder(spark, "card_txn_conform"))
 
 
 def unknown_card_txns_report(spark: SparkSession, root: str, rules: Rules | None = None) -> DataFrame:
@@ -298,5 +314,11 @@ def unknown_card_txns_report(spark: SparkSession, root: str, rules: Rules | None
 
 
 def txn_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
-    """Switch-log rows that cannot be reported, with the first failed rule."""
-    return txn_quarantine(_txns(spark, root))
+    """Switch-log rows that cannot be reported, with the first failed rule.
+
+    Passing and failing rows are written to a table each, in a fresh folder under the session's
+    checkpoint directory.
+    """
+    folder = run_folder(spark, "txn_quarantine")
+    _, failed = split_quarantine(spark, root, f"{folder}/clean", f"{folder}/quarantine")
+    return failed.select("TxnSeq", "business_date", "reason")

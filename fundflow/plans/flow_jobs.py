@@ -30,13 +30,13 @@ def _rules(spark: SparkSession, rules: Rules | None) -> Rules:
     return rules or Rules.from_conf(spark)
 
 
-def _registry(spark: SparkSession, root: str) -> DataFrame:
-    return card_registry(*load_sources(spark, root, tables=CARD_TABLE_NAMES).values())
+def _registry(spark: SparkSession, root: str, days: Days) -> DataFrame:
+    return card_registry(*load_sources(spark, root, days, CARD_TABLE_NAMES, daily_copies=True).values())
 
 
 def _cheque_tables(spark: SparkSession, root: str, days: Days) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, root, "cheques", days), read_table(spark, root, "cheque_postings", days),
-            read_table(spark, root, "accounts"))
+            read_table(spark, root, "accounts", days, daily_copies=True))
 
 
 def ach_in_report(spark: SparkSession, root: str, days: Days = None, rules: Rules | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def cheque_out_coded_report(spark: SparkSession, root: str, days: Days = None,
 
 
 def _rtgs_tables(spark: SparkSession, root: str, days: Days) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, root, "rtgs_messages", days), read_table(spark, root, "code_list")
+    return read_table(spark, root, "rtgs_messages", days), read_table(spark, root, "code_list", days, daily_copies=True)
 
 
 def rtgs_in_report(spark: SparkSession, root: str, days: Days = None, rules: Rules | None = None) -> DataFrame:
@@ -123,7 +123,7 @@ def pos_in_corrected_report(spark: SparkSession, root: str, days: Days = None,
 
 
 def _card_job(spec_fn, spark: SparkSession, root: str, days: Days, rules: Rules | None) -> DataFrame:
-    return spec_fn(read_table(spark, root, "card_txns", days), _registry(spark, root), _rules(spark, rules))
+    return spec_fn(read_table(spark, root, "card_txns", days), _registry(spark, root, days), _rules(spark, rules))
 
 
 def pos_out_report(spark: SparkSession, root: str, days: Days = None, rules: Rules | None = None) -> DataFrame:
@@ -162,13 +162,13 @@ def switch_out_corrected_report(spark: SparkSession, root: str, days: Days = Non
 def daily_ledger_report(spark: SparkSession, root: str, days: Days = None,
                         rules: Rules | None = None) -> DataFrame:
     """All twelve flows, as established, for every day read."""
-    return lg.ledger(load_sources(spark, root, days, lg.LEDGER_TABLES), _rules(spark, rules), corrected=False)
+    return lg.ledger(load_sources(spark, root, days, lg.LEDGER_TABLES, daily_copies=True), _rules(spark, rules), corrected=False)
 
 
 def daily_ledger_corrected_report(spark: SparkSession, root: str, days: Days = None,
                                   rules: Rules | None = None) -> DataFrame:
     """All twelve flows with every suspected logic error corrected, so directions can be netted."""
-    return lg.ledger(load_sources(spark, root, days, lg.LEDGER_TABLES), _rules(spark, rules), corrected=True)
+    return lg.ledger(load_sources(spark, root, days, lg.LEDGER_TABLES, daily_copies=True), _rules(spark, rules), corrected=True)
 
 
 def flow_control_totals_report(spark: SparkSession, root: str, days: Days = None,

@@ -5,7 +5,9 @@ returns the shared flow schema::
 
     business_date, flow, source, direction, party, bank, branch, amount decimal(30,0)
 
-summed per business day, so one call reports any number of days.  The
+summed per business day, so one call reports any number of days.  Sources that
+also carry an ``event_day`` are summed per business day and event day; sources
+with a ``source_ref`` are not summed at all, so each row can be traced.  The
 ``as written`` flows reproduce the bank's established reports exactly,
 including their known quirks (an outgoing report labelled ``I``, a branch
 padded after grouping, ...); the ``*_corrected`` flows fix those quirks so that
@@ -33,8 +35,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.functions import account_cut, contains_any, pad_code, prefix, strip, strip_left, strip_right
-from fundflow.operators.aggregate import flow_result, sum_by
-from fundflow.operators.lookups import with_account_fanout, with_bank_name, with_postings
+from fundflow.operators.aggregate import carried, flow_result, sum_by
+from fundflow.operators.lookups import same_day_copy, with_account_fanout, with_bank_name, with_postings
+from fundflow.operators.skew import salted_left_join
 from fundflow.rules import Rules
 
 
@@ -53,9 +56,9 @@ def _same_day(event_day: Column, rules: Rules) -> Column:
 def _ach(df: DataFrame, account: Column, rules: Rules, flow: str, direction: str, event_day: Column) -> DataFrame:
     df = df.where(_same_day(event_day, rules))
     rows = df.select(
-        "business_date", account.alias("party"), F.col("SenderBank").alias("bank"), F.col("Amount")
+        *carried(df), account.alias("party"), F.col("SenderBank").alias("bank"), F.col("Amount")
     ).where(F.col("party") != rules.house_account)
-    grouped = sum_by(rows, ["business_date", "party", "bank"], "Amount").withColumn("branch", _null_str())
+    grouped = sum_by(rows, [*carried(df), "party", "bank"], "Amount").withColumn("branch", _null_str())
     return flow_result(grouped, flow, "paya", direction)
 
 
@@ -79,9 +82,9 @@ def ach_out_corrected(debits: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def _pos_in(settlements: DataFrame, iban: Column, source: str) -> DataFrame:
     rows = settlements.select(
-        "business_date", account_cut(iban).alias("party"), F.col("PspCode").alias("bank"), "AmountShaparak"
+        *carried(settlements), account_cut(iban).alias("party"), F.col("PspCode").alias("bank"), "AmountShaparak"
     )
-    grouped = sum_by(rows, ["business_date", "party", "bank"], "AmountShaparak").withColumn("branch", _null_str())
+    grouped = sum_by(rows, [*carried(rows), "party", "bank"], "AmountShaparak").withColumn("branch", _null_str())
     return flow_result(grouped, "pos_in", source, "I")
 
 
@@ -115,7 +118,7 @@ def _incoming_cheque_rows(cheques: DataFrame, rules: Rules) -> DataFrame:
         & _cleared(rules)
         & (F.col("BenefMeliCode") != rules.own_national_id)
     ).select(
-        "business_date",
+        *carried(cheques),
         F.col("ChqType").contains(rules.coded_token).alias("coded"),
         account_cut(strip_right("BenefSheba")).alias("party"),
         F.col("OrderBankName").alias("bank"),
@@ -126,7 +129,7 @@ def _incoming_cheque_rows(cheques: DataFrame, rules: Rules) -> DataFrame:
 
 def _cheque_in(cheques: DataFrame, rules: Rules, coded: bool, flow: str, source: str) -> DataFrame:
     rows = _incoming_cheque_rows(cheques, rules).where(F.col("coded") == coded)
-    return flow_result(sum_by(rows, ["business_date", "party", "bank", "branch"], "Amount"), flow, source, "I")
+    return flow_result(sum_by(rows, [*carried(rows), "party", "bank", "branch"], "Amount"), flow, source, "I")
 
 
 def cheque_in_plain(cheques: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -144,10 +147,10 @@ def cheque_in_flows(cheques: DataFrame, rules: Rules = Rules()) -> DataFrame:
     report it feeds, so the result is the union of :func:`cheque_in_plain` and
     :func:`cheque_in_coded`."""
     rows = _incoming_cheque_rows(cheques, rules).where(F.col("coded").isNotNull())
-    grouped = sum_by(rows, ["business_date", "coded", "party", "bank", "branch"], "Amount")
+    grouped = sum_by(rows, [*carried(rows), "coded", "party", "bank", "branch"], "Amount")
     coded = F.col("coded")
     return grouped.select(
-        "business_date",
+        *carried(rows),
         F.when(coded, F.lit("cheque_in_coded")).otherwise(F.lit("cheque_in_plain")).alias("flow"),
         F.when(coded, F.lit("chakavak_rz")).otherwise(F.lit("chakavak_non")).alias("source"),
         F.lit("I").alias("direction"),
@@ -180,9 +183,12 @@ def _cheque_out(
     amount: Column,
 ) -> DataFrame:
     base = outgoing_cheques(cheques, rules, coded)
-    rows = with_account_fanout(with_postings(base, postings, mode), accounts, "acc")
+    traced = "source_ref" in cheques.columns
+    rows = with_account_fanout(with_postings(base, postings, "rows" if traced and mode == "sums" else mode), accounts, "acc")
+    if traced:  # one row for each account row that the amount counts for
+        rows = rows.withColumn("weight", F.explode(F.array_repeat(F.lit(1), F.col("weight").cast("int"))))
     return rows.select(
-        "business_date",
+        *carried(cheques),
         F.coalesce(F.col("acc"), F.col("BenefMeliCode")).alias("party"),
         bank.alias("bank"),
         branch.alias("branch"),
@@ -203,7 +209,7 @@ def cheque_out_plain(
         cheques, postings, accounts, rules, coded=False, mode="accounts",
         bank=F.col("OrderBankName"), branch=pad_code("BenefBrCode"), amount=F.col("Amount"),
     )
-    grouped = sum_by(rows, ["business_date", "party", "bank", "branch"], "amount").withColumn("branch", _null_str())
+    grouped = sum_by(rows, [*carried(rows), "party", "bank", "branch"], "amount").withColumn("branch", _null_str())
     return flow_result(grouped, "cheque_out_plain", "chakavak_non", "O")
 
 
@@ -215,7 +221,7 @@ def cheque_out_plain_corrected(
         cheques, postings, accounts, rules, coded=False, mode="accounts",
         bank=F.col("BenefBankCode"), branch=pad_code("OrderBankBranch"), amount=F.col("Amount"),
     )
-    grouped = sum_by(rows, ["business_date", "party", "bank", "branch"], "amount")
+    grouped = sum_by(rows, [*carried(rows), "party", "bank", "branch"], "amount")
     return flow_result(grouped, "cheque_out_plain", "chakavak_non", "O")
 
 
@@ -227,7 +233,7 @@ def cheque_out_coded(
         cheques, postings, accounts, rules, coded=True, mode="sums",
         bank=F.col("BenefBankCode"), branch=pad_code("OrderBankBranch"), amount=F.col("posted"),
     )
-    grouped = sum_by(rows, ["business_date", "party", "bank", "branch"], "amount")
+    grouped = sum_by(rows, [*carried(rows), "party", "bank", "branch"], "amount")
     return flow_result(grouped, "cheque_out_coded", "chakavak_rz", "O")
 
 
@@ -260,7 +266,7 @@ def cheque_out_flows(cheques: DataFrame, postings: DataFrame, accounts: DataFram
     plain_bank = F.col("BenefBankCode") if corrected else F.col("OrderBankName")
     plain_branch = pad_code("OrderBankBranch") if corrected else pad_code("BenefBrCode")
     keyed = joined.select(
-        "business_date",
+        *carried(cheques),
         "coded",
         F.coalesce(F.col("acc"), F.col("BenefMeliCode")).alias("party"),
         F.when(is_coded, F.col("BenefBankCode")).otherwise(plain_bank).alias("bank"),
@@ -268,11 +274,11 @@ def cheque_out_flows(cheques: DataFrame, postings: DataFrame, accounts: DataFram
         F.when(is_coded, F.col("posted") * F.col("copies") * F.col("weight"))
         .otherwise(F.col("Amount") * F.col("weight")).alias("amount"),
     )
-    grouped = sum_by(keyed, ["business_date", "coded", "party", "bank", "branch_key"], "amount")
+    grouped = sum_by(keyed, [*carried(cheques), "coded", "party", "bank", "branch_key"], "amount")
     # the established plain report groups on the payee branch, then blanks it
     branch = F.col("branch_key") if corrected else F.when(is_coded, F.col("branch_key"))
     return grouped.select(
-        "business_date",
+        *carried(cheques),
         F.when(is_coded, F.lit("cheque_out_coded")).otherwise(F.lit("cheque_out_plain")).alias("flow"),
         F.when(is_coded, F.lit("chakavak_rz")).otherwise(F.lit("chakavak_non")).alias("source"),
         F.lit("O").alias("direction"),
@@ -330,10 +336,10 @@ def rtgs_specs(rules: Rules, corrected: bool) -> list[RtgsFlow]:
 def rtgs_flows(messages: DataFrame, codes: DataFrame, specs: Sequence[RtgsFlow], rules: Rules = Rules()) -> DataFrame:
     """Run one or more settlement flows as a single plan: one scan of the messages (a message may
     feed several flows), one bank-directory lookup, one grouped sum per (day, flow, party, bank)."""
-    keeps = [s.keep(rules) for s in specs]
+    keeps, days = [s.keep(rules) for s in specs], carried(messages)
     if len(specs) == 1:
         rows = messages.where(keeps[0]).select(
-            "business_date", F.lit(0).alias("spec"), specs[0].bic().alias("bic"), specs[0].party().alias("party"),
+            *days, F.lit(0).alias("spec"), specs[0].bic().alias("bic"), specs[0].party().alias("party"),
             "Amount")
     else:
         choices = F.array(*[
@@ -344,10 +350,10 @@ def rtgs_flows(messages: DataFrame, codes: DataFrame, specs: Sequence[RtgsFlow],
         for keep in keeps[1:]:
             any_flow = any_flow | keep
         rows = messages.where(any_flow).select(
-            "business_date", "Amount", F.explode(choices).alias("m")
-        ).where(F.col("m").isNotNull()).select("business_date", "m.*", "Amount")
+            *days, "Amount", F.explode(choices).alias("m")
+        ).where(F.col("m").isNotNull()).select(*days, "m.*", "Amount")
     named = with_bank_name(rows, codes, "bic").withColumn("bank", F.coalesce(F.col("bank_name"), F.col("bic")))
-    grouped = sum_by(named, ["business_date", "spec", "party", "bank"], "Amount")
+    grouped = sum_by(named, [*days, "spec", "party", "bank"], "Amount")
 
     def per_spec(value: Callable[[RtgsFlow], str]) -> Column:
         expr = None
@@ -357,7 +363,7 @@ def rtgs_flows(messages: DataFrame, codes: DataFrame, specs: Sequence[RtgsFlow],
         return expr
 
     return grouped.select(
-        "business_date", per_spec(lambda s: s.flow).alias("flow"), F.lit("satna").alias("source"),
+        *days, per_spec(lambda s: s.flow).alias("flow"), F.lit("satna").alias("source"),
         per_spec(lambda s: s.direction).alias("direction"), F.col("party").cast("string").alias("party"),
         F.col("bank").cast("string").alias("bank"), _null_str().alias("branch"),
         F.col("amount").cast("decimal(30,0)").alias("amount"),
@@ -562,7 +568,8 @@ def card_flows(txns: DataFrame, registry: DataFrame, specs: Sequence[CardFlow],
     pre-aggregated per (day, flow, card, transaction-side keys), joined once to
     the registry (each registry match adds a row), re-keyed per flow and summed.
     """
-    needed = ["business_date", "CardNo", "DestPan", "Branch", "AcquireBankCode", "ProcessCode",
+    days = carried(txns)
+    needed = [*days, "CardNo", "DestPan", "Branch", "AcquireBankCode", "ProcessCode",
               "TerminalTypeCode", "LocalOrShetab", "SuccessOrFailure", "Amount"]
     base = txns.select(*needed)
 
@@ -572,7 +579,7 @@ def card_flows(txns: DataFrame, registry: DataFrame, specs: Sequence[CardFlow],
 
     keeps = [s.keep(rules) for s in specs]
     if len(specs) == 1:
-        rows = base.where(keeps[0]).select("business_date", F.lit(0).alias("spec"), *keys(specs[0]), "Amount")
+        rows = base.where(keeps[0]).select(*days, F.lit(0).alias("spec"), *keys(specs[0]), "Amount")
     else:
         choices = F.array(*[
             F.when(keep, F.struct(F.lit(i).alias("spec"), *keys(s))) for i, (s, keep) in enumerate(zip(specs, keeps))
@@ -581,25 +588,28 @@ def card_flows(txns: DataFrame, registry: DataFrame, specs: Sequence[CardFlow],
         for keep in keeps[1:]:
             any_flow = any_flow | keep
         rows = base.where(any_flow).select(
-            "business_date", "Amount", F.explode(choices).alias("m")
-        ).where(F.col("m").isNotNull()).select("business_date", "m.*", "Amount")
-
-    pre = rows.groupBy("business_date", "spec", "pan", "k0", "k1", "k2").agg(F.sum("Amount").alias("amount"))
-    reg = registry.select("cardno", "acno", "custno", F.col("branch").alias("card_branch"))
-    joined = pre.join(reg, pre["pan"] == reg["cardno"], "left")
+            *days, "Amount", F.explode(choices).alias("m")
+        ).where(F.col("m").isNotNull()).select(*days, "m.*", "Amount")
+
+    pre = sum_by(rows, [*days, "spec", "pan", "k0", "k1", "k2"], "Amount")
+    reg = registry.withColumnRenamed("branch", "card_branch")
+    if "source_ref" in days:  # not summed, so a busy card's rows have to be split over tasks
+        card, copy = (F.concat(*c) for c in ((["copy_day", "cardno"], ["business_date", "pan"]) if "copy_day" in reg.columns
+                                             else (["cardno"], ["pan"])))
+        joined = salted_left_join(pre.withColumn("_pan", copy), reg.withColumn("_card", card), "_pan", "_card", "source_ref")
+    else:
+        joined = pre.join(reg, same_day_copy(pre["pan"] == reg["cardno"], pre, reg), "left")
     keyed = joined.select(
-        "business_date",
+        *days,
         "spec",
         _per_spec(specs, lambda s: s.party(rules)).alias("party"),
         _per_spec(specs, lambda s: s.bank(rules)).alias("bank"),
         _per_spec(specs, lambda s: s.branch_key(rules)).alias("branch_key"),
         "amount",
     )
-    grouped = keyed.groupBy("business_date", "spec", "party", "bank", "branch_key").agg(
-        F.sum("amount").alias("amount")
-    )
+    grouped = sum_by(keyed, [*days, "spec", "party", "bank", "branch_key"], "amount")
     return grouped.select(
-        "business_date",
+        *days,
         _per_spec(specs, lambda s: F.lit(s.flow)).alias("flow"),
         _per_spec(specs, lambda s: F.lit(s.source)).alias("source"),
         _per_spec(specs, lambda s: F.lit(s.direction)).alias("direction"),

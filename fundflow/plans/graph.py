@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions import account_cut, strip
+from fundflow.operators.aggregate import WIDE_AMOUNT
 from fundflow.session import checkpoint_root
-from fundflow.sources.tables import load_sources
+from fundflow.sources.tables import load_sources, read_table
 
 
 def _acct(c: str) -> Column:
@@ -54,25 +55,19 @@ def payment_edges_from(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ components
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each account with the least account (code-point order) of its undirected component.
+def _least_upstream(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, label): for each of ``nodes`` the least node from which ``links`` (src, dst) lead to it, itself included.
 
-    Min-label propagation with pointer jumping: every round a node takes the
-    least label among itself and its neighbours, then the label of its label.
-    Labels only ever name members of the component and shrink monotonically, so
-    the fixed point is the component minimum; jumping makes the number of
-    rounds logarithmic in the component diameter in practice.
+    Every round a node takes the least label among itself and the sources of its links, then the
+    label of its label, which also leads to it.  Labels shrink until nothing changes; taking the
+    label's label makes the number of rounds logarithmic in the longest way in practice.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    und = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = und.checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.join(und.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")), "node", "left") \
+    checkpoint_root(nodes.sparkSession)
+    links = links.checkpoint()
+    labels = nodes.join(links.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("m")), "node", "left") \
         .select("node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("label")).checkpoint()
     while True:
-        msgs = und.join(labels, und["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
+        msgs = links.join(labels, links["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         prop = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
         a, b = prop.alias("a"), prop.alias("b")
         jumped = a.join(b, F.col("a.label") == F.col("b.node"), "left").select(
@@ -83,8 +78,88 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
+            return labels
+
+
+def _both_ends(links: DataFrame) -> DataFrame:
+    return links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each account with the least account (code-point order) of its undirected component."""
+    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    und = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    return _least_upstream(_both_ends(edges), und).select(F.col("node").alias("account"), F.col("label").alias("component"))
+
+
+# ------------------------------------------------------------------ rings
+
+
+def strongly_connected(links: DataFrame) -> DataFrame:
+    """(node, ring) for every node that directed ``links`` (src, dst) lead away from and back to.
+
+    ``ring`` is the least node of those that reach each other.  Each round deals the nodes new random
+    ranks, then finds for every node the lowest rank upstream and the lowest downstream.  Where both
+    are one node, that node's ring is complete.  Nodes of one ring agree in both, so links between
+    nodes that do not are dropped, and the next round works on what is left.  Nodes without a link in
+    or without one out are dropped first, as they lie on no ring.  No paths or pairs of nodes are listed.
+    """
+    spark = links.sparkSession
+    checkpoint_root(spark)
+    left = links.where("src != dst").select("src", "dst").distinct().checkpoint()
+    rings, turn = spark.createDataFrame([], "node string, mark string"), 0
+    while True:
+        size = left.count()
+        while size:
+            left = (left.join(left.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+                    .join(left.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src", "dst").checkpoint())
+            size, before = left.count(), size
+            if size > 0.9 * before:
+                break
+        if not size:
             break
-    return labels.select(F.col("node").alias("account"), F.col("label").alias("component"))
+        # a rank is a node's name behind random digits, so that no two are equal
+        ranked = left.select(*(F.concat(F.lpad(F.hex(F.xxhash64(c, F.lit(turn))), 16, "0"), c).alias(c) for c in ("src", "dst"))).checkpoint()
+        nodes = _both_ends(ranked).checkpoint()
+        back = ranked.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        up, down = _least_upstream(nodes, ranked), _least_upstream(nodes, back)
+        ends = up.withColumnRenamed("label", "up").join(down.withColumnRenamed("label", "down"), "node").checkpoint()
+        rings = rings.union(ends.where("up = down").select(F.substr("node", F.lit(17)), "up")).checkpoint()
+        open_ends = ends.where("up != down")
+        a, b = (open_ends.select(F.col("node").alias(c), F.struct("up", "down").alias(f"{c}_ends")) for c in ("src", "dst"))
+        left = (ranked.join(a, "src").join(b, "dst").where("src_ends = dst_ends")
+                .select(*(F.substr(c, F.lit(17)).alias(c) for c in ("src", "dst"))).checkpoint())
+        turn += 1
+    names = rings.groupBy("mark").agg(F.min("node").alias("ring"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return rings.join(names, "mark").select("node", "ring")
+
+
+def card_transfers(txns: DataFrame) -> DataFrame:
+    """(TxnSeq, TxnTime, src, dst, amount): successful card-to-card transfers, each once.
+
+    Copies of a row count once.  Transfers without one of the cards, or from a card to itself, are left out.
+    """
+    rows = txns.where((strip("SuccessOrFailure") == "S") & strip("ProcessCode").startswith("46") & (F.col("Amount") > 0))
+    rows = rows.select("TxnSeq", "TxnTime", strip("CardNo").alias("src"), strip("DestPan").alias("dst"), F.col("Amount").alias("amount"))
+    return rows.where("src != '' and dst != '' and src != dst").dropDuplicates(["TxnSeq"])
+
+
+def card_transfer_rings(txns: DataFrame) -> DataFrame:
+    """Cards that pass money round in circles: (card, ring, cards, sent, received).
+
+    ``ring`` is the least card of the ring and ``cards`` their number; ``sent`` and ``received`` sum
+    the card's transfers to and from cards of its ring.
+    """
+    checkpoint_root(txns.sparkSession)
+    moved = card_transfers(txns).groupBy("src", "dst").agg(F.sum("amount").alias("amount")).checkpoint()
+    rings = strongly_connected(moved).checkpoint()
+    a, b = (rings.select(F.col("node").alias(c), F.col("ring").alias(f"{c}_ring")) for c in ("src", "dst"))
+    inside = moved.join(a, "src").join(b, "dst").where("src_ring = dst_ring")
+    sums = inside.select(F.col("src").alias("node"), F.col("amount").alias("sent"), F.lit(None).alias("received")).union(
+        inside.select("dst", F.lit(None), "amount")).groupBy("node").agg(
+        *(F.sum(c).cast(WIDE_AMOUNT).alias(c) for c in ("sent", "received")))
+    sizes = rings.groupBy("ring").agg(F.count(F.lit(1)).alias("cards"))
+    return rings.join(sizes, "ring").join(sums, "node").select(F.col("node").alias("card"), "ring", "cards", "sent", "received")
 
 
 # ------------------------------------------------------------------ PageRank
@@ -183,3 +258,8 @@ def fund_trace_from_account_report(spark: SparkSession, root: str, start: str =
                                    max_hops: int = 4) -> DataFrame:
     """Every account reachable from ``start`` (default: the house account) within four payment hops."""
     return trace_from(payment_edges_from(spark, root), start, max_hops)
+
+
+def card_transfer_rings_report(spark: SparkSession, root: str) -> DataFrame:
+    """Cards that pass money round in circles through card-to-card transfers."""
+    return card_transfer_rings(read_table(spark, root, "card_txns"))

@@ -18,13 +18,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.operators.aggregate import WIDE_AMOUNT
 from fundflow.operators.lookups import card_registry
-from fundflow.operators.output import write_days
+from fundflow.operators.output import write_days, written_days
 from fundflow.plans import flows as fl
 from fundflow.rules import Rules
 from fundflow.sources.schemas import DATED_TABLES
@@ -116,31 +115,11 @@ def read_control(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CONTROL_SCHEMA).parquet(path).where(F.col("flow").isNotNull())
 
 
-def _with_day_marks(rows: DataFrame, days: list[str]) -> DataFrame:
-    """``rows`` and one row per day that holds the day alone.
-
-    The mark makes the writer replace the partition of a day that has no rows (any more), and
-    records that the day was done.  Readers pass over it.
-    """
-    marks = rows.sparkSession.createDataFrame([(d,) for d in days], "business_date string")
-    return rows.unionByName(marks, allowMissingColumns=True)
-
-
-def _recorded_days(spark: SparkSession, control_path: str) -> set[str]:
-    try:
-        rows = spark.read.schema(CONTROL_SCHEMA).parquet(control_path).select("business_date").distinct().collect()
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return set()
-    return {r["business_date"] for r in rows}
-
-
 def _write_chunk(rows: DataFrame, days: list[str], ledger_path: str, control_path: str, replace_totals: bool) -> None:
     """Write the ledger ``rows`` of ``days``, then the control totals of what was written."""
-    write_days(_with_day_marks(rows, days), ledger_path)
+    write_days(rows, ledger_path, days=days)
     written = read_ledger(rows.sparkSession, ledger_path).where(F.col("business_date").isin(days))
-    write_days(_with_day_marks(flow_control_totals(written), days), control_path, append=not replace_totals)
+    write_days(flow_control_totals(written), control_path, append=not replace_totals, days=days)
 
 
 def write_ledger(
@@ -152,6 +131,7 @@ def write_ledger(
     rules: Rules | None = None,
     rerun: bool = False,
     days_per_job: int = 31,
+    layout: str | None = None,
 ) -> DataFrame:
     """Write the ledger for ``days`` (default: every day of the sources) under ``out``.
 
@@ -175,24 +155,40 @@ def write_ledger(
     ledger_path, control_path = (f"{out.rstrip('/')}/{kind}{'_corrected' * corrected}" for kind in ("ledger", "control"))
     if days is None:
         every_day = reduce(DataFrame.union, [
-            delivered_days(spark, root, name) for name in DATED_TABLES]).distinct()
+            delivered_days(spark, root, name, layout) for name in DATED_TABLES]).distinct()
         wanted = sorted(r["business_date"] for r in every_day.collect())
     else:
         wanted = sorted([days] if isinstance(days, str) else set(days))
-    done = set() if rerun else _recorded_days(spark, control_path)
+    done = set() if rerun else written_days(spark, control_path)
     pending = [d for d in wanted if d not in done]
     step = max(1, days_per_job)
     for i in range(0, len(pending), step):
         chunk = pending[i:i + step]
         # a chunk holding every day of the sources needs no day filter at all
         whole = days is None and len(chunk) == len(wanted)
-        rows = ledger(load_sources(spark, root, None if whole else chunk, LEDGER_TABLES), rules, corrected)
+        rows = ledger(load_sources(spark, root, None if whole else chunk, LEDGER_TABLES, layout, daily_copies=True), rules, corrected)
         # a rerun replaces the chunk's control rows; a first run appends them
         _write_chunk(rows, chunk, ledger_path, control_path, replace_totals=rerun)
     return read_control(spark, control_path).where(F.col("business_date").isin(wanted)).select(
         "business_date", "flow", "total_amount", "result_rows", "amount_rows")
 
 
+def backfill_ledger(spark: SparkSession, root: str, out: str, first: str | None = None, last: str | None = None,
+                    rules: Rules | None = None) -> DataFrame:
+    """Rebuild the established ledger for the days from ``first`` to ``last`` (default: all days).
+
+    Each day is read from its own folders, ``<root>/<day>/<table>``, with the card and account
+    registries and the code list as they stood on that day.  So a day's rows are the same whether it
+    is rebuilt alone or with others.  Returns the rows of the range as written under ``out``.
+    """
+    days = sorted(r["business_date"] for r in reduce(DataFrame.union, [
+        delivered_days(spark, root, name, "dated") for name in DATED_TABLES]).distinct().collect())
+    days = [d for d in days if (first or d) <= d <= (last or d)]
+    write_ledger(spark, root, out, days, corrected=False, rules=rules, rerun=True, layout="dated")
+    rows = read_ledger(spark, f"{out.rstrip('/')}/ledger").where(F.col("business_date").isin(days))
+    return rows.select("business_date", "flow", "source", "direction", "party", "bank", "branch", "amount")
+
+
 def daily_ledger_run(spark: SparkSession, root: str, rules: Rules | None = None) -> DataFrame:
     """The daily batch run over every day of the sources, into a fresh folder under the session's
     checkpoint directory: writes the established ledger day by day and returns its control table."""

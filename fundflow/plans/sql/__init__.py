@@ -32,8 +32,9 @@ def names() -> list[str]:
 
 
 # Reports stated over the ledger: their SQL reads a view ``ledger`` (as established)
-# or ``ledger_corrected``, which :func:`full` defines in front of the statement.
+# or ``ledger_corrected``, or both, which :func:`full` defines in front of the statement.
 OVER_LEDGER = {
+    "ledger_correction_impact": "both",
     "flow_control_totals": "ledger",
     "flow_preview": "ledger",
     "daily_ledger_run": "ledger",
@@ -66,7 +67,8 @@ def full(name: str) -> str:
     view = OVER_LEDGER.get(name)
     if view is None:
         return body
-    head = f"WITH {view} AS (\n{ledger_sql(view == 'ledger_corrected')}\n)"
+    views = ("ledger", "ledger_corrected") if view == "both" else (view,)
+    head = "WITH " + ", ".join(f"{v} AS (\n{ledger_sql(v == 'ledger_corrected')}\n)" for v in views)
     stmt = _strip_comments(body)
     if stmt[:4].upper() == "WITH":
         return f"{head},{stmt[4:]}"

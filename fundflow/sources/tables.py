@@ -91,13 +91,15 @@ def read_table(
     name: str,
     days: str | Iterable[str] | None = None,
     layout: str | None = None,
+    daily_copies: bool = False,
 ) -> DataFrame:
     """Read one source table with its declared schema.
 
     ``days`` keeps only those business days of a dated table (pushed down to
     the scan); undated tables ignore it.  ``layout`` is ``"flat"`` or ``"dated"``.
     Without days, the dated layout gives every day of a dated table and the
-    latest copy of an undated one.
+    latest copy of an undated one.  With ``daily_copies`` it gives the undated
+    table's copy of every day, told apart by ``copy_day``.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name}")
@@ -107,7 +109,7 @@ def read_table(
     if layout == "dated":
         if day_list is None:
             day_list = sorted(r["business_date"] for r in delivered_days(spark, root, name, layout).collect())
-            day_list = day_list if name in DATED_TABLES else day_list[-1:]
+            day_list = day_list if name in DATED_TABLES or daily_copies else day_list[-1:]
         if not day_list:
             raise ValueError(f"no day of table {name} to read under {root}")
         frames = []
@@ -116,6 +118,8 @@ def read_table(
             df = _declared_read(spark, path, probe, name, day_from_path=True)
             if name in DATED_TABLES:
                 df = df.withColumn("business_date", F.lit(day))
+            elif daily_copies:
+                df = df.withColumn("copy_day", F.lit(day))
             frames.append(df)
         out = frames[0]
         for f in frames[1:]:
@@ -136,17 +140,21 @@ def load_sources(
     days: str | Iterable[str] | None = None,
     tables: Sequence[str] | None = None,
     layout: str | None = None,
+    daily_copies: bool = False,
 ) -> dict[str, DataFrame]:
-    """All (or the named) source tables; dated ones restricted to ``days`` when given."""
+    """All (or the named) source tables; dated ones restricted to ``days`` when given.
+
+    Registries and the code list are delivered with each day in the dated layout.  Given is the copy
+    of the last day, or with ``daily_copies`` that of every day, as the flow reports need it.
+    """
     wanted = tables or (*DATED_TABLES, *UNDATED_TABLES)
     day_list = [days] if isinstance(days, str) else (list(days) if days is not None else None)
     layout = _layout(spark, layout)
 
     def one(name: str) -> DataFrame:
-        if layout == "dated" and name in UNDATED_TABLES and day_list:
-            # registries are delivered with each day; the report day's copy is current
+        if layout == "dated" and name in UNDATED_TABLES and day_list and not daily_copies:
             return read_table(spark, root, name, day_list[-1:], layout)
-        return read_table(spark, root, name, day_list, layout)
+        return read_table(spark, root, name, day_list, layout, daily_copies)
 
     # resolving a table lists its files and reads a footer on the driver; do them side by side
     with ThreadPoolExecutor(max_workers=min(8, len(wanted))) as pool:

@@ -77,13 +77,14 @@ class UpsertTable:
 
     def _latest(self, spark: SparkSession) -> DataFrame | None:
         """The current rows with the ``epoch`` that wrote them; None before the first batch."""
-        rows = _read_if_there(spark, self.path)
+        rows, last = _read_if_there(spark, self.path), self._last_base(spark)
+        if rows is not None:
+            rows = rows.where(F.col("epoch") > last)
+        if last >= 0:
+            base = spark.read.parquet(f"{self.path}_base/upto={last}")
+            rows = base if rows is None else rows.unionByName(base)
         if rows is None:
             return None
-        last = self._last_base(spark)
-        rows = rows.where(F.col("epoch") > last)
-        if last >= 0:
-            rows = rows.unionByName(spark.read.parquet(f"{self.path}_base/upto={last}"))
         values = [c for c in self.schema.names if c not in self.keys]
         latest = rows.groupBy(*self.keys).agg(F.max(F.struct("epoch", *values)).alias("r"))
         return latest.select(*self.keys, "r.*")

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict, deque
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
-from fundflow.plans.graph import connected_components, payment_edges_from, trace_from, weighted_pagerank
+from fundflow.plans.graph import (
+    card_transfer_rings,
+    connected_components,
+    payment_edges_from,
+    strongly_connected,
+    trace_from,
+    weighted_pagerank,
+)
+from fundflow.sources.schemas import SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +96,44 @@ def test_trace_matches_breadth_first_search(edges):
     want = {v: h for v, h in seen.items() if v != start}
     got = {r.account: r.hops for r in trace_from(df, start).collect()}
     assert got == want
+
+
+def plain_rings(links):
+    """Each node on a ring with the least node of its ring, by plain search from every node."""
+    after = {}
+    for a, b in links:
+        after.setdefault(a, set()).add(b)
+
+    def reached(start):
+        seen, todo = set(), [start]
+        while todo:
+            for b in after.get(todo.pop(), set()) - seen:
+                seen.add(b)
+                todo.append(b)
+        return seen
+
+    reach = {n: reached(n) for n in {n for link in links for n in link}}
+    rings = {n: min(m for m in reach[n] if n in reach[m]) for n in reach if n in reach[n]}
+    return {n: r for n, r in rings.items() if sum(r == q for q in rings.values()) > 1}
+
+
+def test_rings_equal_plain_search(spark):
+    rng = random.Random(5)
+    links = {(f"r{rng.randrange(60)}", f"r{rng.randrange(60)}") for _ in range(85)}
+    links |= {(f"long{k}", f"long{(k + 1) % 300}") for k in range(300)}  # a ring of 300
+    links |= {("hub", f"leaf{k}") for k in range(200)} | {(f"leaf{k}", "hub") for k in range(0, 200, 3)}
+    links |= {(f"way{k}", f"way{k + 1}") for k in range(40)} | {("way40", "long7"), ("self", "self")}
+    got = {r.node: r.ring for r in strongly_connected(spark.createDataFrame(sorted(links), "src string, dst string")).collect()}
+    assert got == plain_rings(links)
+
+
+def test_card_rings_sum_transfers_within_the_ring(spark):
+    def row(seq, card, dest, amount, process="460000", ok="S"):
+        values = dict(TxnSeq=seq, business_date="260301", CardNo=card, DestPan=dest, Amount=Decimal(amount), ProcessCode=process, SuccessOrFailure=ok)
+        return tuple(values.get(f.name) for f in SCHEMAS["card_txns"].fields)
+
+    rows = [row(1, " a", "b ", 5), row(1, " a", "b ", 5), row(2, "b", "c", 7), row(3, "c", "a", 2), row(4, "c", "d", 100), row(5, "d", "c", 1, ok="F"),
+            row(6, "d", "c", 0), row(7, "d", "c", 1, "470000"), row(8, "a", None, 3), row(9, "a", "a", 3), row(10, "e", "", 3), row(11, "b", "a", 4)]
+    got = card_transfer_rings(spark.createDataFrame(rows, SCHEMAS["card_txns"])).collect()
+    assert sorted(map(tuple, got)) == [("a", "a", 3, 5, 6), ("b", "a", 3, 11, 5), ("c", "a", 3, 2, 7)]
+    assert card_transfer_rings(spark.createDataFrame(rows[:1], SCHEMAS["card_txns"])).isEmpty()
