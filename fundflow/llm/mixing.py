@@ -69,7 +69,7 @@ def _pair(state: Column, unit: Column) -> Column:
 
     def step(done: Column, extra: int, still: Column) -> Column:
         return F.struct(still.alias("open"), F.concat(state["done"], F.array(
-            F.struct(done["id"].alias("id"), done["words"].alias("words"), F.lit(extra).alias("extra")))).alias("done"))
+            F.struct(done["id"].alias("id"), done["print"].alias("print"), done["words"].alias("words"), F.lit(extra).alias("extra")))).alias("done"))
 
     return (F.when(to_held & (room_held <= unit["mass"]), step(held, 1, left(unit, unit["mass"] - room_held)))
             .when(to_held, step(unit, 0, left(held, both)))
@@ -78,7 +78,9 @@ def _pair(state: Column, unit: Column) -> Column:
 
 
 def draw_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """(id, source, words, source_size, target, copies), a row for every document.
+    """(id, print, source, words, source_size, target, copies), a row for every document.
+
+    ``print`` is a hash of the text, which tells rows that repeat an id or have none apart.
 
     A null text has no words.  Documents without words take part as if they had one, and add none.
     Draws depend on ids, texts and the seed alone, so a rerun takes the same copies.
@@ -103,7 +105,7 @@ def draw_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
         queue = F.sort_array(F.collect_list(F.struct(
             (-F.col("unit.size")).alias("order"), number.alias("number"), _draw(number).alias("draw"), *UNIT)))
         queues = units.groupBy("source", "documents", F.pmod(number, blocks).alias("block")).agg(queue.alias("queue"))
-        none = F.expr("cast(array() as array<struct<id: bigint, words: bigint, extra: int>>)")
+        none = F.expr("cast(array() as array<struct<id: bigint, print: bigint, words: bigint, extra: int>>)")
         start = F.struct(F.element_at("queue", 1).alias("open"), none.alias("done"))
         folded = saved(queues.select("source", "documents", F.aggregate(
             F.slice("queue", 2, F.size("queue")), start, _pair).alias("state")))
@@ -111,22 +113,23 @@ def draw_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
         units = folded.select("source", "documents", F.struct(*(f"state.open.{c.removeprefix('unit.')}" for c in UNIT)).alias("unit"))
     draw = _draw(F.xxhash64("unit.id", "unit.print", F.lit(seed)))
     last = F.when(draw * F.col("unit.size") < F.col("unit.mass"), 1).otherwise(0)
-    extras = units.select("source", "unit.id", "unit.words", last.alias("extra"))
+    extras = units.select("source", "unit.id", "unit.print", "unit.words", last.alias("extra"))
     for part in decided:
         extras = extras.unionByName(part)
     totals = targets.select(F.col("source").alias("_source"), "source_size", "target", "whole")
     return extras.join(totals, same_source).select(
-        "id", "source", "words", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"))
+        "id", "print", "source", "words", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"))
 
 
 def mix_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
     """``documents`` with every row as often as the mix takes it: not at all, or up to three times.
 
-    Rows that repeat an id all get the largest number drawn for it.
+    Rows that are equal in id and text all get the largest number drawn for one of them.
     """
-    drawn = draw_copies(documents, seed).groupBy(F.col("id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    drawn = draw_copies(documents, seed).groupBy(F.col("id").alias("_id"), F.col("print").alias("_print")).agg(F.max("copies").alias("_copies"))
     rows = documents.select(F.struct("*").alias("_row"))
-    kept = rows.join(drawn.where("_copies > 0"), F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_id")))
+    same = F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("_row.text") == F.col("_print"))
+    kept = rows.join(drawn.where("_copies > 0"), same)
     return kept.select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*")
 
 

@@ -217,8 +217,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     usable = signatures.where("size > 0 and doc is not null")
 
     copies = saved(_with_leader(usable.select("doc", "size", "digest"), "size", "digest")
-                   .where("doc != leader").select("doc", "leader"))
-    singles = usable.join(copies.select("doc"), "doc", "left_anti")
+                   .where("doc != leader").select("doc", "leader", "size", "digest"))
+    # a repeated id may have other texts, which are no copies
+    singles = usable.join(copies, ["doc", "size", "digest"], "left_anti")
     buckets = saved(_with_leader(singles.select("doc", F.explode("bands").alias("band")), "band"))
 
     involved = buckets.select("doc").distinct()
@@ -227,7 +228,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     near_leaders = connected_components(_confirmed(stars, sets))
     across = _across_components(buckets, near_leaders, singles, sets)
 
-    components = connected_components(near_leaders.union(across).union(copies)).withColumnRenamed("node", "doc")
+    components = connected_components(near_leaders.union(across).union(copies.select("doc", "leader"))).withColumnRenamed("node", "doc")
     component = F.coalesce("component", "doc")
     return signatures.join(components, "doc", "left").select(
         F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), component.alias("component_id"),

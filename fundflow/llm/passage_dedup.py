@@ -66,8 +66,8 @@ def _add(units: list[tuple[int, int, list[str]]], unit: tuple[int, int, list[str
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows: tuple[list, ...] = ([], [], [], [], [], [], [], [])
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+        rows: tuple[list, ...] = tuple([] for _ in range(9))
+        for doc, text, text_hash in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
             first, before = 0, []
             for units in _lines(text.as_py() or ""):
                 last = first + len(units) - 1
@@ -75,46 +75,46 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     beside = units[1][2] if place == first < last else before
                     alike = " ".join(words if len(words) >= UNIT_WORDS else [*beside, "\n", *words])
                     digest = int.from_bytes(blake2b(alike.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-                    for column, value in zip(rows, (doc, place, start, end, len(words), first, last, digest), strict=True):
+                    for column, value in zip(rows, (doc, place, start, end, len(words), first, last, digest, text_hash), strict=True):
                         column.append(value)
                     before = words
                 first = last + 1
             if len(rows[0]) > 100_000:
                 yield _unit_batch(rows)
-                rows = ([], [], [], [], [], [], [], [])
+                rows = tuple([] for _ in range(9))
         yield _unit_batch(rows)
 
 
 def _unit_batch(rows: tuple[list, ...]) -> pa.RecordBatch:
-    kinds = (pa.int64(), *[pa.int32()] * 6, pa.int64())
+    kinds = (pa.int64(), *[pa.int32()] * 6, pa.int64(), pa.int64())
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows, kinds, strict=True)],
-                                      ["doc", "place", "start", "end", "words", "line_first", "line_last", "digest"])
+                                      ["doc", "place", "start", "end", "words", "line_first", "line_last", "digest", "text_hash"])
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
-    """(doc_id, start, end, words, first_doc_id): every passage that repeats earlier text.
+    """(doc_id, text_hash, start, end, words, first_doc_id): every passage that repeats earlier text.
 
     ``start`` and ``end`` (exclusive) are code points of the original text, and ``first_doc_id`` is
     the smallest document in which part of the passage stands first.  ``words`` tells long passages
     from single stock lines.  Null and empty texts have no passages; rows without an id are left
-    alone.  Rows that repeat an id count as one document.
+    alone.  ``text_hash`` tells the texts of a repeated id apart.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc is not null")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc"), "text", F.xxhash64("text").alias("text_hash")).where("doc is not null")
     units = saved(texts.mapInArrow(_units, "doc long, place int, start int, end int, words int, "
-                                         "line_first int, line_last int, digest long"))
+                                         "line_first int, line_last int, digest long, text_hash long"))
     first = F.min(F.struct("doc", "place")).alias("first")
     repeated = units.groupBy("digest").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     # Dealt by place first, so that the join shuffles both sides and can split a very common line.
     later = units.join(repeated.repartition("first"), "digest").where(F.struct("doc", "place") != F.col("first"))
-    run = F.col("place") - F.dense_rank().over(Window.partitionBy("doc").orderBy("place"))
-    whole = Window.partitionBy("doc", "run")
+    run = F.col("place") - F.dense_rank().over(Window.partitionBy("doc", "text_hash").orderBy("place"))
+    whole = Window.partitionBy("doc", "text_hash", "run")
     long = F.sum("words").over(whole) >= PASSAGE_WORDS
     lines = (F.col("line_first") >= F.min("place").over(whole)) & (F.col("line_last") <= F.max("place").over(whole))
     removed = later.withColumn("run", run).withColumn("removed", long | lines).where("removed").withColumn("run", run)
-    return (removed.groupBy("doc", "run")
+    return (removed.groupBy("doc", "text_hash", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
                  F.min("first.doc").alias("first_doc_id"))
-            .select(F.col("doc").alias("doc_id"), "start", "end", "words", "first_doc_id"))
+            .select(F.col("doc").alias("doc_id"), "text_hash", "start", "end", "words", "first_doc_id"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,9 +136,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     ``removed`` lists the cut passages by place, as ``repeated_passages`` gives them; the new
     ``text`` is the original without them.  All other documents stay as they are.
     """
-    spans = repeated_passages(documents).groupBy("doc_id").agg(
+    spans = repeated_passages(documents).groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "words", "first_doc_id"))).alias("removed"))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(spans, "doc_id")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+    rows = texts.join(spans, ["doc_id", "text_hash"]).select("doc_id", "text", "removed")
     return rows.mapInArrow(_cut, rows.schema)
 
 

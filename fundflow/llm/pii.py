@@ -59,7 +59,7 @@ def pattern_spans(text: str) -> list[Span]:
     if not _DIGITS.search(text):
         return spans
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part := number.lstrip("0")) <= 3 and int(part or 0) <= 255 for number in match[0].split(".")):
             spans.append((1, *match.span()))
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 16:
