@@ -217,9 +217,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     usable = signatures.where("size > 0 and doc is not null")
 
     copies = saved(_with_leader(usable.select("doc", "size", "digest"), "size", "digest")
-                   .where("doc != leader").select("doc", "leader", "size", "digest"))
-    # a repeated id may have other texts, which are no copies
-    singles = usable.join(copies, ["doc", "size", "digest"], "left_anti")
+                   .where("doc != leader").select("doc", "leader", "digest"))
+    # A repeated id may have other texts, which are no copies.  They are told apart after the join by id,
+    # so that the rows stay dealt by id for the joins to come.
+    copied = copies.select(F.col("doc").alias("copy"), F.col("digest").alias("copied"))
+    singles = usable.join(copied, (F.col("doc") == F.col("copy")) & (F.col("digest").bitwiseXOR(F.col("copied")) == 0), "left_anti")
     buckets = saved(_with_leader(singles.select("doc", F.explode("bands").alias("band")), "band"))
 
     involved = buckets.select("doc").distinct()
