@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fundflow.functions import account_cut, strip
 from fundflow.operators.aggregate import WIDE_AMOUNT
+from fundflow.operators.components import connected_components as stars
 from fundflow.session import checkpoint_root
 from fundflow.sources.tables import load_sources, read_table
 
@@ -87,9 +88,9 @@ def _both_ends(links: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each account with the least account (code-point order) of its undirected component."""
-    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    und = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    return _least_upstream(_both_ends(edges), und).select(F.col("node").alias("account"), F.col("label").alias("component"))
+    linked = stars(edges.select("src", "dst"))
+    return _both_ends(edges).join(linked, "node", "left").select(
+        F.col("node").alias("account"), F.coalesce("component", "node").alias("component"))
 
 
 # ------------------------------------------------------------------ rings
@@ -241,6 +242,29 @@ def trace_from(edges: DataFrame, start: str, max_hops: int = 4) -> DataFrame:
     return visited.where(F.col("account") != start)
 
 
+def money_trail(transfers: DataFrame, start: str) -> DataFrame:
+    """Cards that money from ``start`` can have reached: (card, arrived, txn_seq, from_card).
+
+    ``transfers`` are those of :func:`card_transfers`.  A card passes the money on only by transfers
+    later than its arrival, and ``arrived`` is the earliest time possible.  Each round follows the
+    transfers of the cards that the money reached earlier than known before.  Of these it takes only
+    the ones between the new arrival and the former one, so every transfer is followed once at most.
+    """
+    checkpoint_root(transfers.sparkSession)
+    via = F.struct(F.col("TxnTime").alias("time"), F.col("TxnSeq").alias("seq"), F.col("src").alias("sender"))
+    moves = transfers.where(F.col("dst") != start).select("src", F.col("dst").alias("card"), via.alias("via")).checkpoint()
+    first = moves.where(F.col("src") == start).groupBy("card").agg(F.min("via").alias("via"))
+    reached = first.withColumn("before", F.lit(None).cast("timestamp")).checkpoint()
+    earlier = F.col("before").isNull() | (F.col("via.time") < F.col("before"))
+    while not reached.where(earlier).isEmpty():
+        holders = reached.where(earlier).select(F.col("card").alias("src"), F.col("via.time").alias("since"), "before")
+        passed = moves.join(holders, "src").where("via.time > since and (before is null or via.time <= before)")
+        known = reached.select("card", "via", F.col("via.time").alias("before"))
+        reached = known.unionByName(passed.select("card", "via"), allowMissingColumns=True).groupBy("card").agg(
+            F.min("via").alias("via"), F.max("before").alias("before")).checkpoint()
+    return reached.select("card", F.col("via.time").alias("arrived"), F.col("via.seq").alias("txn_seq"), F.col("via.sender").alias("from_card"))
+
+
 # ------------------------------------------------------------------ entry points
 
 
@@ -263,3 +287,8 @@ def fund_trace_from_account_report(spark: SparkSession, root: str, start: str =
 def card_transfer_rings_report(spark: SparkSession, root: str) -> DataFrame:
     """Cards that pass money round in circles through card-to-card transfers."""
     return card_transfer_rings(read_table(spark, root, "card_txns"))
+
+
+def card_money_trail_report(spark: SparkSession, root: str, start: str = "9901000000000001") -> DataFrame:
+    """Every card that money from the card ``start`` can have reached in time order, with the earliest transfer that brings it."""
+    return money_trail(card_transfers(read_table(spark, root, "card_txns")), start)

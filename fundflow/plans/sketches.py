@@ -8,12 +8,17 @@ only sketches are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundflow.functions import account_cut, strip
+from fundflow.operators.output import write_days
+from fundflow.plans.flow_jobs import daily_ledger_corrected_report
+from fundflow.rules import Rules
+from fundflow.session import run_folder
 from fundflow.sources.tables import load_sources, read_table
 
 # the sketches have 2**14 buckets: at most about 1% off, and exact for a handful of values
@@ -81,6 +86,32 @@ def heavy_hitter_cards(txns: DataFrame, share: float = 0.01) -> DataFrame:
     return joined.where(F.col("txns") >= F.lit(share) * F.col("n")).select("business_date", "pan", "txns")
 
 
+def store_party_summaries(ledger: DataFrame, path: str, days: Sequence[str] = ()) -> None:
+    """Write one sketch of the parties per business day and rail to ``path``, partitioned by day.
+
+    Only the days in ``ledger`` are replaced, and of ``days`` also those that have no party (any more).
+    """
+    sketch = F.hll_sketch_agg("party", F.lit(DISTINCT_LG_BUCKETS)).alias("parties")
+    write_days(ledger.where("party is not null").groupBy("business_date", "source").agg(sketch), path, days=days)
+
+
+def parties_by_period(summaries: DataFrame) -> DataFrame:
+    """Distinct parties per rail for every period of days: (first_day, last_day, source, parties).
+
+    ``summaries`` are those of :func:`store_party_summaries`.  For each first day the sketches are
+    merged day by day, so every period costs one merge, however long it is.
+    """
+    stored = summaries.where("source is not null").select("business_date", "source", "parties")
+    days, rails = stored.select("business_date").distinct(), stored.select("source").distinct()
+    first, last = days.withColumnRenamed("business_date", "first_day"), days.withColumnRenamed("business_date", "last_day")
+    periods = first.join(last, F.col("first_day") <= F.col("last_day")).crossJoin(rails)
+    daily = periods.join(stored.withColumnRenamed("business_date", "last_day"), ["last_day", "source"], "left")
+    so_far = Window.partitionBy("first_day", "source").orderBy("last_day").rowsBetween(Window.unboundedPreceding, 0)
+    merged = daily.select("first_day", "last_day", "source", F.count("parties").over(so_far).alias("days"),
+                          F.hll_union_agg("parties").over(so_far).alias("parties"))
+    return merged.where("days > 0").select("first_day", "last_day", "source", F.hll_sketch_estimate("parties").alias("parties"))
+
+
 def approx_distinct_cards_per_acquirer_report(spark: SparkSession, root: str) -> DataFrame:
     """Approximate number of distinct cards per acquirer and day."""
     return approx_distinct_cards_per_acquirer(read_table(spark, root, "card_txns"))
@@ -100,3 +131,10 @@ def amount_quantiles_by_rail_report(spark: SparkSession, root: str) -> DataFrame
 def heavy_hitter_cards_report(spark: SparkSession, root: str) -> DataFrame:
     """Cards carrying the most successful transactions each day."""
     return heavy_hitter_cards(read_table(spark, root, "card_txns"))
+
+
+def parties_by_period_report(spark: SparkSession, root: str, rules: Rules | None = None) -> DataFrame:
+    """Approximate number of distinct parties per rail over any period, answered from stored daily summaries."""
+    path = run_folder(spark, "party_summaries")
+    store_party_summaries(daily_ledger_corrected_report(spark, root, rules=rules), path)
+    return parties_by_period(spark.read.schema("source string, parties binary, business_date string").parquet(path))

@@ -50,6 +50,8 @@ OVER_LEDGER = {
     "inflow_spike_alerts": "ledger_corrected",
     "cross_rail_active_parties": "ledger_corrected",
     "party_activity_span": "ledger_corrected",
+    "related_party_position": "ledger_corrected",
+    "deposit_retention": "ledger_corrected",
 }
 
 
@@ -70,6 +72,8 @@ def full(name: str) -> str:
     views = ("ledger", "ledger_corrected") if view == "both" else (view,)
     head = "WITH " + ", ".join(f"{v} AS (\n{ledger_sql(v == 'ledger_corrected')}\n)" for v in views)
     stmt = _strip_comments(body)
+    if stmt[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE{head[4:]},{stmt[14:]}"
     if stmt[:4].upper() == "WITH":
         return f"{head},{stmt[4:]}"
     return f"{head}\n{stmt}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict, deque
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 from fundflow.plans.graph import (
     card_transfer_rings,
     connected_components,
+    money_trail,
     payment_edges_from,
     strongly_connected,
     trace_from,
@@ -137,3 +139,22 @@ def test_card_rings_sum_transfers_within_the_ring(spark):
     got = card_transfer_rings(spark.createDataFrame(rows, SCHEMAS["card_txns"])).collect()
     assert sorted(map(tuple, got)) == [("a", "a", 3, 5, 6), ("b", "a", 3, 11, 5), ("c", "a", 3, 2, 7)]
     assert card_transfer_rings(spark.createDataFrame(rows[:1], SCHEMAS["card_txns"])).isEmpty()
+
+
+def test_money_trail_equals_search_in_time_order(spark):
+    """Made-up transfers with equal times, detours that arrive earlier, and a long chain."""
+    rng = random.Random(11)
+    moves = [(k, rng.randrange(60), f"c{rng.randrange(40)}", f"c{rng.randrange(40)}") for k in range(160)]
+    moves += [(1000 + k, 100 + k, f"way{k}", f"way{k + 1}") for k in range(25)] + [(2000, 70, "c0", "way0"), (2001, 100, "way9", "way2")]
+    moves = [m for m in moves if m[2] != m[3]]
+    begin, reached = datetime(2026, 3, 1), {}
+    # by time, and all transfers of one moment before any of their arrivals count
+    for time in sorted({m[1] for m in moves}):
+        for seq, _, src, dst in sorted(m for m in moves if m[1] == time):
+            if dst != "c0" and dst not in reached and (src == "c0" or reached.get(src, (time,))[0] < time):
+                reached[dst] = (time, seq, src)
+    rows = [(seq, begin + timedelta(seconds=time), src, dst) for seq, time, src, dst in moves]
+    df = spark.createDataFrame(rows, "TxnSeq long, TxnTime timestamp, src string, dst string")
+    got = {r.card: ((r.arrived - begin).seconds, r.txn_seq, r.from_card) for r in money_trail(df, "c0").collect()}
+    assert got == reached and "way25" in got
+    assert money_trail(df, "nobody").isEmpty()

@@ -63,3 +63,23 @@ def test_heavy_hitters_hold_every_card_above_one_percent(spark, sf01):
         if (day, pan) in got:
             assert c >= 0.005 * n
     assert not math.isnan(len(got))
+
+
+def test_parties_of_every_period(spark, scratch_dir):
+    """Made-up ledger: two rails, days without one of them, a rerun of one day, and parties that return."""
+    rows = [(f"2603{day:02}", rail, f"{rail}{(day * 997 + k) % 9000}") for rail, days in (("a", (1, 3, 4)), ("b", (2, 3)))
+            for day in days for k in range(4000 if rail == "a" else 7)] + [("260305", "a", None)]
+    ledger = spark.createDataFrame(rows, "business_date string, source string, party string")
+    sketches.store_party_summaries(ledger, scratch_dir)
+    sketches.store_party_summaries(ledger.where("business_date = '260303'"), scratch_dir)
+    stored = spark.read.schema("source string, parties binary, business_date string").parquet(scratch_dir)
+    got = {(r.first_day, r.last_day, r.source): r.parties for r in sketches.parties_by_period(stored).collect()}
+    days, want = sorted({day for day, _, party in rows if party}), {}
+    for first in days:
+        for last in days:
+            for rail in "ab":
+                parties = {p for d, s, p in rows if first <= d <= last and s == rail and p}
+                if parties:
+                    want[first, last, rail] = len(parties)
+    assert set(got) == set(want)
+    assert all(abs(got[key] - want[key]) <= 0.05 * want[key] for key in want)
