@@ -6,7 +6,8 @@ size) to the other until one of them is certain, in a random direction that keep
 right on average.  So the words taken stay within one document of the target, however many
 documents there are.  Blocks of documents are folded side by side; what each leaves open goes on to
 the next level of a tree, until one document per source is left.  Long documents go first, so the
-ones left open are short.
+ones left open are short.  Equal rows enter as one with their number: all but a fraction of one extra
+copy is certain for them together.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from fundflow.llm.tables import read, saved
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 BLOCK = 64
-UNIT = ("unit.id", "unit.print", "unit.words", "unit.size", "unit.mass")
+RUN = 10_000
+DONE = ("id", "print", "words", "rows", "sure")
+UNIT = tuple(f"unit.{c}" for c in (*DONE, "size", "mass"))
 
 
 def word_count(text: Column) -> Column:
@@ -69,7 +72,7 @@ def _pair(state: Column, unit: Column) -> Column:
 
     def step(done: Column, extra: int, still: Column) -> Column:
         return F.struct(still.alias("open"), F.concat(state["done"], F.array(
-            F.struct(done["id"].alias("id"), done["print"].alias("print"), done["words"].alias("words"), F.lit(extra).alias("extra")))).alias("done"))
+            F.struct(*(done[c].alias(c) for c in DONE), F.lit(extra).alias("extra")))).alias("done"))
 
     return (F.when(to_held & (room_held <= unit["mass"]), step(held, 1, left(unit, unit["mass"] - room_held)))
             .when(to_held, step(unit, 0, left(held, both)))
@@ -77,25 +80,23 @@ def _pair(state: Column, unit: Column) -> Column:
             .otherwise(step(held, 0, left(unit, both))))
 
 
-def draw_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """(id, print, source, words, source_size, target, copies), a row for every document.
-
-    ``print`` is a hash of the text, which tells rows that repeat an id or have none apart.
+def _drawn(documents: DataFrame, seed: int) -> DataFrame:
+    """(id, print, source, words, rows, source_size, target, whole, more), a row for all equal documents.
 
-    A null text has no words.  Documents without words take part as if they had one, and add none.
-    Draws depend on ids, texts and the seed alone, so a rerun takes the same copies.
+    Each of the ``rows`` documents is taken ``whole`` times, and ``more`` of them once again.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("source").cast("string").alias("source"),
                             word_count(F.col("text")).alias("words"), F.xxhash64("text").alias("print"))
-    docs = saved(docs)
-    targets = saved(source_targets(docs.select("source", F.col("words").alias("size"))))
+    docs = saved(docs.groupBy("id", "source", "words", "print").agg(F.count(F.lit(1)).alias("rows")))
+    targets = saved(source_targets(docs.select("source", (F.col("words") * F.col("rows")).alias("size"))))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     targets = targets.withColumns({"whole": F.floor(ratio).cast("int"), "chance": ratio - F.floor(ratio)})
     same_source = F.col("source").eqNullSafe(F.col("_source"))
     shares = targets.select(F.col("source").alias("_source"), "documents", "chance")
     size = F.greatest("words", F.lit(1)).cast("double")
-    units = docs.join(shares, same_source).select(
-        "source", "documents", F.struct("id", "print", "words", size.alias("size"), (size * F.col("chance")).alias("mass")).alias("unit"))
+    extra = F.col("rows") * F.col("chance")
+    units = docs.join(shares, same_source).withColumn("sure", F.floor(extra)).select(
+        "source", "documents", F.struct(*DONE, size.alias("size"), (size * (extra - F.col("sure"))).alias("mass")).alias("unit"))
 
     largest = targets.agg(F.max("documents")).first()[0] or 1
     decided = []
@@ -105,7 +106,7 @@ def draw_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
         queue = F.sort_array(F.collect_list(F.struct(
             (-F.col("unit.size")).alias("order"), number.alias("number"), _draw(number).alias("draw"), *UNIT)))
         queues = units.groupBy("source", "documents", F.pmod(number, blocks).alias("block")).agg(queue.alias("queue"))
-        none = F.expr("cast(array() as array<struct<id: bigint, print: bigint, words: bigint, extra: int>>)")
+        none = F.expr("cast(array() as array<struct<id: bigint, print: bigint, words: bigint, rows: bigint, sure: bigint, extra: int>>)")
         start = F.struct(F.element_at("queue", 1).alias("open"), none.alias("done"))
         folded = saved(queues.select("source", "documents", F.aggregate(
             F.slice("queue", 2, F.size("queue")), start, _pair).alias("state")))
@@ -113,12 +114,29 @@ def draw_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
         units = folded.select("source", "documents", F.struct(*(f"state.open.{c.removeprefix('unit.')}" for c in UNIT)).alias("unit"))
     draw = _draw(F.xxhash64("unit.id", "unit.print", F.lit(seed)))
     last = F.when(draw * F.col("unit.size") < F.col("unit.mass"), 1).otherwise(0)
-    extras = units.select("source", "unit.id", "unit.print", "unit.words", last.alias("extra"))
+    extras = units.select("source", *(f"unit.{c}" for c in DONE), last.alias("extra"))
     for part in decided:
         extras = extras.unionByName(part)
     totals = targets.select(F.col("source").alias("_source"), "source_size", "target", "whole")
     return extras.join(totals, same_source).select(
-        "id", "print", "source", "words", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"))
+        "id", "print", "source", "words", "rows", "source_size", "target", "whole", (F.col("sure") + F.col("extra")).alias("more"))
+
+
+def draw_copies(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """(id, print, source, words, source_size, target, copies), a row for every document.
+
+    ``print`` is a hash of the text, which tells rows that repeat an id or have none apart.
+
+    A null text has no words.  Documents without words take part as if they had one, and add none.
+    Draws depend on ids, texts and the seed alone, so a rerun takes the same copies.
+    """
+    drawn = _drawn(documents, seed)
+    # long runs of equal rows are listed by several tasks
+    runs = drawn.where(F.col("rows") > RUN).withColumn("first", F.explode(F.sequence(F.lit(1), "rows", F.lit(RUN)))).repartition("print", "first")
+    listed = drawn.where(F.col("rows") <= RUN).withColumn("first", F.lit(1).cast("long")).unionByName(runs)
+    number = F.explode(F.sequence("first", F.least("rows", F.col("first") + RUN - 1))).alias("number")
+    return listed.select("*", number).select(
+        "id", "print", "source", "words", "source_size", "target", (F.col("whole") + (F.col("number") <= F.col("more")).cast("int")).alias("copies"))
 
 
 def mix_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
@@ -126,7 +144,8 @@ def mix_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
 
     Rows that are equal in id and text all get the largest number drawn for one of them.
     """
-    drawn = draw_copies(documents, seed).groupBy(F.col("id").alias("_id"), F.col("print").alias("_print")).agg(F.max("copies").alias("_copies"))
+    copies = F.col("whole") + (F.col("more") > 0).cast("int")
+    drawn = _drawn(documents, seed).groupBy(F.col("id").alias("_id"), F.col("print").alias("_print")).agg(F.max(copies).alias("_copies"))
     rows = documents.select(F.struct("*").alias("_row"))
     same = F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("_row.text") == F.col("_print"))
     kept = rows.join(drawn.where("_copies > 0"), same)
