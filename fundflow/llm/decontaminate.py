@@ -5,8 +5,11 @@
 2.  A join with the seeds names the items.  One shared seed is enough, however common it is: the
     seeds that an edited copy keeps are those that all other copies hold too.
 3.  Passage and item are aligned word by word.  Insertions, deletions and replaced words cost
-    points, so edited copies still score high.  Pairs that share a stock phrase and few other words
-    cannot reach the least score and are not aligned.
+    points, so edited copies still score high.
+
+Many passages and items share a stock phrase and few other words.  Such pairs cannot reach the least
+score, and the join of step 2 drops them before any text is attached: every seed carries a bit map of
+its item's words, every passage one of its own, and a bit that the passage lacks is a missing word.
 """
 
 from __future__ import annotations
@@ -25,20 +28,30 @@ SEED_WORDS = 4
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 FILTER_BITS = 25
+WORD_BITS = 9
+
+
+def _bit_map(hashes: np.ndarray) -> np.ndarray:
+    """512 bits, as whole numbers, of which each word sets one."""
+    held = np.zeros(2**WORD_BITS, bool)
+    held[hashes >> np.uint64(64 - WORD_BITS)] = True
+    return np.packbits(held).view(np.int64)
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in blocks_of_words(batch.column(1), NOT_ALPHANUMERIC):
-            grams, items, lengths = [], [], []
+            grams, items, lengths, maps = [], [], [], []
             for k, (low, high) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
                 own = np.unique(ngrams(words.hashes[low:high], SEED_WORDS))
                 grams.append(own)
                 items += [batch.column(0)[words.first_text + k].as_py()] * len(own)
                 lengths += [int(high - low)] * len(own)
+                maps += [_bit_map(words.hashes[low:high])] * len(own)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(items, pa.int64()), pa.array(lengths, pa.int32()), pa.array(np.concatenate(grams).view(np.int64))],
-                ["item", "length", "gram"])
+                [pa.array(items, pa.int64()), pa.array(lengths, pa.int32()), pa.array(np.concatenate(grams).view(np.int64)),
+                 pa.array(maps, pa.list_(pa.int64()))],
+                ["item", "length", "gram", "item_words"])
 
 
 def _places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +88,7 @@ def _passages(bits: np.ndarray, margin: int):
                 owner = np.searchsorted(words.bounds, hits, "right") - 1
                 inside = hits + SEED_WORDS <= words.bounds[owner + 1]
                 hits, owner = hits[inside], owner[inside]
-                out: tuple[list, ...] = ([], [], [], [])
+                out: tuple[list, ...] = ([], [], [], [], [])
                 low = 0
                 while low < len(hits):
                     near = (hits[low:] - hits[low] <= 2 * margin) & (owner[low:] == owner[low])
@@ -84,13 +97,14 @@ def _passages(bits: np.ndarray, margin: int):
                     end = min(int(hits[high - 1]) + SEED_WORDS + margin, int(words.bounds[owner[low] + 1]))
                     text = words.data[words.starts[begin] : words.ends[end - 1]].tobytes().decode("utf-8", "replace")
                     values = (batch.column(0)[words.first_text + int(owner[low])].as_py(),
-                              begin - int(words.bounds[owner[low]]), text, np.unique(grams[hits[low:high]]).view(np.int64))
+                              begin - int(words.bounds[owner[low]]), text, np.unique(grams[hits[low:high]]).view(np.int64),
+                              _bit_map(words.hashes[begin:end]))
                     for column, value in zip(out, values, strict=True):
                         column.append(value)
                     low = high
-                kinds = (pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int64()))
+                kinds = (pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds, strict=True)],
-                                                 ["doc", "first_word", "passage", "grams"])
+                                                 ["doc", "first_word", "passage", "grams", "words"])
 
     return scan
 
@@ -137,15 +151,17 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     without an id and items of fewer than four words match nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item"), F.col("text").alias("item_text")).where("item is not null")
-    seeds = saved(items.mapInArrow(_seeds, "item long, length int, gram long").distinct())
+    seeds = saved(items.mapInArrow(_seeds, "item long, length int, gram long, item_words array<long>").distinct())
     margin = seeds.agg(F.max("length")).first()[0] or 0
     texts = documents.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc is not null")
     passages = saved(texts.mapInArrow(_passages(_filter(seeds), margin),
-                                      "doc long, first_word int, passage string, grams array<long>"))
+                                      "doc long, first_word int, passage string, grams array<long>, words array<long>"))
 
-    found = passages.select("doc", "first_word", F.explode("grams").alias("gram"))
-    pairs = found.join(seeds, "gram").select("doc", "first_word", "item").distinct()
-    aligned = (pairs.join(passages.drop("grams"), ["doc", "first_word"]).join(items, "item")
+    found = passages.select("doc", "first_word", "words", F.explode("grams").alias("gram"))
+    missing = sum(F.bit_count(F.col("item_words")[k].bitwiseAND(F.bitwise_not(F.col("words")[k]))) for k in range(2**WORD_BITS // 64))
+    enough = missing <= (1 - LEAST_SCORE) * F.col("length")
+    pairs = found.join(seeds, "gram").where(enough).select("doc", "first_word", "item").distinct()
+    aligned = (pairs.join(passages.drop("grams", "words"), ["doc", "first_word"]).join(items, "item")
                .select("doc", "item", "first_word", "passage", "item_text")
                .mapInArrow(_scored, "doc_id long, item_id long, score double, first_word int, last_word int"))
     best = F.max(F.struct("score", (-F.col("first_word")).alias("order"), "first_word", "last_word")).alias("best")
