@@ -44,6 +44,8 @@ LEVEL_RATIO = 1.5
 STAR_ROUNDS = 1
 PARTNER_ROUNDS = 1
 BLOCK_ROWS = 8192
+# Tables of ids up to this length are sent to all executors, so that longer rows stay where they are.
+MOST_BROADCAST = 1_000_000
 
 
 def _place(shingles: np.ndarray) -> np.ndarray:
@@ -167,13 +169,17 @@ def _similar_sizes(a: Column, b: Column) -> Column:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+    """The pairs (a, b) whose full shingle sets are similar enough.
+
+    Sets are longer than all else here, so none is stored, and each travels once: that of ``b`` to
+    its partners, and that of ``a`` to meet all of them.
+    """
     pairs = saved(pairs.distinct())
-    involved = pairs.select("a").union(pairs.select("b"))
-    sets = saved(among(texts, involved, "doc").mapInArrow(_sets, "doc long, shingles array<long>"))
-    left, right = (sets.select(F.col("doc").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
+    few = F.broadcast(pairs) if pairs.count() <= MOST_BROADCAST else pairs
+    left, right = (among(texts, pairs.select(k), "doc").mapInArrow(_sets, "doc long, shingles array<long>")
+                   .select(F.col("doc").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
     shared = F.size(F.array_intersect("a_set", "b_set"))
-    return saved(pairs.join(left, "a").join(right, "b")
+    return saved(right.join(few, "b").join(left, "a")
                  .where(100 * shared >= SIMILARITY_PERCENT * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b"))
 
 
@@ -197,7 +203,7 @@ def _star_pairs(open_rows: DataFrame, turn: int) -> DataFrame:
     leaders = open_rows.where("label != main").groupBy("bucket").agg(drawn).select("bucket", "leader.doc", "leader.label")
     leaders = leaders.select("bucket", F.col("doc").alias("leader"), F.col("label").alias("own")).repartition(F.xxhash64("leader"))
     pairs = open_rows.join(leaders, "bucket").where("label != own")
-    return pairs.select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
+    return pairs.select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct()
 
 
 def _alike(pairs: DataFrame, marks: DataFrame) -> DataFrame:
@@ -292,22 +298,26 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     leaders = usable.groupBy("size", "digest").agg(F.min("doc").alias("leader"), F.count(F.lit(1)).alias("n"))
     copies = saved(usable.join(leaders.where("n > 1").drop("n").repartition(F.xxhash64("leader")), ["size", "digest"])
                    .where("doc != leader").select(F.col("leader").alias("a"), F.col("doc").alias("b"), "size", "digest"))
-    singles = usable.join(copies.withColumnRenamed("b", "doc"), ["doc", "size", "digest"], "left_anti")
+    gone = copies.select(F.col("b").alias("doc"), "size", "digest")
+    singles = usable.join(F.broadcast(gone) if gone.count() <= MOST_BROADCAST else gone, ["doc", "size", "digest"], "left_anti")
     entries = singles.select("doc", F.explode("entries").alias("bucket"))
     # copies share most of their entries: of buckets with the same documents one is enough
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first"), F.bit_xor(F.xxhash64("doc")).alias("docs"))
     shared = shared.where("n > 1").groupBy("n", "first", "docs").agg(F.min("bucket").alias("bucket")).select("bucket")
-    members = saved(entries.join(shared.repartition(F.xxhash64("bucket", F.lit(1))), "bucket"))
+    shared = saved(shared)
+    members = saved(entries.join(
+        F.broadcast(shared) if shared.count() <= MOST_BROADCAST else shared.repartition(F.xxhash64("bucket", F.lit(1))), "bucket"))
 
     marks, found, components = singles.select("doc", "size", "bitmap"), [copies.select("a", "b")], None
     for turn in range(STAR_ROUNDS + PARTNER_ROUNDS + 1):
+        if turn:
+            components = connected_components(reduce(DataFrame.union, found[1:]))
         members = _open_buckets(members, components)
         if turn == STAR_ROUNDS > 0:
             members = members.where("n > 2")  # pairs are done
         pairs = (_alike(_star_pairs(members, turn), marks) if turn < STAR_ROUNDS
                  else _remaining_pairs(members, marks, first_only=turn < STAR_ROUNDS + PARTNER_ROUNDS))
         found.append(_confirmed(pairs, texts))
-        components = connected_components(reduce(DataFrame.union, found[1:]))
 
     components = connected_components(reduce(DataFrame.union, found)).withColumnRenamed("node", "doc")
     return indexed.join(components, "doc", "left").select(

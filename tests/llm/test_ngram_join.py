@@ -82,3 +82,11 @@ def test_odd_tables(spark, documents):
     table = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, size int, component_id string")
     assert sorted(map(tuple, similar_documents(table).collect()), key=str) == [
         (1, 28, 1), (3, 28, 1), (3, 28, 1), (3, 38, 1), (5, 38, 5), (6, 0, 6), (None, 28, None)]
+
+
+def test_shingle_sets_are_not_stored(documents, monkeypatch):
+    stored, saved = [], ngram_join.saved
+    monkeypatch.setattr(ngram_join, "saved", lambda df: stored.extend(df.columns) or saved(df))
+    found = similar_documents(documents(*(edited(prose(1, 150), k, 1) for k in range(3)))).collect()
+    assert {r.component_id for r in found} == {0}
+    assert "entries" in stored and "shingles" not in stored
