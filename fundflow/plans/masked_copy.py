@@ -61,11 +61,9 @@ def _masked(df: DataFrame, key: str, kept: dict[str, int], rules: Rules) -> Data
             return prefix(text, BIN_LENGTH)
         return F.left(text, F.length(text) - ACCOUNT_LENGTH) if column in ACCOUNTS else F.lit("")
 
-    # one expression for all numbers of a row keeps the plans short
-    found = F.array(*[F.substr(strip(c), F.length(before(c, strip(c))) + 1) for c in numbers])
-    rows = df.withColumn("_masked", F.transform(found, lambda n: masked_number(n, key, kept)))
-    new = {c: within_spaces(F.col(c), lambda t, c=c, k=k: F.concat(before(c, t), F.col("_masked")[k])) for k, c in enumerate(numbers)}
-    return rows.withColumns(texts | new).drop("_masked")
+    rows = df.withColumns({f"_masked_{c}": masked_number(F.substr(strip(c), F.length(before(c, strip(c))) + 1), key, kept) for c in numbers})
+    new = {c: within_spaces(F.col(c), lambda t, c=c: F.concat(before(c, t), F.col(f"_masked_{c}"))) for c in numbers}
+    return rows.withColumns(texts | new).select(df.columns)
 
 
 def write_masked_copy(spark: SparkSession, root: str, out: str, key: str, rules: Rules | None = None) -> None:

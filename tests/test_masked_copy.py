@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from fundflow.functions import masking
 from fundflow.functions.masking import masked_number, places, within_spaces
 from fundflow.plans.ledger import LEDGER_TABLES, ledger
 from fundflow.plans.masked_copy import masked_tables, write_masked_copy
@@ -40,6 +42,14 @@ def test_odd_values(spark):
     assert len(got["0000000000000"]) == 13 and len(got["999999999999999999"]) == 18
 
 
+def test_each_different_number_is_replaced_once(monkeypatch):
+    seen, replaced = [], masking._replaced
+    monkeypatch.setattr(masking, "_replaced", lambda numbers, *rest: seen.extend(numbers.tolist()) or replaced(numbers, *rest))
+    got = masking.masked_numbers(pa.array(["0012", None, "0013", "0012", "", "7"] * 50), KEY, {}).to_pylist()
+    assert sorted(seen) == [7, 12, 13]
+    assert got[:6] * 50 == got and got[0] == got[3] != got[2] and (got[1], got[4]) == (None, "")
+
+
 def _values(df, columns):
     return {v.strip(" ") for r in df.select(*columns).collect() for v in r if v and v.strip(" ")}
 
