@@ -12,7 +12,8 @@ they must agree somewhere in their first few shingles, and only documents that d
     compared with all others, which joins most copies without looking at all pairs.  Where a bucket
     still holds several components, the documents outside the largest are compared with the others:
     first each document is linked with one that looks similar, then what is still apart with all.
-4.  Sizes and bitmaps of fixed length rule out most pairs; full shingle sets confirm the rest.
+4.  Sizes and bitmaps of fixed length rule out most pairs, and longer bitmaps those of long documents;
+    full shingle sets confirm the rest.
 
 Equal sets count as one from the start.  Each of the steps is exact: no link can be missed.
 """
@@ -38,12 +39,15 @@ SIMILARITY_PERCENT = 90
 COUNTERS = 1 << 20
 SLICE_COUNTERS = 1 << 12
 BITMAP_BITS = 1024
+# Larger sets fill that bitmap, so they have a second one of about a bit per shingle, up to this length.
+MOST_BITMAP_BITS = 1 << 16
 # Documents are indexed apart by size: the largest of a level is this many times the smallest.
 LEVEL_RATIO = 1.5
 # Rounds that compare one member of each bucket with the others, and rounds that give each document one partner.
 STAR_ROUNDS = 1
 PARTNER_ROUNDS = 1
 BLOCK_ROWS = 8192
+INDEXED = "doc long, size long, digest long, bitmap binary, long_bitmap binary, entries array<long>"
 # Tables of ids up to this length are sent to all executors, so that longer rows stay where they are.
 MOST_BROADCAST = 1_000_000
 
@@ -132,12 +136,18 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(p) for p in parts)]), pa.int32()), pa.array(values))
 
 
-def _indexed(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each document's set size, a digest of its set, a bitmap and its index entries.
+def _bitmap(shingles: np.ndarray, bits: int) -> bytes:
+    """A bitmap in which each shingle turns one bit over.  Two of them differ in no more bits than the sets in shingles."""
+    return np.packbits((np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
 
-    A shingle turns one bit of the bitmap over, so two bitmaps differ in no more bits than the sets
-    in shingles.
-    """
+
+def _long_bitmap(shingles: np.ndarray) -> bytes | None:
+    size = len(shingles)
+    return _bitmap(shingles, min(MOST_BITMAP_BITS, 1 << (size - 1).bit_length())) if size > BITMAP_BITS else None
+
+
+def _indexed(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each document's set size, a digest of its set, its bitmaps and its index entries."""
     mean = counts.mean()
     frequent = mean + 6 * mean**0.5 + 8  # unrelated rare shingles of one place do not add up to this
 
@@ -145,14 +155,14 @@ def _indexed(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         for batch in batches:
             for words in blocks_of_words(batch.column(1)):
                 sets = shingle_sets(words, SHINGLE_WORDS)
-                bits = [np.bincount((s & np.uint64(BITMAP_BITS - 1)).astype(np.int64), minlength=BITMAP_BITS) & 1 for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(words.first_text, len(sets)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(np.array([np.add.reduce(mix(s)) for s in sets], np.uint64).view(np.int64)),
-                    pa.array([np.packbits(b.astype(np.uint8)).tobytes() for b in bits], pa.binary()),
+                    pa.array([_bitmap(s, BITMAP_BITS) for s in sets], pa.binary()),
+                    pa.array([_long_bitmap(s) for s in sets], pa.binary()),
                     _lists([index_entries(s, counts, frequent) for s in sets]),
-                ], ["doc", "size", "digest", "bitmap", "entries"])
+                ], ["doc", "size", "digest", "bitmap", "long_bitmap", "entries"])
 
     return run
 
@@ -168,6 +178,33 @@ def _similar_sizes(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= SIMILARITY_PERCENT * F.greatest(a, b)
 
 
+def _folded(bitmap: bytes, length: int) -> np.ndarray:
+    """The bitmap as it would be with ``length`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint8).reshape(-1, length))
+
+
+def _alike_at_length(pairs: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The pairs (a, b) that the long bitmaps do not rule out.
+
+    Their sets are the longest, and most pairs that the short bitmaps let through are theirs.
+    """
+    pairs = saved(pairs.distinct())
+    maps = indexed.where("long_bitmap is not null").select("doc", "size", "long_bitmap")
+    maps = among(maps, pairs.select("a").union(pairs.select("b")), "doc")
+    for k in "ab":
+        pairs = pairs.join(maps.select(F.col("doc").alias(k), F.col("size").alias(f"{k}_size"), F.col("long_bitmap").alias(f"{k}_map")), k, "left")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a, b, *sizes in zip(*(batch.column(c).to_pylist() for c in ("a_map", "b_map", "a_size", "b_size")), strict=True):
+                length = min(len(a), len(b)) if a and b else 0
+                keep.append(not length or bool(_close(_folded(a, length)[None], _folded(b, length)[None], np.array([sum(sizes)]))[0]))
+            yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(keep, pa.bool_())) for k in "ab"], ["a", "b"])
+
+    return pairs.mapInArrow(run, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough.
 
@@ -292,7 +329,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     """
     texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     counts = shingle_counts(texts.select("text"))
-    indexed = saved(texts.mapInArrow(_indexed(counts), "doc long, size long, digest long, bitmap binary, entries array<long>"))
+    indexed = saved(texts.mapInArrow(_indexed(counts), INDEXED))
     usable = indexed.where("size > 0 and doc is not null")
 
     leaders = usable.groupBy("size", "digest").agg(F.min("doc").alias("leader"), F.count(F.lit(1)).alias("n"))
@@ -317,7 +354,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
             members = members.where("n > 2")  # pairs are done
         pairs = (_alike(_star_pairs(members, turn), marks) if turn < STAR_ROUNDS
                  else _remaining_pairs(members, marks, first_only=turn < STAR_ROUNDS + PARTNER_ROUNDS))
-        found.append(_confirmed(pairs, texts))
+        found.append(_confirmed(_alike_at_length(pairs, indexed), texts))
 
     components = connected_components(reduce(DataFrame.union, found)).withColumnRenamed("node", "doc")
     return indexed.join(components, "doc", "left").select(

@@ -90,3 +90,13 @@ def test_shingle_sets_are_not_stored(documents, monkeypatch):
     found = similar_documents(documents(*(edited(prose(1, 150), k, 1) for k in range(3)))).collect()
     assert {r.component_id for r in found} == {0}
     assert "entries" in stored and "shingles" not in stored
+
+
+def test_long_documents_are_ruled_out_without_their_sets(documents, monkeypatch):
+    compared, confirmed = [], ngram_join._confirmed
+    monkeypatch.setattr(ngram_join, "_confirmed", lambda pairs, texts: compared.extend(map(tuple, pairs.collect())) or confirmed(pairs, texts))
+    stock, first, second = prose(1, 5000), prose(2, 4000), prose(3, 4000)
+    # the other rows make the stock text the rarer part, so that index entries meet there
+    texts = [f"{stock} {first}", f"{stock} {second}", f"{stock} {second} end", *[first] * 3, *[second] * 3]
+    assert [r.component_id for r in similar_documents(documents(*texts)).orderBy("doc_id").collect()] == [0, 1, 1, 3, 3, 3, 6, 6, 6]
+    assert set(compared) == {(1, 2)}
