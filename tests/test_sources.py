@@ -70,6 +70,18 @@ def test_both_layouts_round_trip(spark, sf001, scratch_dir):
     assert read_table(spark, flat, "ach_credits").schema["business_date"].dataType.typeName() == "string"
 
 
+def test_days_are_read_in_one_scan(spark, scratch_dir):
+    root, days = os.path.join(scratch_dir, "days"), ["260301", "260302", "260303"]
+    for k, day in enumerate(days):
+        cards = spark.createDataFrame([(f"card{k}", "1", "2", "3")], "CARDNO string, ACNO string, BRANCH string, CUSTNO string")
+        cards.write.parquet(f"{root}/{day}/debit_cards")
+    copies = read_table(spark, root, "debit_cards", days, "dated", daily_copies=True)
+    assert sorted((r.copy_day, r.CARDNO) for r in copies.collect()) == [(day, f"card{k}") for k, day in enumerate(days)]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        copies.explain()
+    assert plan.getvalue().count("FileScan") == 1
+
+
 def test_report_day_from_control_table_or_latest(spark, sf001, scratch_dir):
     control = os.path.join(scratch_dir, "LastDate")
     spark.createDataFrame([("260303", "260304")], "a string, b string").write.parquet(control)
