Similar party names: shortened names are shuffled and read once (similar_party_names)

Symptom: 30 MB of tables led to 421 MB of shuffle writes and 641 MB of shuffle reads.
Evidence: Every name was written out once per letter for two separate joins, each row with a 16-byte digest of the whole name. These two shuffles held 360 of the 421 MB.
Fix: One set of shortened names, including the whole name, serves both kinds of pairs. It is shuffled once by what is left of the name, with an 8-byte number for the name, and a window finds the names that share it instead of a join of the set with itself. Called directly with an empty name, similar_names could give a pair twice; it now gives it once. The report leaves out empty names as before.
Effect: at 1 GB of input CPU 1098 -> 532 s, shuffle 5.25 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 244 -> 440 MB; at 6 GB of input CPU 5109 -> 2016 s, shuffle 31.56 -> 11.66 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 377 -> 369 MB; with hot keys, at 1 GB of input CPU 1082 -> 565 s, shuffle 5.25 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 244 -> 440 MB.

@@ -2,14 +2,14 @@
 
 Two names of equal length that differ in one character become equal when both lose the character at
 that place, and a name with one character more becomes the shorter one when it loses that character.
-So names meet in joins on what is left of them, and only similar names meet.
+So names meet where the same is left of them, and only similar names meet.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundflow.plans.counterparty import one_spelling
@@ -29,22 +29,24 @@ def similar_names(names: DataFrame) -> DataFrame:
     """Pairs of names (name, n) one character apart: (name, similar, name_rows, similar_rows).
 
     Names have to be distinct.  ``name`` is the lesser of both by code point.  Shortened names travel
-    as hashes next to a digest of the whole name, so long names cost no more than their length; the
+    as hashes next to a number for the whole name, so long names cost no more than their length; the
     texts join the pairs at the end, where one edit is confirmed.
     """
     checkpoint_root(names.sparkSession)
-    names = names.select(F.unhex(F.md5("name")).alias("id"), "name", "n").checkpoint()
-    place = F.explode(F.sequence(F.lit(1), F.char_length("name"))).alias("place")
-    letter = F.substring("name", F.col("place"), F.lit(1))
+    # the checkpoint also fixes the numbers, which another run of the plan could give to other names
+    names = names.select(F.monotonically_increasing_id().alias("id"), "name", "n").checkpoint()
+    # at place 0 nothing is taken out: the whole name meets names with one character more
+    place = F.explode(F.sequence(F.lit(0), F.char_length("name"))).alias("place")
     rest = F.concat(F.left("name", F.col("place") - 1), F.substring("name", F.col("place") + 1, F.char_length("name")))
-    again = (F.col("place") > 1) & (letter == F.substring("name", F.col("place") - 1, F.lit(1)))
-    # of a doubled letter only the first is taken out to find a shorter name, as both leave the same
-    cut = names.select("id", "name", place).select("id", "place", F.xxhash64(rest).alias("rest"), again.alias("again"))
-
-    replaced = cut.select(F.col("id").alias("a"), "place", "rest").join(cut.select(F.col("id").alias("b"), "place", "rest"), ["place", "rest"])
-    shorter = names.select(F.col("id").alias("a"), F.xxhash64("name").alias("rest"))
-    longer = shorter.join(cut.where("not again").select(F.col("id").alias("b"), "rest"), "rest")
-    pairs = replaced.where("a < b").select("a", "b").union(longer.select("a", "b"))
+    # shuffled here, so that the window does not shuffle the structs of its lists as well
+    cut = names.select("id", "name", place).select("id", "place", F.xxhash64(rest).alias("rest")).repartition("rest")
+
+    # each name with the names numbered before it that share the rest; most rests belong to one name only
+    lower = Window.partitionBy("rest").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
+    met = cut.select("id", "place", F.collect_list(F.struct("id", "place")).over(lower).alias("others"))
+    met = met.select("id", "place", F.explode("others").alias("other"))
+    alike = (F.col("place") == F.col("other.place")) | (F.col("place") == 0) | (F.col("other.place") == 0)
+    pairs = met.where(alike).select(F.col("other.id").alias("a"), F.col("id").alias("b"))
 
     def side(end: str) -> DataFrame:
         return names.select(F.col("id").alias(end), F.struct("name", "n").alias(f"{end}_name"))

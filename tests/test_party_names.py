@@ -33,3 +33,15 @@ def test_one_spelling_and_one_space(spark):
     df = spark.createDataFrame([(r,) for r in raw], "name string")
     assert [r[0] for r in df.select(clean_name(F.col("name"))).collect()] == ["علی رضا کریم", "", "", None]
     assert similar_names(spark.createDataFrame([], "name string, n long")).isEmpty()
+
+
+def test_repeated_empty_and_missing_names(spark):
+    # a repeated name counts as often as it is given, and a missing one is similar to nothing
+    rows = [("ab", 1), ("ab", 2), ("ac", 3), ("", 4), ("b", None), (None, 5), (None, 6), ("aabb", 7)]
+    got = [tuple(r) for r in similar_names(spark.createDataFrame(rows, "name string, n long")).collect()]
+    assert sorted(got, key=str) == [("", "b", 4, None), ("ab", "ac", 1, 3), ("ab", "ac", 2, 3), ("ab", "b", 1, None), ("ab", "b", 2, None)]
+
+
+def test_shortened_names_are_shuffled_and_read_once(spark, capsys):
+    similar_names(spark.createDataFrame([("ab", 1), ("ac", 2)], "name string, n long")).explain()
+    assert capsys.readouterr().out.count("Generate explode(sequence") == 1
